@@ -12,11 +12,11 @@ listing matches in text order with repeats kept:
 * :func:`tag_entities_model` runs a statistical recognizer over Arrow batches, building
   the model once per task instead of once per row.
 
-The dictionary tagger has two physical strategies. While the dictionary has at most
-``MAP_LOOKUP_MAX_ENTRIES`` distinct texts it is shipped to every task as a single map
-value (a scalar subquery evaluated once), and tagging is a per-row projection with no
-shuffle at all. A larger dictionary is instead joined to the title n-grams by equality,
-which shuffles only the n-grams, and the non-overlapping matches are chosen per title.
+The dictionary tagger explodes each title into its token spans (up to the longest
+dictionary entry) and joins them to the dictionary by equality. A dictionary with at
+most ``BROADCAST_MAX_ENTRIES`` distinct texts (checked by counting) is broadcast, so the
+span rows never shuffle; a larger one is joined by shuffle. Only the span hits are then
+grouped per title to choose the leftmost-longest, non-overlapping matches.
 """
 
 from __future__ import annotations
@@ -33,14 +33,16 @@ from starling.functions import date_from_parts, title_tokens, trim_spaces
 # Entity labels left out of the mention fact: dates, times and quantities rather than names.
 EXCLUDED_LABELS = ("DATE", "TIME", "PERCENT", "MONEY", "QUANTITY", "ORDINAL", "CARDINAL")
 
-# Largest dictionary (distinct texts) shipped to tasks as one in-memory map.
-MAP_LOOKUP_MAX_ENTRIES = 500_000
+# Largest dictionary (distinct texts) that is broadcast to every task for span matching.
+BROADCAST_MAX_ENTRIES = 500_000
 
 ENTITY_TYPE = T.StructType([T.StructField("text", T.StringType()), T.StructField("label", T.StringType())])
 ENTITIES_TYPE = T.ArrayType(ENTITY_TYPE)
 
 MENTION_COLUMNS = ("title", "date", "ner", "year", "month", "day")
 
+TOKENS = "__tokens"
+
 
 def resolve_dictionary(dictionary: DataFrame) -> DataFrame:
     """One row per dictionary text, with the smallest of its labels (code point order)."""
@@ -91,7 +93,9 @@ def _tag_with_map(df: DataFrame, text_col: str, out_col: str, resolved: DataFram
     df = df.withColumn(bound, lookup)
     entries = F.col(bound)["entries"]
     max_tokens = F.coalesce(F.col(bound)["max_tokens"], F.lit(1))
-    tokens = title_tokens(text_col)
+    # Tokens are computed once per row and referenced by every span.
+    df = df.withColumn(TOKENS, title_tokens(text_col))
+    tokens = F.col(TOKENS)
     n_tok = F.size(tokens)
 
     def best_at(i: Column) -> Column:
@@ -108,37 +112,56 @@ def _tag_with_map(df: DataFrame, text_col: str, out_col: str, resolved: DataFram
         return F.get(F.filter(spans, lambda s: s["label"].isNotNull()), 0)
 
     starts = F.when(n_tok > 0, F.sequence(F.lit(0), n_tok - 1)).otherwise(F.array().cast("array<int>"))
-    return df.withColumn(out_col, _greedy(F.transform(starts, best_at))).drop(bound)
+    return df.withColumn(out_col, _greedy(F.transform(starts, best_at))).drop(bound, TOKENS)
 
 
-def _tag_with_join(df: DataFrame, text_col: str, out_col: str, resolved: DataFrame, max_tokens: int) -> DataFrame:
-    rid = "__row_id"
-    rows = df.withColumn(rid, F.monotonically_increasing_id())
-    tokens = title_tokens(text_col)
+def _spans(tokens: Column, max_tokens: Column) -> Column:
+    """Every span of up to ``max_tokens`` consecutive tokens: array of (start, n, text)."""
     n_tok = F.size(tokens)
     starts = F.when(n_tok > 0, F.sequence(F.lit(0), n_tok - 1)).otherwise(F.array().cast("array<int>"))
-    spans = F.flatten(
+    return F.flatten(
         F.transform(
             starts,
             lambda i: F.transform(
-                F.sequence(F.lit(1), F.least(F.lit(max_tokens), n_tok - i)),
+                F.sequence(F.lit(1), F.greatest(F.least(max_tokens, n_tok - i), F.lit(1))),
                 lambda n: F.struct(i.alias("start"), n.alias("n"), _span_text(tokens, i, n).alias("text")),
             ),
         )
     )
-    grams = rows.select(rid, F.explode(spans).alias("g")).select(rid, "g.start", "g.n", "g.text")
-    hits = grams.join(resolved, "text", "inner")
-    chosen = hits.groupBy(rid).agg(
-        _greedy(
-            F.array_sort(
-                F.collect_list(F.struct("start", F.negative("n").alias("neg_n"), "n", "text", "label"))
-            )
-        ).alias(out_col)
-    )
+
+
+def _dictionary_side(resolved: DataFrame, broadcast_limit: int | None) -> tuple[DataFrame, int]:
+    """The dictionary for the span join, broadcast only when its entry count is checked to be small."""
+    stats = resolved.agg(F.count(F.lit(1)).alias("entries"), F.max(F.size(F.split("text", " "))).alias("longest")).first()
+    entries, longest = int(stats["entries"]), int(stats["longest"] or 1)
+    if broadcast_limit is not None and entries <= broadcast_limit:
+        return F.broadcast(resolved), longest
+    return resolved, longest
+
+
+def _chosen_entities(hits: DataFrame, keys: list[str], out_col: str) -> DataFrame:
+    """Group span hits by ``keys`` and keep the leftmost-longest non-overlapping matches, in order."""
+    spans = F.array_sort(F.collect_list(F.struct("start", F.negative("n").alias("neg_n"), "n", "text", "label")))
+    return hits.groupBy(*keys).agg(_greedy(spans).alias(out_col))
+
+
+def _span_hits(rows: DataFrame, carry: list[str], dictionary: DataFrame, longest: int) -> DataFrame:
+    spans = rows.select(*carry, F.explode(_spans(F.col(TOKENS), F.lit(longest))).alias("g"))
+    grams = spans.select(*carry, "g.start", "g.n", "g.text")
+    return grams.join(dictionary, "text", "inner")
+
+
+def _tag_with_join(
+    df: DataFrame, text_col: str, out_col: str, resolved: DataFrame, broadcast_limit: int | None
+) -> DataFrame:
+    dictionary, longest = _dictionary_side(resolved, broadcast_limit)
+    rid = "__row_id"
+    rows = df.withColumn(rid, F.monotonically_increasing_id()).withColumn(TOKENS, title_tokens(text_col))
+    chosen = _chosen_entities(_span_hits(rows, [rid], dictionary, longest), [rid], out_col)
     return (
         rows.join(chosen, rid, "left")
         .withColumn(out_col, F.coalesce(F.col(out_col), F.array().cast(ENTITIES_TYPE)))
-        .drop(rid)
+        .drop(rid, TOKENS)
     )
 
 
@@ -147,26 +170,47 @@ def tag_entities_dictionary(
     dictionary: DataFrame,
     text_col: str = "title",
     out_col: str = "entities",
-    strategy: str = "auto",
+    strategy: str = "join",
+    broadcast_limit: int | None = BROADCAST_MAX_ENTRIES,
 ) -> DataFrame:
     """Add ``out_col``: the dictionary entities named in ``text_col``, in text order.
 
-    ``dictionary`` has columns ``text`` and ``label``. ``strategy`` is ``"map"``,
-    ``"join"`` or ``"auto"``; auto counts the distinct dictionary texts and uses the
-    map only below ``MAP_LOOKUP_MAX_ENTRIES``. Null or empty text gets an empty list,
-    and every input row, repeats included, stays.
+    ``dictionary`` has columns ``text`` and ``label``. The default ``"join"`` strategy
+    joins every span of up to the longest dictionary entry to the dictionary by
+    equality; the dictionary is broadcast when it has at most ``broadcast_limit``
+    distinct texts, and shuffled otherwise. ``"map"`` ships the dictionary as one map
+    value instead (only sensible for very small dictionaries, since map lookups scan).
+    Null or empty text gets an empty list, and every input row, repeats included, stays.
     """
     resolved = resolve_dictionary(dictionary)
-    if strategy == "auto":
-        strategy = "map" if resolved.count() <= MAP_LOOKUP_MAX_ENTRIES else "join"
     if strategy == "map":
         return _tag_with_map(df, text_col, out_col, resolved)
     if strategy == "join":
-        max_tokens = resolved.agg(F.max(F.size(F.split("text", " ")))).first()[0] or 1
-        return _tag_with_join(df, text_col, out_col, resolved, int(max_tokens))
+        return _tag_with_join(df, text_col, out_col, resolved, broadcast_limit)
     raise ValueError(f"unknown tagging strategy: {strategy}")
 
 
+def tag_mentions_dictionary(
+    df: DataFrame,
+    dictionary: DataFrame,
+    text_col: str = "title",
+    exclude: Sequence[str] = EXCLUDED_LABELS,
+    broadcast_limit: int | None = BROADCAST_MAX_ENTRIES,
+) -> DataFrame:
+    """One row per kept dictionary mention: the columns of ``df`` plus ``ner``.
+
+    Equivalent to tagging and exploding, but rows without any span hit never leave
+    their partition: only the hits (with the row's columns) are shuffled to choose the
+    non-overlapping matches of each row.
+    """
+    resolved, longest = _dictionary_side(resolve_dictionary(dictionary), broadcast_limit)
+    rid = "__row_id"
+    carry = [rid, *df.columns]
+    rows = df.withColumn(rid, F.monotonically_increasing_id()).withColumn(TOKENS, title_tokens(text_col))
+    chosen = _chosen_entities(_span_hits(rows, carry, resolved, longest), carry, "entities")
+    return explode_mentions(chosen.drop(rid), "entities", exclude)
+
+
 # ---------------------------------------------------------------------------------------
 # Model-based tagging
 
@@ -290,7 +334,5 @@ def entity_mentions(
     """
     prepared = prepare_titles(titles)
     if tagger is None:
-        tagged = tag_entities_dictionary(prepared, dictionary, "title", "entities")
-    else:
-        tagged = tagger(prepared)
-    return explode_mentions(tagged, "entities", exclude).select(*MENTION_COLUMNS)
+        return tag_mentions_dictionary(prepared, dictionary, "title", exclude).select(*MENTION_COLUMNS)
+    return explode_mentions(tagger(prepared), "entities", exclude).select(*MENTION_COLUMNS)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starling.operators import entities, star, titles, trends
+from starling.operators import entities, quality, star, titles, trends
 from starling.session import configure, work_dir
 from starling.sources import raw
 from starling.sources.parquet import read_partitioned, write_partitioned
@@ -218,3 +218,9 @@ def cap_titles(spark: SparkSession, root: str) -> DataFrame:
 def prefilter_titles(spark: SparkSession, root: str) -> DataFrame:
     return titles.prefilter_titles(merged_titles(spark, root), ("Valdoria", "Orvik"), 20)
 
+
+
+def null_drop_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows surviving the incomplete-row drop per source, before and after lenient parsing."""
+    configure(spark)
+    return quality.null_drop_audit(raw.news_articles(spark, root), raw.submissions(spark, root))

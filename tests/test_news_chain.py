@@ -46,14 +46,15 @@ def test_tagging_keeps_every_title_row(spark, root):
     assert as_bag(got) == as_bag(expected)
 
 
-def test_join_strategy_equals_map_strategy(spark, root):
+@pytest.mark.parametrize("kwargs", [{"strategy": "map"}, {"broadcast_limit": 0}])
+def test_tagging_strategies_agree(spark, root, kwargs):
     from starling.operators import entities
     from starling.sources import raw
 
     titles = news.merged_titles(spark, root)
     gaz = raw.gazetteer(spark, root)
-    a = entities.tag_entities_dictionary(titles, gaz, strategy="map")
-    b = entities.tag_entities_dictionary(titles, gaz, strategy="join")
+    a = entities.tag_entities_dictionary(titles, gaz)
+    b = entities.tag_entities_dictionary(titles, gaz, **kwargs)
     to_text = F.to_json("entities")
     assert bag(a.select("title", to_text)) == bag(b.select("title", to_text))
 
