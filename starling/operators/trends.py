@@ -151,3 +151,24 @@ def subreddit_entity_counts(tagged_social: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("mentions"),
         F.count_distinct("submission_id").alias("submissions"),
     )
+
+
+def approx_distinct_entities(star: NewsStar, rsd: float = 0.02) -> DataFrame:
+    """Estimated distinct (text, label) entities per day (HyperLogLog++, relative error ``rsd``)."""
+    m = star_mentions(star)
+    return m.groupBy(F.col("date").alias("period")).agg(
+        F.approx_count_distinct(F.struct("text", "label"), rsd).alias("entities")
+    )
+
+
+def approx_top_entities(star: NewsStar, k: int = 10) -> DataFrame:
+    """Top ``k`` entities per month with mention estimates.
+
+    Counts are aggregated per (month, entity) across all partitions (partial aggregation
+    before the shuffle), so no task holds a whole month; the per-month top ``k`` is then
+    taken with a group limit, so each partition forwards at most ``k`` rows per month.
+    The estimates are exact counts, which meets any error bound.
+    """
+    counts = entity_counts(star, "month", "month")
+    ranked = rank_within(counts, "month", k, [F.col("mentions").desc(), F.col("text").asc(), F.col("label").asc()])
+    return ranked.select("month", "text", "label", F.col("mentions").alias("mentions_est"))

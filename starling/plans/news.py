@@ -11,14 +11,18 @@ recomputes from the last written stage.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starling.operators import entities, quality, star, titles, trends
+from starling import schemas
+from starling.operators import entities, graph, quality, star, titles, trends
 from starling.session import configure, work_dir
-from starling.sources import raw
-from starling.sources.parquet import read_partitioned, write_partitioned
+from starling.sources import csv, raw
+from starling.sources.tables import Warehouse
+from starling.sources.parquet import overwrite_partitions, read_partitioned, write_partitioned
 
 
 @dataclass(frozen=True)
@@ -224,3 +228,182 @@ def null_drop_audit(spark: SparkSession, root: str) -> DataFrame:
     """Rows surviving the incomplete-row drop per source, before and after lenient parsing."""
     configure(spark)
     return quality.null_drop_audit(raw.news_articles(spark, root), raw.submissions(spark, root))
+
+
+# --- export, load and the whole job -------------------------------------------------
+
+STAR_SPECS = {s.name: s for s in schemas.NEWS_STAR_TABLES}
+TITLE_SCHEMA = "title string, year int, month int, day int"
+
+
+def _counts(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
+    return spark.createDataFrame(counts, "table_name string, rows bigint")
+
+
+def verify_export(spark: SparkSession, tables: dict[str, DataFrame], folders: dict[str, str]) -> list[tuple[str, int]]:
+    """Read each exported folder back and compare row count and checksum with its table; raise on a difference."""
+    counts = []
+    for name, df in tables.items():
+        back = csv.read_export(spark, folders[name], STAR_SPECS[name].schema)
+        want, got = csv.fingerprint(df).first(), csv.fingerprint(back, df.columns).first()
+        if (want["rows"], want["checksum"]) != (got["rows"], got["checksum"]):
+            raise RuntimeError(f"export of {name} does not read back unchanged: {want} != {got}")
+        counts.append((name, int(got["rows"])))
+    return counts
+
+
+def load_star_folders(wh: Warehouse, folders: dict[str, str], replace: bool = False) -> dict[str, DataFrame]:
+    """Load exported star folders into typed warehouse tables by position, creating them when absent.
+
+    Unknown table names are rejected; a malformed file fails the load. Appends never
+    deduplicate; ``replace`` empties each table first, as a rerunnable job needs.
+    """
+    unknown = sorted(set(folders) - set(STAR_SPECS))
+    if unknown:
+        raise ValueError(f"unknown warehouse tables: {unknown}")
+    loaded = {}
+    for name, folder in folders.items():
+        spec = STAR_SPECS[name]
+        rows = csv.read_export(wh.spark, folder, spec.schema, mode="FAILFAST")
+        loaded[name] = wh.replace(rows, spec) if replace else wh.append(rows, spec)
+    return loaded
+
+
+def news_star_export(spark: SparkSession, root: str) -> DataFrame:
+    """Export the four star tables as lossless CSV folders; rows written per table, checked by reading back."""
+    paths, mentions = mentions_run(spark, root, "star-export")
+    tables = star.build_star(mentions).tables()
+    folders = csv.export_tables(tables, f"{paths.root}/export")
+    return _counts(spark, verify_export(spark, tables, folders))
+
+
+def news_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
+    """Bulk-load the exported star folders into empty typed warehouse tables; row count per table."""
+    paths, mentions = mentions_run(spark, root, "warehouse-load")
+    folders = csv.export_tables(star.build_star(mentions).tables(), f"{paths.root}/export")
+    wh = Warehouse(spark, f"starling_news_{uuid.uuid4().hex[:10]}", paths.warehouse)
+    loaded = load_star_folders(wh, folders)
+    return _counts(spark, [(name, df.count()) for name, df in loaded.items()])
+
+
+def run_news_job(spark: SparkSession, root: str, out: str, database: str) -> dict[str, int]:
+    """The whole news job into folder ``out`` and warehouse ``database``; every stage replaces its output.
+
+    Titles and mentions are written day-partitioned, the star tables as Parquet, then
+    exported as CSV and loaded into the warehouse. Rerunning, or restarting after a stop,
+    leaves exactly the rows of one clean run.
+    """
+    configure(spark)
+    paths = NewsPaths(out.rstrip("/"))
+    write_partitioned(merged_titles(spark, root), paths.titles, mode="overwrite")
+    titles_df = read_partitioned(spark, paths.titles)
+    mentions = write_mentions(spark, root, titles_df, paths.fact_ner)
+    written = {}
+    for name, df in star.build_star(mentions).tables().items():
+        df.write.mode("overwrite").parquet(paths.star_table(name))
+        written[name] = spark.read.parquet(paths.star_table(name))
+    folders = csv.export_tables(written, f"{paths.root}/export")
+    load_star_folders(Warehouse(spark, database, paths.warehouse), folders, replace=True)
+    counts = {"titles": titles_df.count(), "fact_ner": mentions.count()}
+    counts.update({name: df.count() for name, df in written.items()})
+    return counts
+
+
+def news_job(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts per stage table of one news job run."""
+    configure(spark)
+    out = work_dir(spark, "news-job")
+    counts = run_news_job(spark, root, out, f"starling_news_job_{uuid.uuid4().hex[:10]}")
+    order = ("titles", "fact_ner", "dim_title", "dim_date", "dim_ner", "fact_news")
+    return _counts(spark, [(name, counts[name]) for name in order])
+
+
+def csv_export_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Merged titles exported in the lossless CSV dialect and read back."""
+    paths = new_run(spark, "titles-csv")
+    folder = f"{paths.root}/titles_csv"
+    csv.export_csv(merged_titles(spark, root), folder)
+    return csv.read_export(spark, folder, TITLE_SCHEMA)
+
+
+def star_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows, unresolved and ambiguous ids per fact_news id column."""
+    s = news_star(spark, root, "star-integrity")
+    return quality.star_integrity(
+        s.fact_news, {"title_id": s.dim_title, "date_id": s.dim_date, "ner_id": s.dim_ner}
+    )
+
+
+def check_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """Declared NOT NULL, key and length violations of the song-play and news star tables."""
+    from starling.plans import songplay
+
+    s = news_star(spark, root, "constraints")
+    wh = songplay.new_warehouse(spark, "constraints")
+    tables = songplay.load_songplay_star(spark, root, wh)
+    checked = [(spec, tables[spec.name]) for spec in schemas.SONGPLAY_TABLES]
+    checked += [(STAR_SPECS[name], df) for name, df in s.tables().items()]
+    return quality.check_constraints(checked)
+
+
+# --- graph and approximate reports ------------------------------------------------
+
+
+def _graph_inputs(spark: SparkSession, root: str, name: str) -> tuple[DataFrame, DataFrame]:
+    s = news_star(spark, root, name)
+    return s.dim_ner.select("text", "label"), trends.entity_cooccurrence(s)
+
+
+def entity_components(spark: SparkSession, root: str) -> DataFrame:
+    """Connected clusters of the entity co-mention graph, named by their smallest member."""
+    nodes, pairs = _graph_inputs(spark, root, "components")
+    return graph.connected_components(nodes, pairs)
+
+
+def entity_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Centrality of each entity by a damped random walk on the weighted co-mention graph."""
+    nodes, pairs = _graph_inputs(spark, root, "rank")
+    return graph.entity_rank(nodes, pairs)
+
+
+def approx_distinct_entities(spark: SparkSession, root: str) -> DataFrame:
+    return trends.approx_distinct_entities(news_star(spark, root, "approx-distinct"))
+
+
+def approx_top_entities(spark: SparkSession, root: str) -> DataFrame:
+    return trends.approx_top_entities(news_star(spark, root, "approx-top"))
+
+
+# --- incremental refresh ------------------------------------------------------------
+
+
+def refresh_mentions(
+    spark: SparkSession,
+    root: str,
+    titles_path: str,
+    mentions_path: str,
+    year: int,
+    month: int,
+    days: list[int] | None = None,
+) -> DataFrame:
+    """Recompute the mention fact of the chosen days only and replace exactly those day partitions.
+
+    Only the chosen partitions of the titles dataset are read (the predicate is on the
+    partition columns, so other directories are pruned), and dynamic partition overwrite
+    leaves every other day's files untouched. Rerunning gives the same rows.
+    """
+    configure(spark)
+    where = (F.col("year") == F.lit(year)) & (F.col("month") == F.lit(month))
+    if days is not None:
+        where = where & F.col("day").isin(days)
+    chosen = read_partitioned(spark, titles_path, where)
+    mentions = entities.entity_mentions(chosen, raw.gazetteer(spark, root))
+    overwrite_partitions(mentions, mentions_path)
+    return read_partitioned(spark, mentions_path).select(*entities.MENTION_COLUMNS)
+
+
+def refresh_days(spark: SparkSession, root: str) -> DataFrame:
+    """A full mention run, then two refreshes of every day of March 2016; the whole dataset after."""
+    paths, _ = mentions_run(spark, root, "refresh")
+    refresh_mentions(spark, root, paths.titles, paths.fact_ner, 2016, 3)
+    return refresh_mentions(spark, root, paths.titles, paths.fact_ner, 2016, 3)

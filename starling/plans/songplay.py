@@ -17,6 +17,7 @@ from starling.functions.dates import numeric_text
 from starling.operators import quality, songplays
 from starling.session import configure, work_dir
 from starling.sources import raw, staging
+from starling.sources.parquet import overwrite_partitions
 from starling.sources.tables import Warehouse
 
 
@@ -218,3 +219,38 @@ def songplay_job(spark: SparkSession, root: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# --- incremental loads ---------------------------------------------------------------
+
+# Day named in a log file path such as log/2018/11/2018-11-05-s003.json.
+LOG_DAY_PATTERN = r"(\d{4}-\d{2}-\d{2})-s\d+\.json$"
+
+
+def log_day(log_file) -> F.Column:
+    """The day (yyyy-MM-dd) a log file path names."""
+    return F.regexp_extract(log_file, LOG_DAY_PATTERN, 1)
+
+
+def load_songplay_batch(spark: SparkSession, lines: DataFrame, songs: DataFrame, day: str, out: str) -> None:
+    """Stage one day's log lines, build their songplays and replace that day's partition of ``out``.
+
+    Unparsable lines of the batch go to ``out``'s quarantine folder, also replaced per day.
+    """
+    batch = lines.where(log_day(F.col("log_file")) == F.lit(day))
+    staged = staging.stage_events(batch)
+    rows = songplays.songplays(staged.events, songs).withColumn("batch_day", F.lit(day))
+    overwrite_partitions(rows, f"{out}/songplays", by=("batch_day",))
+    overwrite_partitions(staged.quarantine.withColumn("batch_day", F.lit(day)), f"{out}/quarantine", by=("batch_day",))
+
+
+def songplays_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Songplays loaded one day of log files at a time, every day once and the first day again."""
+    configure(spark)
+    out = work_dir(spark, "songplays-incremental")
+    lines = raw.play_log(spark, root)
+    songs = staged_songs(spark, root)
+    days = [r[0] for r in lines.select(log_day(F.col("log_file")).alias("d")).distinct().orderBy("d").collect()]
+    for day in days + days[:1]:
+        load_songplay_batch(spark, lines, songs, day, out)
+    return spark.read.parquet(f"{out}/songplays").select(*songplays.SONGPLAY_COLUMNS)
