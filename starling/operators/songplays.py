@@ -75,8 +75,9 @@ def match_plays_to_songs(plays: DataFrame, songs: DataFrame) -> DataFrame:
     return plays.join(catalog, cond, "left").drop("__title", "__artist", "__duration")
 
 
-def _songplay_rows(matched: DataFrame, playid) -> DataFrame:
+def _songplay_rows(matched: DataFrame, playid, carry=()) -> DataFrame:
     return matched.select(
+        *carry,
         playid.alias("playid"),
         "start_time",
         "userid",
@@ -95,13 +96,14 @@ def songplays(events: DataFrame, songs: DataFrame) -> DataFrame:
     return _songplay_rows(matched, play_id_time("start_time"))
 
 
-def songplays_by_session(events: DataFrame, songs: DataFrame) -> DataFrame:
+def songplays_by_session(events: DataFrame, songs: DataFrame, carry=()) -> DataFrame:
     """Songplays keyed by the MD5 of session id digits then start second; admits plays with a time or a session.
 
     Its rows may break the fact's NOT NULL columns; they are kept and reported by the checks.
+    ``carry`` names event columns to keep in front.
     """
     matched = match_plays_to_songs(with_start_time(loose_plays(events)), songs)
-    return _songplay_rows(matched, play_id_session("sessionid", "start_time"))
+    return _songplay_rows(matched, play_id_session("sessionid", "start_time"), carry)
 
 
 def dim_users(events: DataFrame) -> DataFrame:
