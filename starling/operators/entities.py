@@ -1,6 +1,6 @@
 """Named-entity tagging of titles and the entity-mention fact.
 
-Two taggers share one output contract, an ``entities ARRAY<STRUCT<text, label>>`` column
+Two taggers give the same output, an ``entities ARRAY<STRUCT<text, label>>`` column
 listing matches in text order with repeats kept:
 
 * :func:`tag_entities_dictionary` matches title tokens against an entity dictionary

@@ -2,7 +2,7 @@
 
 Nodes are (text, label) structs; edges are undirected co-mention pairs. Both jobs
 iterate joins and aggregations over the node and edge tables, never collecting the
-graph: the driver only sees one or two numbers per round (changed nodes, rank change).
+graph: Spark's driver only sees one or two numbers per round (changed nodes, rank change).
 Lineage is cut with reliable checkpoints in the session's checkpoint folder, so a lost
 executor recomputes at most a few rounds.
 """

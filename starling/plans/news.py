@@ -58,7 +58,9 @@ def new_run(spark: SparkSession, name: str) -> NewsPaths:
 def merged_titles(spark: SparkSession, root: str, year: int = 2016, min_comments: int = 10) -> DataFrame:
     """Merged titles of one year, as a lazy DataFrame over the raw tables."""
     configure(spark)
-    return titles.merge_titles(raw.news_articles(spark, root), raw.submissions(spark, root), year, min_comments)
+    return titles.merge_titles(
+        raw.news_articles(spark, root, spread=True), raw.submissions(spark, root, spread=True), year, min_comments
+    )
 
 
 def write_titles(spark: SparkSession, root: str, path: str, mode: str = "errorifexists") -> DataFrame:

@@ -29,9 +29,13 @@ def new_warehouse(spark: SparkSession, name: str) -> Warehouse:
 
 
 def staged_events(spark: SparkSession, root: str) -> DataFrame:
-    """Play-log lines staged into the 18 typed staging_events columns (lazy, no table)."""
-    configure(spark)
-    return staging.stage_events(raw.play_log(spark, root)).events
+    """Play-log lines staged into a fresh staging_events table, read back.
+
+    Parsing JSON is the costly step, so it runs once into the table; later filters on
+    page, time or user then read typed Parquet columns instead of re-parsing each line.
+    """
+    wh = new_warehouse(spark, "staging")
+    return wh.replace(staging.stage_events(raw.play_log(spark, root, spread=True)).events, schemas.STAGING_EVENTS_SPEC)
 
 
 def staged_songs(spark: SparkSession, root: str) -> DataFrame:
@@ -42,7 +46,7 @@ def staged_songs(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_tables(spark: SparkSession, root: str, wh: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Replace staging_events and staging_songs; keep the unparsable lines in a quarantine table."""
-    staged = staging.stage_events(raw.play_log(spark, root))
+    staged = staging.stage_events(raw.play_log(spark, root, spread=True))
     events = wh.replace(staged.events, schemas.STAGING_EVENTS_SPEC)
     songs = wh.replace(staging.stage_songs(raw.song_data(spark, root)), schemas.STAGING_SONGS_SPEC)
     quarantine_spec = schemas.TableSpec("quarantine", (("log_file", "string"), ("line_no", "bigint"), ("line", "string")))
@@ -56,14 +60,14 @@ def stage_tables(spark: SparkSession, root: str, wh: Warehouse) -> tuple[DataFra
 def stage_play_events(spark: SparkSession, root: str) -> DataFrame:
     """staging_events after a clean load of the whole play log."""
     wh = new_warehouse(spark, "stage-events")
-    staged = staging.stage_events(raw.play_log(spark, root))
+    staged = staging.stage_events(raw.play_log(spark, root, spread=True))
     return wh.replace(staged.events, schemas.STAGING_EVENTS_SPEC)
 
 
 def stage_play_events_paths(spark: SparkSession, root: str) -> DataFrame:
     """staging_events loaded through the fixed, case-sensitive list of JSON paths."""
     wh = new_warehouse(spark, "stage-events-paths")
-    staged = staging.stage_events_by_paths(raw.play_log(spark, root))
+    staged = staging.stage_events_by_paths(raw.play_log(spark, root, spread=True))
     return wh.replace(staged.events, schemas.STAGING_EVENTS_SPEC)
 
 
@@ -141,10 +145,8 @@ def approx_daily_users(spark: SparkSession, root: str) -> DataFrame:
 def approx_play_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Play-length quantiles per level over the raw JSON lengths (before whole-second rounding)."""
     configure(spark)
-    staged = staging.stage_events(raw.play_log(spark, root), carry=("line",)).events
-    raw_length = staging._value_ignoring_case(
-        F.map_entries(F.from_json("line", "map<string,string>")), "length"
-    )
+    staged = staging.stage_events(raw.play_log(spark, root, spread=True), carry=("line",)).events
+    raw_length = staging.value_of(staging.lowered_entries(F.from_json("line", "map<string,string>")), "length")
     plays = songplays.valid_plays(staged).withColumn("length_seconds", numeric_text(raw_length).try_cast("double"))
     return songplays.approx_play_length_quantiles(plays.where(F.col("length_seconds").isNotNull()))
 

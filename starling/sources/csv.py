@@ -3,7 +3,8 @@
 The export dialect is lossless: backtick is both quote and escape character, an empty
 string is written as two backticks, null as ``\\N``, leading and trailing spaces are
 kept, and reading uses multi-line mode so quoted newlines survive. Commas, backticks,
-double quotes, tabs and newlines inside values all read back as written.
+double quotes, tabs and newlines inside values all read back as written. The one value
+it cannot carry is a string spelled exactly ``\\N``, which is the null token.
 """
 
 from __future__ import annotations
@@ -23,10 +24,11 @@ EXPORT_OPTIONS = {
     "quote": "`",
     "escape": "`",
     "nullValue": "\\N",
-    "emptyValue": "``",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# The writer spells the empty string as an empty quoted field; the reader's default reads it back.
+EXPORT_WRITE_OPTIONS = {**EXPORT_OPTIONS, "emptyValue": "``"}
 
 SUPPORTED_STAGE_TYPES = ("csv", "json")
 
@@ -38,7 +40,7 @@ def export_csv(df: DataFrame, path: str, files: int | None = None) -> None:
     writes its own part, so no single task sees the whole table.
     """
     out = df if files is None else df.repartition(files)
-    out.write.mode("overwrite").options(**EXPORT_OPTIONS).csv(path)
+    out.write.mode("overwrite").options(**EXPORT_WRITE_OPTIONS).csv(path)
 
 
 def read_export(spark: SparkSession, path: str, schema: T.StructType, mode: str = "FAILFAST") -> DataFrame:

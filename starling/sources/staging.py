@@ -100,9 +100,14 @@ def parsed_object(line: Column) -> Column:
     return F.when(trimmed.endswith("}"), parsed)
 
 
-def _value_ignoring_case(entries: Column, name: str) -> Column:
-    match = F.filter(entries, lambda e: F.lower(e["key"]) == F.lit(name.lower()))
-    return F.get(match, 0)["value"]
+def lowered_entries(obj: Column) -> Column:
+    """The object's (key, value) entries with keys in lower case, computed once per line."""
+    return F.transform(F.map_entries(obj), lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value")))
+
+
+def value_of(entries: Column, name: str) -> Column:
+    """Text of the first entry whose lower-cased key is ``name`` (null when absent)."""
+    return F.get(F.filter(entries, lambda e: e["key"] == F.lit(name)), 0)["value"]
 
 
 @dataclass(frozen=True)
@@ -128,11 +133,9 @@ def stage_events(lines: DataFrame, carry: Sequence[str] = ()) -> StagedLog:
     (such as ``log_file``, ``line_no``) to keep in front of the staged columns.
     """
     valid, quarantine = _split_valid(lines, carry)
-    entries = F.map_entries(F.col("__object"))
-    typed = valid.select(
-        *carry,
-        *[convert_text(_value_ignoring_case(entries, n), t).alias(n) for n, t in STAGING_EVENTS],
-    )
+    entries = valid.select(*carry, lowered_entries(F.col("__object")).alias("__entries"))
+    texts = entries.select(*carry, *[value_of(F.col("__entries"), n).alias(n) for n, _ in STAGING_EVENTS])
+    typed = texts.select(*carry, *[convert_text(F.col(n), t).alias(n) for n, t in STAGING_EVENTS])
     return StagedLog(typed, quarantine)
 
 
@@ -142,10 +145,8 @@ def stage_events_by_paths(lines: DataFrame, paths: Sequence[str] = EVENT_JSON_PA
         raise ValueError(f"expected {len(STAGING_EVENTS)} JSON paths, got {len(paths)}")
     valid, quarantine = _split_valid(lines, carry)
     obj = F.col("__object")
-    typed = valid.select(
-        *carry,
-        *[convert_text(F.try_element_at(obj, F.lit(p)), t).alias(n) for p, (n, t) in zip(paths, STAGING_EVENTS)],
-    )
+    texts = valid.select(*carry, *[F.try_element_at(obj, F.lit(p)).alias(n) for p, (n, _) in zip(paths, STAGING_EVENTS)])
+    typed = texts.select(*carry, *[convert_text(F.col(n), t).alias(n) for n, t in STAGING_EVENTS])
     return StagedLog(typed, quarantine)
 
 
