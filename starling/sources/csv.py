@@ -31,6 +31,8 @@ EXPORT_OPTIONS = {
 EXPORT_WRITE_OPTIONS = {**EXPORT_OPTIONS, "emptyValue": "``"}
 
 SUPPORTED_STAGE_TYPES = ("csv", "json")
+# Stands for a quoted empty field while reading (two NUL characters, which text fields do not hold).
+QUOTED_EMPTY = "\u0000\u0000"
 
 
 def export_csv(df: DataFrame, path: str, files: int | None = None) -> None:
@@ -61,6 +63,8 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
         .option("inferSchema", "true")
         .option("multiLine", "true")
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 
@@ -72,15 +76,29 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str) -
     field, an empty unquoted field is null, ``""`` is the empty string and a field that
     does not parse as its type is null.
     """
-    return (
+    if isinstance(schema, str):
+        schema = T._parse_datatype_string(schema)
+    df = (
         spark.read.schema(schema)
         .option("header", "true")
         .option("enforceSchema", "true")
         .option("multiLine", "true")
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        # Quoted empty fields come back as a marker, so they stay apart from empty (null) fields.
+        .option("emptyValue", QUOTED_EMPTY)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
+    return df.select(
+        *[
+            F.when(F.col(f.name) == F.lit(QUOTED_EMPTY), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def _skip_header_lines(spark: SparkSession, path: str, headers: int, delimiter: str, quote: str, width: int) -> DataFrame:
@@ -122,10 +140,16 @@ def stage_delimited(
             .option("sep", delimiter)
             .option("quote", quote)
             .option("escape", quote)
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
+            .option("emptyValue", QUOTED_EMPTY)
             .option("multiLine", "true")
             .option("recursiveFileLookup", "true")
             .csv(path)
         )
+        raw = raw.select(
+            *[F.when(F.col(c) == F.lit(QUOTED_EMPTY), F.lit("")).otherwise(F.col(c)).alias(c) for c in raw.columns]
+        )
     else:
         raw = _skip_header_lines(spark, path, headers, delimiter, quote, width)
     return raw.select(*[convert_text(F.col(f"c{i}"), t).alias(n) for i, (n, t) in enumerate(spec.columns)])
