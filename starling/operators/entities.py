@@ -115,21 +115,6 @@ def _tag_with_map(df: DataFrame, text_col: str, out_col: str, resolved: DataFram
     return df.withColumn(out_col, _greedy(F.transform(starts, best_at))).drop(bound, TOKENS)
 
 
-def _spans(tokens: Column, max_tokens: Column) -> Column:
-    """Every span of up to ``max_tokens`` consecutive tokens: array of (start, n, text)."""
-    n_tok = F.size(tokens)
-    starts = F.when(n_tok > 0, F.sequence(F.lit(0), n_tok - 1)).otherwise(F.array().cast("array<int>"))
-    return F.flatten(
-        F.transform(
-            starts,
-            lambda i: F.transform(
-                F.sequence(F.lit(1), F.greatest(F.least(max_tokens, n_tok - i), F.lit(1))),
-                lambda n: F.struct(i.alias("start"), n.alias("n"), _span_text(tokens, i, n).alias("text")),
-            ),
-        )
-    )
-
-
 def _dictionary_side(resolved: DataFrame, broadcast_limit: int | None) -> tuple[DataFrame, int]:
     """The dictionary for the span join, broadcast only when its entry count is checked to be small."""
     stats = resolved.agg(F.count(F.lit(1)).alias("entries"), F.max(F.size(F.split("text", " "))).alias("longest")).first()
@@ -146,8 +131,20 @@ def _chosen_entities(hits: DataFrame, keys: list[str], out_col: str) -> DataFram
 
 
 def _span_hits(rows: DataFrame, carry: list[str], dictionary: DataFrame, longest: int) -> DataFrame:
-    spans = rows.select(*carry, F.explode(_spans(F.col(TOKENS), F.lit(longest))).alias("g"))
-    grams = spans.select(*carry, "g.start", "g.n", "g.text")
+    """Join every span of 1..``longest`` consecutive tokens to the dictionary: carry + (start, n, text, label).
+
+    Spans come from one row per token position and a fixed list of slice lengths, so
+    they are built by plain (code-generated) expressions, not nested lambdas.
+    """
+    at = rows.select(*carry, TOKENS, F.posexplode(TOKENS).alias("start", "__token"))
+    lengths = F.array(
+        *[
+            F.struct(F.lit(n).alias("n"), F.array_join(F.slice(F.col(TOKENS), F.col("start") + 1, F.lit(n)), " ").alias("text"))
+            for n in range(1, longest + 1)
+        ]
+    )
+    spans = at.select(*carry, "start", F.size(TOKENS).alias("__size"), F.explode(lengths).alias("g"))
+    grams = spans.where(F.col("start") + F.col("g.n") <= F.col("__size")).select(*carry, "start", "g.n", "g.text")
     return grams.join(dictionary, "text", "inner")
 
 
