@@ -172,3 +172,16 @@ def approx_top_entities(star: NewsStar, k: int = 10) -> DataFrame:
     counts = entity_counts(star, "month", "month")
     ranked = rank_within(counts, "month", k, [F.col("mentions").desc(), F.col("text").asc(), F.col("label").asc()])
     return ranked.select("month", "text", "label", F.col("mentions").alias("mentions_est"))
+
+
+def publication_entity_counts(tagged_news: DataFrame) -> DataFrame:
+    """Mentions and distinct articles per (publication, month, text, label) from tagged news rows with ``ner``.
+
+    ``text`` is the dictionary text as matched; a null publication is its own group.
+    """
+    return tagged_news.groupBy(
+        "publication",
+        _period(F.col("date"), "month").alias("month"),
+        F.col("ner.text").alias("text"),
+        F.col("ner.label").alias("label"),
+    ).agg(F.count(F.lit(1)).alias("mentions"), F.count_distinct("article_id").alias("articles"))

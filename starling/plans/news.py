@@ -409,3 +409,12 @@ def refresh_days(spark: SparkSession, root: str) -> DataFrame:
     paths, _ = mentions_run(spark, root, "refresh")
     refresh_mentions(spark, root, paths.titles, paths.fact_ner, 2016, 3)
     return refresh_mentions(spark, root, paths.titles, paths.fact_ner, 2016, 3)
+
+
+def publication_entity_counts(spark: SparkSession, root: str, year: int = 2016) -> DataFrame:
+    """Entity mentions per news outlet and month among the dated news rows kept for the titles."""
+    configure(spark)
+    news_rows = raw.news_articles(spark, root, spread=True).select("article_id", "publication", "title", "year", "month", "day")
+    kept = titles.in_year(titles.drop_incomplete(titles.cast_int_lenient(news_rows)), year)
+    dated = entities.prepare_titles(kept).where(F.col("date").isNotNull())
+    return trends.publication_entity_counts(entities.tag_mentions_dictionary(dated, raw.gazetteer(spark, root)))

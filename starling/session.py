@@ -16,8 +16,6 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    # Only replace the day partitions a refresh writes.
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 

@@ -23,30 +23,22 @@ def write_partitioned(
     path: str,
     by: Sequence[str] = DAY_PARTITIONS,
     mode: str = "errorifexists",
+    only_present_partitions: bool = False,
 ) -> None:
     """Write ``df`` as Parquet under ``by=value`` directories.
 
-    The default mode fails when ``path`` already exists; ``mode="overwrite"`` with the
-    session's dynamic partition overwrite replaces only the partitions present in ``df``.
+    The default mode fails when ``path`` already exists; ``mode="overwrite"`` replaces the
+    whole dataset, or, with ``only_present_partitions``, only the partitions ``df`` has rows for.
     """
-    (
-        _balanced(df, by)
-        .write.mode(mode)
-        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .partitionBy(*by)
-        .parquet(path)
-    )
+    writer = _balanced(df, by).write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+    if only_present_partitions:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*by).parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str] = DAY_PARTITIONS) -> None:
     """Replace exactly the partitions of ``path`` that ``df`` holds rows for; others keep their files."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        write_partitioned(df, path, by, mode="overwrite")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    write_partitioned(df, path, by, mode="overwrite", only_present_partitions=True)
 
 
 def read_partitioned(spark: SparkSession, path: str, where: Column | None = None) -> DataFrame:

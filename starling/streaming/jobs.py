@@ -217,8 +217,9 @@ def upsert_songplays(lines: DataFrame, songs: DataFrame, out: str, checkpoint: s
 def maintain_users(lines: DataFrame, out: str, checkpoint: str) -> None:
     """A users table holding, per user, the attributes of their latest play.
 
-    The latest play per user is kept as aggregation state (one row per user), and the
-    whole, small table is rewritten on every batch, so late plays older than the
+    The latest play per user is aggregation state (one row per user). Each batch writes
+    only the users it changed, into its own batch partition (replaced if the batch is
+    replayed); :func:`users_table` merges them on read. Late plays older than a user's
     current row never replace it.
     """
     staged = parsed_lines(lines)
@@ -239,21 +240,23 @@ def maintain_users(lines: DataFrame, out: str, checkpoint: str) -> None:
     latest = events.groupBy("userid").agg(F.max_by(attrs, order).alias("u"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table = batch.select(
+        changed = batch.select(
             "userid",
             "u.first_name",
             "u.last_name",
             "u.gender",
             "u.level",
             epoch_millis_to_ts(F.col("u.ts"), truncate_to_second=False).alias("updated_at"),
+            F.lit(batch_id).alias("batch_id"),
         )
-        table.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        overwrite_partitions(changed, out, by=("batch_id",))
 
-    run_until_caught_up(latest.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
+    run_until_caught_up(latest.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
 
 def users_table(spark: SparkSession, out: str) -> DataFrame:
-    """The current users table: the snapshot written by the newest batch."""
-    snapshots = spark.read.parquet(out)
-    newest = snapshots.agg(F.max("batch_id")).first()[0]
-    return snapshots.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
+    """The current users table: per user, the row written by the newest batch that changed it."""
+    changes = spark.read.parquet(out)
+    row = F.struct("first_name", "last_name", "gender", "level", "updated_at")
+    current = changes.groupBy("userid").agg(F.max_by(row, "batch_id").alias("r"))
+    return current.select("userid", "r.first_name", "r.last_name", "r.gender", "r.level", "r.updated_at")

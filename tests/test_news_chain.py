@@ -63,3 +63,28 @@ def test_model_tagger_equals_dictionary_tagger(spark, tiny):
     a = news.tag_entities_model(spark, tiny).select("title", F.to_json("entities"))
     b = news.tag_entities_dictionary(spark, tiny).select("title", F.to_json("entities"))
     assert bag(a) == bag(b)
+
+
+def test_publication_entity_counts(spark, root):
+    from collections import Counter, defaultdict
+
+    import pandas as pd
+
+    labels = brute.dictionary(root)
+    mentions, articles = Counter(), defaultdict(set)
+    for r in pd.read_parquet(f"{root}/news_articles.parquet").itertuples():
+        y, m, d = brute.lenient_int(r.year), brute.lenient_int(r.month), brute.lenient_int(r.day)
+        title = brute.none_if_na(r.title)
+        if None in (y, m, d) or title is None or y != 2016 or brute.gregorian(y, m, d) is None:
+            continue
+        for text, label in brute.tag(title.strip(" "), labels):
+            if label not in brute.EXCLUDED:
+                key = (brute.none_if_na(r.publication), brute.gregorian(y, m, 1), text, label)
+                mentions[key] += 1
+                articles[key].add(r.article_id)
+    expected = {k: (n, len(articles[k])) for k, n in mentions.items()}
+    got = {
+        (r.publication, r.month, r.text, r.label): (r.mentions, r.articles)
+        for r in news.publication_entity_counts(spark, root).collect()
+    }
+    assert got == expected
