@@ -44,6 +44,26 @@ READS = {
     "level_switching_users": ("valid_plays",),
     "users_per_day": ("valid_plays",),
     "session_spans": ("valid_plays",),
+    "dictionary_labels": (),
+    "tagged_titles": ("merged_titles", "dictionary_labels"),
+    "title_entities": ("tagged_titles",),
+    "title_mentions": ("tagged_titles",),
+    "dated_mentions": ("title_mentions",),
+    "mention_fact": ("dated_mentions",),
+    "title_dimension": ("dated_mentions",),
+    "date_dimension": ("dated_mentions",),
+    "entity_dimension": ("dated_mentions",),
+    "daily_entity_counts": ("dated_mentions",),
+    "monthly_top_ten": ("dated_mentions",),
+    "monthly_top_ten_estimates": ("monthly_top_ten",),
+    "daily_top_ten": ("daily_entity_counts",),
+    "daily_entity_change": ("daily_entity_counts",),
+    "entity_lifespans": ("daily_entity_counts",),
+    "monthly_label_shares": ("dated_mentions",),
+    "entity_pairs": ("dated_mentions",),
+    "fact_id_resolution": ("mention_fact",),
+    "star_table_counts": ("mention_fact", "title_dimension", "date_dimension", "entity_dimension"),
+    "news_stage_counts": ("merged_titles", "title_mentions", "star_table_counts"),
 }
 
 
@@ -65,7 +85,10 @@ def _dependencies(name: str, seen: list[str]) -> list[str]:
 def statement(name: str) -> str:
     """A self-contained statement for ``name``: its dependencies as CTEs, then its SELECT."""
     deps = _dependencies(name, [])
+    main = text(name)
     if not deps:
-        return text(name)
+        return main
+    if main.upper().startswith("WITH"):
+        main = f"SELECT * FROM (\n{main}\n)"
     ctes = ",\n".join(f"{d} AS (\n{text(d)}\n)" for d in deps)
-    return f"WITH {ctes}\n{text(name)}"
+    return f"WITH {ctes}\n{main}"

@@ -8,6 +8,7 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,6 +49,12 @@ CASES = {
 
 
 def _norm(v):
+    if isinstance(v, Row):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat(sep=" ")
     if isinstance(v, dt.date):
@@ -76,6 +83,28 @@ def duck_bag(root: str, statement: str) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in con.sql(statement).fetchall())
 
 
+# Entity jobs, checked on the table set with nulls, repeats and odd text.
+ENTITY_CASES = {
+    "title_entities": news.tag_entities_dictionary,
+    "title_mentions": news.entity_mentions,
+    "mention_fact": news.news_star_fact,
+    "title_dimension": news.news_star_title,
+    "date_dimension": news.news_star_date,
+    "entity_dimension": news.news_star_entity,
+    "daily_entity_counts": news.entity_counts,
+    "monthly_top_ten": news.monthly_top_entities,
+    "monthly_top_ten_estimates": news.approx_top_entities,
+    "daily_top_ten": news.top_entities,
+    "daily_entity_change": news.entity_trend,
+    "entity_lifespans": news.entity_first_seen,
+    "monthly_label_shares": news.entity_label_share,
+    "entity_pairs": news.entity_cooccurrence,
+    "fact_id_resolution": news.star_integrity,
+    "star_table_counts": news.news_warehouse_load,
+    "news_stage_counts": news.news_job,
+}
+
+
 @pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_agrees_with_statement(spark, name, table_set):
@@ -83,3 +112,11 @@ def test_job_agrees_with_statement(spark, name, table_set):
     got = spark_bag(CASES[name](spark, root))
     expected = duck_bag(root, sql.statement(name))
     assert got == expected
+
+
+@pytest.mark.parametrize("name", sorted(ENTITY_CASES))
+def test_entity_job_agrees_with_statement(spark, name):
+    root = tables_root("odd")
+    got = spark_bag(ENTITY_CASES[name](spark, root))
+    expected = duck_bag(root, sql.statement(name))
+    assert got == expected
