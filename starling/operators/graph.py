@@ -91,10 +91,16 @@ def entity_rank(
     n = base.count()
     if n == 0:
         return nodes.select("text", "label", F.lit(None).cast("double").alias("rank")).limit(0)
-    linked = out_weight.select(F.col("src").alias("node"), F.lit(True).alias("linked"))
-    ranks = base.join(linked, "node", "left").select(
-        "node", F.coalesce("linked", F.lit(False)).alias("linked"), F.lit(1.0 / n).alias("rank")
-    )
+    linked = out_weight.select(F.col("src").alias("node"), F.lit(True).alias("linked"), F.col("total").alias("degree"))
+    # Warm start: on an undirected graph the undamped walk settles in proportion to weighted
+    # degree, so linked nodes start there and isolated ones at 1/N; far fewer rounds follow.
+    total_degree = out_weight.agg(F.sum("total")).first()[0] or 0
+    joined = base.join(linked, "node", "left")
+    isolated_share = joined.where(F.col("linked").isNull()).count() / n
+    start = F.when(
+        F.col("linked").isNull(), F.lit(1.0 / n)
+    ).otherwise(F.lit(1.0 - isolated_share) * F.col("degree") / F.lit(float(total_degree or 1)))
+    ranks = joined.select("node", F.coalesce("linked", F.lit(False)).alias("linked"), start.alias("rank"))
     ranks = _cut(ranks, 0)
     dangling = ranks.agg(F.sum(F.when(~F.col("linked"), F.col("rank")))).first()[0] or 0.0
     for round_no in range(1, max_rounds + 1):

@@ -43,3 +43,51 @@ def test_songplay_job_counts(spark, odd):
     assert counts["songplays"] == songplay.songplays_fact(spark, odd).count()
     assert counts["staging_events"] == songplay.stage_play_events(spark, odd).count()
     assert set(counts) == {"staging_events", "staging_songs", "songplays", "users", "songs", "artists", "time"}
+
+
+def test_graph_jobs_on_real_entities(spark, tiny):
+    import numpy as np
+
+    from starling.operators import graph, trends
+
+    s = news.news_star(spark, tiny, "graph-check")
+    nodes_df = s.dim_ner.select("text", "label")
+    pairs_df = trends.entity_cooccurrence(s)
+    nodes = sorted({(r.text, r.label) for r in nodes_df.collect()})
+    pairs = [((r.text_a, r.label_a), (r.text_b, r.label_b), r.titles) for r in pairs_df.collect()]
+    index = {v: i for i, v in enumerate(nodes)}
+
+    parent = list(range(len(nodes)))
+
+    def find(i):
+        while parent[i] != i:
+            parent[i] = parent[parent[i]]
+            i = parent[i]
+        return i
+
+    for a, b, _ in pairs:
+        parent[find(index[a])] = find(index[b])
+    members = {}
+    for v in nodes:
+        members.setdefault(find(index[v]), []).append(v)
+    expected_comp = {v: min(members[find(index[v])]) for v in nodes}
+    got_comp = {
+        (r.text, r.label): (r.component_text, r.component_label)
+        for r in graph.connected_components(nodes_df, pairs_df).collect()
+    }
+    assert got_comp == expected_comp
+
+    n = len(nodes)
+    weights = np.zeros((n, n))
+    for a, b, w in pairs:
+        weights[index[a], index[b]] += w
+        weights[index[b], index[a]] += w
+    out = weights.sum(axis=1)
+    rank = np.full(n, 1 / n)
+    for _ in range(3000):
+        dangling = rank[out == 0].sum()
+        flow = (rank / np.where(out == 0, 1, out)) @ weights
+        rank = 0.15 / n + 0.85 * (flow + dangling / n)
+    got_rank = {(r.text, r.label): r.rank for r in graph.entity_rank(nodes_df, pairs_df).collect()}
+    assert len(got_rank) == n
+    assert max(abs(got_rank[v] - rank[index[v]]) / rank[index[v]] for v in nodes) < 1e-3
