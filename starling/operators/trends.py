@@ -185,3 +185,17 @@ def publication_entity_counts(tagged_news: DataFrame) -> DataFrame:
         F.col("ner.text").alias("text"),
         F.col("ner.label").alias("label"),
     ).agg(F.count(F.lit(1)).alias("mentions"), F.count_distinct("article_id").alias("articles"))
+
+
+def entity_source_split(tagged: DataFrame) -> DataFrame:
+    """Mentions per (month, text, label) from each source, from tagged rows with ``source``, ``date`` and ``ner``.
+
+    Both sources' mentions are counted in one aggregation, so the split needs no join.
+    """
+    is_news = F.col("source") == F.lit("news")
+    return tagged.groupBy(
+        _period(F.col("date"), "month").alias("month"), F.col("ner.text").alias("text"), F.col("ner.label").alias("label")
+    ).agg(
+        F.count_if(is_news).alias("news_mentions"),
+        F.count_if(~is_news).alias("social_mentions"),
+    )

@@ -418,3 +418,12 @@ def publication_entity_counts(spark: SparkSession, root: str, year: int = 2016)
     kept = titles.in_year(titles.drop_incomplete(titles.cast_int_lenient(news_rows)), year)
     dated = entities.prepare_titles(kept).where(F.col("date").isNotNull())
     return trends.publication_entity_counts(entities.tag_mentions_dictionary(dated, raw.gazetteer(spark, root)))
+
+
+def entity_source_split(spark: SparkSession, root: str, year: int = 2016) -> DataFrame:
+    """Entity mentions per month from news headlines and from social submissions, side by side."""
+    configure(spark)
+    news_rows = titles.news_titles(raw.news_articles(spark, root, spread=True), year).withColumn("source", F.lit("news"))
+    social_rows = titles.social_titles(raw.submissions(spark, root, spread=True), year).withColumn("source", F.lit("social"))
+    dated = entities.prepare_titles(news_rows.unionByName(social_rows)).where(F.col("date").isNotNull())
+    return trends.entity_source_split(entities.tag_mentions_dictionary(dated, raw.gazetteer(spark, root)))

@@ -88,3 +88,36 @@ def test_publication_entity_counts(spark, root):
         for r in news.publication_entity_counts(spark, root).collect()
     }
     assert got == expected
+
+
+def test_entity_source_split(spark, root):
+    from collections import Counter
+
+    labels = brute.dictionary(root)
+    merged = brute.merged_titles(root)
+    split = Counter()
+    # The plain merge lists news rows first, then social rows.
+    n_news = len(merged) - sum(1 for _ in brute_social_rows(root))
+    for i, (title, y, m, d) in enumerate(merged):
+        source = "news" if i < n_news else "social"
+        if brute.gregorian(y, m, d) is None:
+            continue
+        for text, label in brute.tag(title.strip(" "), labels):
+            if label not in brute.EXCLUDED:
+                split[(brute.gregorian(y, m, 1), text, label, source)] += 1
+    keys = {k[:3] for k in split}
+    expected = {k: (split[(*k, "news")], split[(*k, "social")]) for k in keys}
+    got = {(r.month, r.text, r.label): (r.news_mentions, r.social_mentions) for r in news.entity_source_split(spark, root).collect()}
+    assert got == expected
+
+
+def brute_social_rows(root):
+    import datetime as dt
+
+    import pandas as pd
+
+    for r in pd.read_parquet(f"{root}/submissions.parquet").itertuples():
+        if r.title is None or pd.isna(r.created_utc) or pd.isna(r.num_comments) or r.num_comments <= 10:
+            continue
+        if dt.datetime.fromtimestamp(int(r.created_utc), dt.UTC).year == 2016:
+            yield r
