@@ -33,12 +33,6 @@ def lenient_int(c: Column | str) -> Column:
     return numeric_text(c).try_cast("double").try_cast("int")
 
 
-def lenient_long(c: Column | str) -> Column:
-    """As :func:`lenient_int`, for BIGINT columns; integral text is parsed exactly."""
-    t = numeric_text(c)
-    return F.coalesce(t.try_cast("bigint"), t.try_cast("decimal(38,10)").try_cast("bigint"))
-
-
 def lenient_decimal(c: Column | str, precision: int = 18, scale: int = 0) -> Column:
     """Parse a number (text or numeric) into DECIMAL(precision, scale), rounding halves away from zero."""
     t = numeric_text(c)

@@ -102,12 +102,20 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str) -
 
 
 def _skip_header_lines(spark: SparkSession, path: str, headers: int, delimiter: str, quote: str, width: int) -> DataFrame:
-    # Files are read whole to drop their first lines, so each file must fit in a task.
-    files = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(path)
+    # Files are read whole to drop their first lines, so each file must fit in a task; records
+    # are split at line ends here, so quoted newlines need the header <= 1 path.
+    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
     lines = files.select(F.posexplode(F.split("value", "\r?\n")).alias("pos", "line"))
     body = lines.where((F.col("pos") >= headers) & (F.col("line") != ""))
     schema = ", ".join(f"c{i} string" for i in range(width))
-    parsed = body.select(F.from_csv("line", schema, {"sep": delimiter, "quote": quote}).alias("r"))
+    options = {
+        "sep": delimiter,
+        "quote": quote,
+        "escape": quote,
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    }
+    parsed = body.select(F.from_csv("line", schema, options).alias("r"))
     return parsed.select("r.*")
 
 

@@ -170,8 +170,7 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     """
     files = (
         spark.read.option("recursiveFileLookup", "true")
-        .option("wholetext", "true")
-        .text(path)
+        .text(path, wholetext=True)
         .select(F.col("_metadata.file_path").alias("log_file"), F.split(F.col("value"), "\r?\n").alias("lines"))
     )
     lines = files.select("log_file", F.size("lines").alias("n"), F.posexplode("lines").alias("pos", "line"))

@@ -142,3 +142,47 @@ def test_rank_solves_the_damped_walk(spark):
     assert abs(sum(got.values()) - 1) < 1e-6
     for v in NODES:
         assert abs(got[v] - rank[v]) / rank[v] < 1e-3
+
+
+def test_log_files_read_with_line_numbers(spark):
+    from starling.sources import staging
+
+    # Log files made up for this test: a trailing newline, an empty line and a broken line.
+    root = tempfile.mkdtemp(prefix="run-logs-")
+    import os
+
+    os.makedirs(f"{root}/2018/11")
+    with open(f"{root}/2018/11/2018-11-01-s000.json", "w") as f:
+        f.write('{"userId": "1", "page": "NextSong"}\n\n{"userId": "2"\n')
+    with open(f"{root}/2018/11/2018-11-02-s000.json", "w") as f:
+        f.write('{"userId": "3"}')
+    lines = staging.read_log_files(spark, root)
+    got = sorted((r.log_file.rsplit("/", 1)[-1], r.line_no, r.line) for r in lines.collect())
+    assert got == [
+        ("2018-11-01-s000.json", 1, '{"userId": "1", "page": "NextSong"}'),
+        ("2018-11-01-s000.json", 2, ""),
+        ("2018-11-01-s000.json", 3, '{"userId": "2"'),
+        ("2018-11-02-s000.json", 1, '{"userId": "3"}'),
+    ]
+    staged = staging.stage_events(lines, carry=("line_no",))
+    assert sorted(r.userid for r in staged.events.collect()) == [1, 3]
+    assert sorted(r.line_no for r in staged.quarantine.collect()) == [2, 3]
+
+
+def test_delimited_staging_skips_header_lines(spark):
+    # Catalog files made up for this test, each starting with two header lines.
+    root = tempfile.mkdtemp(prefix="run-songs-")
+    for i, row in enumerate(['1,AR1,"Artist, The",40.5,-73.5,Town,SO1,Song,180.5,1990', '1,,Solo,,,,SO2,"Other ""Song""",179.4,0']):
+        with open(f"{root}/part-{i}.csv", "w") as f:
+            f.write("a,b\nc,d\n" + row + "\n")
+    rows = csv.stage_delimited(spark, root, schemas.STAGING_SONGS_SPEC, headers=2)
+    from decimal import Decimal
+
+    assert bag(rows) == Counter(
+        [
+            (1, None, "Solo", None, None, None, "SO2", 'Other "Song"', Decimal(179), 0),
+            (1, "AR1", "Artist, The", Decimal(41), Decimal(-74), "Town", "SO1", "Song", Decimal(181), 1990),
+        ]
+    )
+    with pytest.raises(ValueError):
+        csv.stage_delimited(spark, root, schemas.STAGING_SONGS_SPEC, file_type="xml")
