@@ -55,6 +55,7 @@ def connected_components(nodes: DataFrame, pairs: DataFrame, max_rounds: int = 1
         )
         shortcut = _cut(shortcut, round_no)
         changed = shortcut.join(labels.withColumnRenamed("comp", "old"), "node").where(F.col("comp") != F.col("old")).count()
+        labels.unpersist()
         labels = shortcut
         if changed == 0:
             break
@@ -101,7 +102,7 @@ def entity_rank(
         F.col("linked").isNull(), F.lit(1.0 / n)
     ).otherwise(F.lit(1.0 - isolated_share) * F.col("degree") / F.lit(float(total_degree or 1)))
     ranks = joined.select("node", F.coalesce("linked", F.lit(False)).alias("linked"), start.alias("rank"))
-    ranks = _cut(ranks, 0)
+    ranks = held = _cut(ranks, 0)
     dangling = ranks.agg(F.sum(F.when(~F.col("linked"), F.col("rank")))).first()[0] or 0.0
     for round_no in range(1, max_rounds + 1):
         flow = transitions.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy(
@@ -119,6 +120,8 @@ def entity_rank(
             F.max(F.abs(F.col("rank") - F.col("previous")) / F.col("rank")).alias("change"),
             F.sum(F.when(~F.col("linked"), F.col("rank"))).alias("dangling"),
         ).first()
+        held.unpersist()
+        held = updated
         ranks = updated.drop("previous")
         dangling = stats["dangling"] or 0.0
         if stats["change"] is not None and stats["change"] < tolerance:
