@@ -186,3 +186,11 @@ def test_delimited_staging_skips_header_lines(spark):
     )
     with pytest.raises(ValueError):
         csv.stage_delimited(spark, root, schemas.STAGING_SONGS_SPEC, file_type="xml")
+
+
+def test_jdbc_declares_every_star_column():
+    from starling.sources import jdbc
+
+    assert jdbc.column_types(schemas.DIM_DATE) == "date DATE, id VARCHAR(256)"
+    for spec in schemas.NEWS_STAR_TABLES + schemas.SONGPLAY_TABLES:
+        assert jdbc.column_types(spec).count(",") == len(spec.columns) - 1
