@@ -193,4 +193,4 @@ def test_jdbc_declares_every_star_column():
 
     assert jdbc.column_types(schemas.DIM_DATE) == "date DATE, id VARCHAR(256)"
     for spec in schemas.NEWS_STAR_TABLES + schemas.SONGPLAY_TABLES:
-        assert jdbc.column_types(spec).count(",") == len(spec.columns) - 1
+        assert [part.split(" ")[0] for part in jdbc.column_types(spec).split(", ")] == spec.names
