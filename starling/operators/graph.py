@@ -36,36 +36,44 @@ def _cut(df: DataFrame, round_no: int) -> DataFrame:
     return df.cache()
 
 
-def connected_components(nodes: DataFrame, pairs: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every node with the smallest member (by text, then label) of its connected component.
+def component_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """Label each node of the undirected ``edges`` (src, dst) with its component: (node, comp), comp the smallest node.
 
-    ``nodes`` has (text, label); ``pairs`` has (text_a, label_a, text_b, label_b). Each
-    round takes the minimum label over a node's neighbours (hooking) and then the label
-    of its label (shortcutting), which halves path lengths; rounds repeat until no label
-    changes. The result does not depend on partitioning or on the number of rounds.
+    Each round takes the smallest label over a node's neighbours (hooking) and then the label of its
+    label (shortcutting), which halves path lengths; rounds repeat until no label changes. The result
+    does not depend on partitioning or on the number of rounds. Nodes may be of any type that sorts.
     """
-    edges = _undirected(pairs.select("text_a", "label_a", "text_b", "label_b")).cache()
-    labels = nodes.select(node_struct().alias("node")).distinct().withColumn("comp", F.col("node"))
+    both = edges.select("src", "dst").union(edges.select("dst", "src")).distinct().cache()
+    labels = both.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("comp"))
     for round_no in range(1, max_rounds + 1):
-        offered = edges.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "comp")
-        hooked = labels.unionByName(offered).groupBy("node").agg(F.min("comp").alias("comp"))
+        offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "comp")
+        hooked = labels.select("node", "comp", F.col("comp").alias("old")).unionByName(offered, allowMissingColumns=True)
+        hooked = hooked.groupBy("node").agg(F.min("comp").alias("comp"), F.max("old").alias("old"))
         parent = hooked.select(F.col("node").alias("comp"), F.col("comp").alias("grand"))
-        shortcut = hooked.join(parent, "comp", "left").select(
-            "node", F.least(F.col("comp"), F.coalesce(F.col("grand"), F.col("comp"))).alias("comp")
-        )
+        shortcut = hooked.join(parent, "comp").select("node", F.least("comp", "grand").alias("comp"), "old")
         shortcut = _cut(shortcut, round_no)
-        changed = shortcut.join(labels.withColumnRenamed("comp", "old"), "node").where(F.col("comp") != F.col("old")).count()
+        changed = shortcut.where(F.col("comp") != F.col("old")).limit(1).count()
         labels.unpersist()
-        labels = shortcut
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(
-        F.col("node.text").alias("text"),
-        F.col("node.label").alias("label"),
-        F.col("comp.text").alias("component_text"),
-        F.col("comp.label").alias("component_label"),
+        labels = shortcut.select("node", "comp")
+        if not changed:
+            both.unpersist()
+            return labels
+    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+
+
+def connected_components(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Label every node with the smallest member (by text, then label) of its connected component.
+
+    ``nodes`` has (text, label); ``pairs`` has (text_a, label_a, text_b, label_b). Rounds run on hashed
+    node ids, so only numbers are joined and compared.
+    """
+    key = lambda text, label: F.xxhash64(text, label)
+    named = nodes.select("text", "label").distinct().withColumn("node", key("text", "label"))
+    edges = pairs.select(key("text_a", "label_a").alias("src"), key("text_b", "label_b").alias("dst"))
+    labelled = named.join(component_labels(edges), "node", "left").withColumn("comp", F.coalesce("comp", "node"))
+    smallest = labelled.groupBy("comp").agg(F.min(node_struct()).alias("least"))
+    return labelled.join(smallest, "comp").select(
+        "text", "label", F.col("least.text").alias("component_text"), F.col("least.label").alias("component_label")
     )
 
 
