@@ -24,7 +24,7 @@ from starling.llm.tables import read
 
 TASK_BYTES = 64 << 20
 ENCODE_BYTES = 1 << 20
-KNOWN_WORDS = 1_500_000  # word lengths that one worker remembers
+WORD_RUN = 1 << 14
 # White space as Unicode defines it, with the four separators that only some libraries count.
 SPACE = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 # A space inside a longer run of white space: the tokenizer may join it with its neighbours.
@@ -34,20 +34,24 @@ SAFE_CUT = re.compile(r"(?<=\S)(?=[ \n])")
 
 @lru_cache(maxsize=1)
 def _tokenizer(path: str) -> tuple:
-    """The tokenizer of a file, and the lengths of words that this worker has met."""
+    """The tokenizer of a file, and how many bytes of text each of its ids stands for."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_file(path), {}
+    tokenizer = Tokenizer.from_file(path)
+    sizes = np.zeros(tokenizer.get_vocab_size(), np.int64)
+    for piece, number in tokenizer.get_vocab().items():
+        sizes[number] = len(piece)  # a byte-level vocabulary writes each byte as one character
+    return tokenizer, sizes
 
 
-def _batches(texts: list[str]) -> Iterator[list[str]]:
-    """Runs of texts of about ``ENCODE_BYTES`` characters each."""
+def _batches(texts: list[str], most: int) -> Iterator[list[str]]:
+    """Runs of texts of about ``most`` characters each."""
     run, size = [], 0
     for text in texts:
         run.append(text)
-        size += len(text) + 8
-        if size >= ENCODE_BYTES:
+        size += len(text)
+        if size >= most:
             yield run
             run, size = [], 0
     if run:
@@ -55,18 +59,27 @@ def _batches(texts: list[str]) -> Iterator[list[str]]:
 
 
 def _lengths(tokenizer, texts: list[str]) -> np.ndarray:
-    found = [len(e.ids) for run in _batches(texts) for e in tokenizer.encode_batch_fast(run, add_special_tokens=False)]
+    found = [len(e.ids) for run in _batches(texts, ENCODE_BYTES) for e in tokenizer.encode_batch_fast(run, add_special_tokens=False)]
     return np.array(found, np.int64)
 
 
-def _word_lengths(tokenizer, words: list[str], known: dict[str, int]) -> np.ndarray:
-    """Tokens of each word; ``known`` keeps what earlier batches of the same worker found."""
-    new = [word for word in words if word not in known]
-    if len(known) + len(new) > KNOWN_WORDS:
-        known.clear()
-        new = words
-    known.update(zip(new, _lengths(tokenizer, new).tolist()))
-    return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+def _word_lengths(tokenizer, piece_bytes: np.ndarray, words: pa.Array) -> np.ndarray:
+    """Tokens of each word that follows a space.
+
+    Words are encoded as running text, since boundaries between them are safe, and told apart by bytes.
+    Words that are empty or touch white space themselves are encoded alone.
+    """
+    odd = pc.match_substring_regex(words, f"^$|^{SPACE}|{SPACE}$").to_numpy(zero_copy_only=False)
+    counts = np.zeros(len(words), np.int64)
+    counts[odd] = _lengths(tokenizer, [" " + word for word in words.filter(pa.array(odd)).to_pylist()])
+    plain = words.filter(pa.array(~odd))
+    ends = np.cumsum(pc.binary_length(plain).to_numpy().astype(np.int64) + 1)
+    texts = (" " + " ".join(run) for run in _batches(plain.to_pylist(), WORD_RUN))
+    ids = [e.ids for run in _batches(list(texts), ENCODE_BYTES) for e in tokenizer.encode_batch_fast(run, add_special_tokens=False)]
+    if ids:
+        reached = np.cumsum(piece_bytes[np.concatenate([np.array(i) for i in ids])])
+        counts[~odd] = np.diff(np.searchsorted(reached, ends, side="right"), prepend=0)
+    return counts
 
 
 def _pieces(text: str) -> list[str]:
@@ -81,8 +94,8 @@ def _pieces(text: str) -> list[str]:
     return [*pieces, text[start:]]
 
 
-def token_lengths(tokenizer, texts: pa.Array, known: dict[str, int]) -> np.ndarray:
-    """Tokens of each text, equal to encoding it whole; ``known`` holds lengths of words seen before."""
+def token_lengths(tokenizer, piece_bytes: np.ndarray, texts: pa.Array) -> np.ndarray:
+    """Tokens of each text, equal to encoding it whole."""
     specials = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
     whole = pc.match_substring_regex(texts, JOINED_SPACE)
     for special in specials:  # such a token ends the text before it, where white space may join
@@ -96,11 +109,9 @@ def token_lengths(tokenizer, texts: pa.Array, known: dict[str, int]) -> np.ndarr
         first = np.zeros(len(flat), bool)
         first[offsets[:-1]] = True
         lengths = np.zeros(len(flat), np.int64)
-        for chosen, before in ((first, ""), (~first, " ")):
-            coded = flat.filter(pa.array(chosen)).dictionary_encode()
-            if len(coded):
-                found = _word_lengths(tokenizer, [before + word for word in coded.dictionary.to_pylist()], known)
-                lengths[chosen] = found[coded.indices.to_numpy()]
+        lengths[first] = _lengths(tokenizer, flat.filter(pa.array(first)).to_pylist())
+        coded = flat.filter(pa.array(~first)).dictionary_encode()
+        lengths[~first] = _word_lengths(tokenizer, piece_bytes, coded.dictionary)[coded.indices.to_numpy()]
         counts[~whole] = segment_sums(lengths, offsets)
     for place in np.flatnonzero(whole):
         counts[place] = _lengths(tokenizer, _pieces(texts[int(place)].as_py())).sum()
@@ -116,12 +127,12 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id"
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, known = _tokenizer(tokenizer_file)
+        tokenizer, piece_bytes = _tokenizer(tokenizer_file)
         for batch in batches:
             for part in by_bytes(batch, "text", TASK_BYTES):
                 texts = texts_of(part)
                 size = pc.binary_length(texts).cast(pa.int64())
-                yield pa.RecordBatch.from_arrays([part.column("id"), size, pa.array(token_lengths(tokenizer, texts, known))], names)
+                yield pa.RecordBatch.from_arrays([part.column("id"), size, pa.array(token_lengths(tokenizer, piece_bytes, texts))], names)
 
     chosen = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     names = ["id", "n_bytes", "n_tokens"]
