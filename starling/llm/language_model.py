@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from starling.llm.arrays import GOLDEN, by_bytes, hash_texts, mix, ragged, segment_sums, texts_of, words_of
 from starling.llm.tables import kept, read
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 BUCKET_TOKENS = 1 << 20
 ENTRY_BITS = 10
 PROBES = 6
@@ -205,7 +205,9 @@ def score_texts(docs: DataFrame, learn, filter_bytes: int = 128 << 20) -> DataFr
     empty = list(to_arrow_schema(schema))
     lookups = counted.where(F.col("block").isNotNull()).select("block", "bucket", "totals")
     scored = blocks.select("block", "ids", "lengths", "codes", "hashes")
-    return scored.groupBy("block").cogroup(lookups.groupBy("block")).applyInArrow(run, schema)
+    scores = kept(scored.groupBy("block").cogroup(lookups.groupBy("block")).applyInArrow(run, schema), "text-scores")
+    shared.destroy()
+    return scores
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
