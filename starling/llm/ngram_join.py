@@ -24,7 +24,7 @@ from starling.llm.arrays import GOLDEN, by_bytes, mix, ragged, segment_sums, shi
 from starling.llm.tables import kept, read
 from starling.operators.graph import component_labels
 
-TASK_BYTES = 32 << 20
+TASK_BYTES = 6 << 20
 RANGE_BITS = 10  # the rarity table has 2^10 ranges
 CELL_BITS = 16  # of 2^16 cells
 TILE = 2048  # documents of one n-gram that meet in one task
@@ -216,6 +216,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, index: DataFrame, width: int,
 
     found = texts.select("text_key", "text").mapInArrow(needed, "text_key long, ngrams binary")
     sets = kept(found.join(chosen, "text_key").dropDuplicates(["set"]).select("set", "ngrams"), "join-sets")
+    shared.destroy()
     left = pairs.join(sets.withColumnsRenamed({"set": "a", "ngrams": "x"}), "a")
     both = left.join(sets.withColumnsRenamed({"set": "b", "ngrams": "y"}), "b")
     return both.select(F.col("a").alias("src"), F.col("b").alias("dst"), "x", "y").mapInArrow(overlap, "src long, dst long")
@@ -231,7 +232,9 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     Sets are told apart by 64-bit hashes.
     """
     texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_key"), "text")
-    index = kept(_index(texts, width, percent, _rarity(texts.select("text"), width)), "join-index")
+    rarity = _rarity(texts.select("text"), width)
+    index = kept(_index(texts, width, percent, rarity), "join-index")
+    rarity.destroy()
     sets = index.where("size > 0").groupBy("set").agg(F.min("id").alias("least"), F.first("size").alias("size"), F.first("bitmap").alias("bitmap"))
     buckets = max(64, index.count() // 4096)
     postings = kept(_shared_ngrams(index, buckets).join(sets.select("set", "size", "bitmap"), "set"), "join-postings")
