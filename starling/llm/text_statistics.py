@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from starling.llm.arrays import GOLDEN, by_bytes, mix, segment_sums, texts_of, words_of
 
-TASK_BYTES = 32 << 20
+TASK_BYTES = 8 << 20
 WINDOW = 5
 
 # Counts of one text, all of type long.

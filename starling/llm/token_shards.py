@@ -27,7 +27,7 @@ from starling.llm.tables import kept, read
 from starling.llm.token_counts import SPACE
 from starling.session import work_dir
 
-TASK_BYTES = 16 << 20
+TASK_BYTES = 8 << 20
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD_RUN = 1 << 14
 
