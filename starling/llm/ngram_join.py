@@ -25,7 +25,7 @@ from starling.llm.tables import kept, read
 from starling.operators.graph import component_labels
 
 TASK_BYTES = 6 << 20
-RANGE_BITS = 10  # the rarity table has 2^10 ranges
+RANGE_BITS = 9  # the rarity table has 2^9 ranges
 CELL_BITS = 16  # of 2^16 cells
 TILE = 2048  # documents of one n-gram that meet in one task
 BITMAP = 1024
@@ -36,7 +36,7 @@ def _cells(keys: np.ndarray) -> np.ndarray:
 
 
 def _rarity(texts: DataFrame, width: int) -> Broadcast:
-    """A table of how many n-grams of the corpus fall into each cell, as powers of two; 64 MB at any size."""
+    """A table of how many n-grams of the corpus fall into each cell, as powers of two; 32 MB at any size."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -54,7 +54,7 @@ def _rarity(texts: DataFrame, width: int) -> Broadcast:
 
     dealt = texts.mapInArrow(deal, "range int, cells binary")
     table = np.zeros((1 << RANGE_BITS, 1 << CELL_BITS), np.uint8)
-    for row in dealt.groupBy("range").applyInArrow(count, "range int, table binary").collect():  # 2^10 rows of 64 KB
+    for row in dealt.groupBy("range").applyInArrow(count, "range int, table binary").toLocalIterator():  # 2^9 rows of 64 KB
         table[row.range] = np.frombuffer(row.table, np.uint8)
     return texts.sparkSession.sparkContext.broadcast(table.reshape(-1))
 
