@@ -43,20 +43,18 @@ def component_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     label (shortcutting), which halves path lengths; rounds repeat until no label changes. The result
     does not depend on partitioning or on the number of rounds. Nodes may be of any type that sorts.
     """
-    both = edges.select("src", "dst").union(edges.select("dst", "src")).distinct().cache()
+    checkpoint_root(edges.sparkSession)
+    both = edges.select("src", "dst").union(edges.select("dst", "src")).distinct().checkpoint()
     labels = both.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("comp"))
-    for round_no in range(1, max_rounds + 1):
+    for _ in range(max_rounds):
         offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "comp")
         hooked = labels.select("node", "comp", F.col("comp").alias("old")).unionByName(offered, allowMissingColumns=True)
         hooked = hooked.groupBy("node").agg(F.min("comp").alias("comp"), F.max("old").alias("old"))
         parent = hooked.select(F.col("node").alias("comp"), F.col("comp").alias("grand"))
         shortcut = hooked.join(parent, "comp").select("node", F.least("comp", "grand").alias("comp"), "old")
-        shortcut = _cut(shortcut, round_no)
-        changed = shortcut.where(F.col("comp") != F.col("old")).limit(1).count()
-        labels.unpersist()
+        shortcut = shortcut.checkpoint()  # each round: plans that hold all earlier rounds fill Spark's driver
         labels = shortcut.select("node", "comp")
-        if not changed:
-            both.unpersist()
+        if shortcut.where(F.col("comp") != F.col("old")).isEmpty():
             return labels
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
