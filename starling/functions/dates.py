@@ -35,7 +35,8 @@ def lenient_int(c: Column | str) -> Column:
 
 def lenient_decimal(c: Column | str, precision: int = 18, scale: int = 0) -> Column:
     """Parse a number (text or numeric) into DECIMAL(precision, scale), rounding halves away from zero."""
-    t = numeric_text(c)
+    # Halves are decided by the first digit that is dropped; cutting the text there rounds only once.
+    t = F.regexp_replace(numeric_text(c), rf"^([+-]?\d*\.\d{{{scale + 1}}})\d+$", "$1")
     exact = t.try_cast("decimal(38,12)")
     return F.round(exact, scale).try_cast(f"decimal({precision},{scale})")
 

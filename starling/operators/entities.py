@@ -14,7 +14,7 @@ listing matches in text order with repeats kept:
 
 The dictionary tagger explodes each title into its token spans (up to the longest
 dictionary entry) and joins them to the dictionary by equality. A dictionary with at
-most ``BROADCAST_MAX_ENTRIES`` distinct texts (checked by counting) is broadcast, so the
+most ``BROADCAST_MAX_BYTES`` distinct texts (checked by counting) is broadcast, so the
 span rows never shuffle; a larger one is joined by shuffle. Only the span hits are then
 grouped per title to choose the leftmost-longest, non-overlapping matches.
 """
@@ -33,8 +33,9 @@ from starling.functions import date_from_parts, title_tokens, trim_spaces
 # Entity labels left out of the mention fact: dates, times and quantities rather than names.
 EXCLUDED_LABELS = ("DATE", "TIME", "PERCENT", "MONEY", "QUANTITY", "ORDINAL", "CARDINAL")
 
-# Largest dictionary (distinct texts) that is broadcast to every task for span matching.
-BROADCAST_MAX_ENTRIES = 500_000
+# Largest dictionary, in bytes, that is broadcast to every task for span matching.
+BROADCAST_MAX_BYTES = 64 << 20
+ENTRY_OVERHEAD = 64
 
 ENTITY_TYPE = T.StructType([T.StructField("text", T.StringType()), T.StructField("label", T.StringType())])
 ENTITIES_TYPE = T.ArrayType(ENTITY_TYPE)
@@ -116,10 +117,10 @@ def _tag_with_map(df: DataFrame, text_col: str, out_col: str, resolved: DataFram
 
 
 def _dictionary_side(resolved: DataFrame, broadcast_limit: int | None) -> tuple[DataFrame, int]:
-    """The dictionary for the span join, broadcast only when its entry count is checked to be small."""
-    stats = resolved.agg(F.count(F.lit(1)).alias("entries"), F.max(F.size(F.split("text", " "))).alias("longest")).first()
-    entries, longest = int(stats["entries"]), int(stats["longest"] or 1)
-    if broadcast_limit is not None and entries <= broadcast_limit:
+    """The dictionary for the span join, broadcast only when its size is checked to be small."""
+    stats = resolved.agg(F.sum(F.octet_length("text") + F.octet_length("label") + ENTRY_OVERHEAD).alias("bytes"), F.max(F.size(F.split("text", " "))).alias("longest")).first()
+    size, longest = int(stats["bytes"] or 0), int(stats["longest"] or 1)
+    if broadcast_limit is not None and size <= broadcast_limit:
         return F.broadcast(resolved), longest
     return resolved, longest
 
@@ -151,15 +152,35 @@ def _span_hits(rows: DataFrame, carry: list[str], dictionary: DataFrame, longest
 def _tag_with_join(
     df: DataFrame, text_col: str, out_col: str, resolved: DataFrame, broadcast_limit: int | None
 ) -> DataFrame:
+    """Tag by one join: each row gives its spans and one marker that carries the row itself.
+
+    Rows are numbered once and never joined back by that number, so it does not matter that another
+    evaluation of ``df`` could number them differently.
+    """
     dictionary, longest = _dictionary_side(resolved, broadcast_limit)
-    rid = "__row_id"
-    rows = df.withColumn(rid, F.monotonically_increasing_id()).withColumn(TOKENS, title_tokens(text_col))
-    chosen = _chosen_entities(_span_hits(rows, [rid], dictionary, longest), [rid], out_col)
-    return (
-        rows.join(chosen, rid, "left")
-        .withColumn(out_col, F.coalesce(F.col(out_col), F.array().cast(ENTITIES_TYPE)))
-        .drop(rid, TOKENS)
+    tokens = df.select(F.monotonically_increasing_id().alias("id"), F.struct("*").alias("row"), title_tokens(text_col).alias("tokens"))
+    places = F.posexplode(F.concat(F.array(F.lit("")), F.coalesce("tokens", F.array().cast("array<string>"))))
+    at = tokens.select("id", "row", "tokens", places.alias("place", "token"))
+    slices = [
+        F.struct(F.lit(n).alias("n"), F.array_join(F.slice("tokens", F.greatest("place", F.lit(1)), F.lit(n)), " ").alias("text"))
+        for n in range(1, longest + 1)
+    ]
+    marker = F.array(F.struct(F.lit(0).alias("n"), F.lit(None).cast("string").alias("text")))
+    spans = at.select(
+        "id",
+        F.when(F.col("place") == 0, F.col("row")).alias("row"),
+        (F.col("place") - 1).alias("start"),
+        F.size("tokens").alias("size"),
+        F.explode(F.when(F.col("place") == 0, marker).otherwise(F.array(*slices))).alias("g"),
+    )
+    inside = (F.col("g.n") == 0) | (F.col("start") + F.col("g.n") <= F.col("size"))
+    hits = spans.where(inside).select("id", "row", "start", "g.n", "g.text").join(dictionary, "text", "left")
+    hits = hits.where((F.col("n") == 0) | F.col("label").isNotNull())
+    hit = F.when(F.col("n") > 0, F.struct("start", F.negative("n").alias("neg_n"), "n", "text", "label"))
+    chosen = hits.groupBy("id").agg(
+        F.first("row", ignorenulls=True).alias("row"), _greedy(F.array_sort(F.collect_list(hit))).alias("found")
     )
+    return chosen.select("row.*", F.col("found").alias(out_col))
 
 
 def tag_entities_dictionary(
@@ -168,14 +189,14 @@ def tag_entities_dictionary(
     text_col: str = "title",
     out_col: str = "entities",
     strategy: str = "join",
-    broadcast_limit: int | None = BROADCAST_MAX_ENTRIES,
+    broadcast_limit: int | None = BROADCAST_MAX_BYTES,
 ) -> DataFrame:
     """Add ``out_col``: the dictionary entities named in ``text_col``, in text order.
 
     ``dictionary`` has columns ``text`` and ``label``. The default ``"join"`` strategy
     joins every span of up to the longest dictionary entry to the dictionary by
     equality; the dictionary is broadcast when it has at most ``broadcast_limit``
-    distinct texts, and shuffled otherwise. ``"map"`` ships the dictionary as one map
+    bytes, and shuffled otherwise. ``"map"`` ships the dictionary as one map
     value instead (only sensible for very small dictionaries, since map lookups scan).
     Null or empty text gets an empty list, and every input row, repeats included, stays.
     """
@@ -192,7 +213,7 @@ def tag_mentions_dictionary(
     dictionary: DataFrame,
     text_col: str = "title",
     exclude: Sequence[str] = EXCLUDED_LABELS,
-    broadcast_limit: int | None = BROADCAST_MAX_ENTRIES,
+    broadcast_limit: int | None = BROADCAST_MAX_BYTES,
 ) -> DataFrame:
     """One row per kept dictionary mention: the columns of ``df`` plus ``ner``.
 

@@ -114,10 +114,9 @@ def prefilter_titles(titles: DataFrame, keywords=("Valdoria", "Orvik"), min_char
 
 def count_by_source(news: DataFrame, social: DataFrame, year: int | None = 2016, min_comments: int | None = 10) -> DataFrame:
     """Rows each source contributes to the merged titles, and their total: (source, rows)."""
-    tagged = news_titles(news, year).select(F.lit("news").alias("source")).unionByName(
-        social_titles(social, year, min_comments).select(F.lit("social").alias("source"))
-    )
-    counts = tagged.groupBy("source").agg(F.count(F.lit(1)).alias("rows"))
+    # Without grouping, a source that keeps no row still counts 0.
+    one = lambda rows, name: rows.agg(F.lit(name).alias("source"), F.count(F.lit(1)).alias("rows"))
+    counts = one(news_titles(news, year), "news").unionByName(one(social_titles(social, year, min_comments), "social"))
     total = counts.agg(F.lit("total").alias("source"), F.sum("rows").cast("bigint").alias("rows"))
     return counts.unionByName(total)
 

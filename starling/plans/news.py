@@ -22,7 +22,7 @@ from starling.operators import entities, graph, quality, star, titles, trends
 from starling.session import configure, work_dir
 from starling.sources import csv, raw
 from starling.sources.tables import Warehouse
-from starling.sources.parquet import overwrite_partitions, read_partitioned, write_partitioned
+from starling.sources.parquet import read_partitioned, replace_partitions, write_partitioned
 
 
 @dataclass(frozen=True)
@@ -392,7 +392,8 @@ def refresh_mentions(
 
     Only the chosen partitions of the titles dataset are read (the predicate is on the
     partition columns, so other directories are pruned), and dynamic partition overwrite
-    leaves every other day's files untouched. Rerunning gives the same rows.
+    leaves every other day's files untouched. A chosen day that lost its last mention ends up empty.
+    Rerunning gives the same rows.
     """
     configure(spark)
     where = (F.col("year") == F.lit(year)) & (F.col("month") == F.lit(month))
@@ -400,7 +401,7 @@ def refresh_mentions(
         where = where & F.col("day").isin(days)
     chosen = read_partitioned(spark, titles_path, where)
     mentions = entities.entity_mentions(chosen, raw.gazetteer(spark, root))
-    overwrite_partitions(mentions, mentions_path)
+    replace_partitions(mentions, mentions_path, where)
     return read_partitioned(spark, mentions_path).select(*entities.MENTION_COLUMNS)
 
 

@@ -8,8 +8,9 @@ work area, so reruns replace, never duplicate.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling import schemas
@@ -17,7 +18,7 @@ from starling.functions.dates import numeric_text
 from starling.operators import quality, songplays
 from starling.session import configure, work_dir
 from starling.sources import raw, staging
-from starling.sources.parquet import overwrite_partitions
+from starling.sources.parquet import replace_partitions
 from starling.sources.tables import Warehouse
 
 
@@ -242,8 +243,10 @@ def load_songplay_batch(spark: SparkSession, lines: DataFrame, songs: DataFrame,
     batch = lines.where(log_day(F.col("log_file")) == F.lit(day))
     staged = staging.stage_events(batch)
     rows = songplays.songplays(staged.events, songs).withColumn("batch_day", F.lit(day))
-    overwrite_partitions(rows, f"{out}/songplays", by=("batch_day",))
-    overwrite_partitions(staged.quarantine.withColumn("batch_day", F.lit(day)), f"{out}/quarantine", by=("batch_day",))
+    this_day = F.col("batch_day") == F.lit(day)
+    replace_partitions(rows, f"{out}/songplays", this_day, by=("batch_day",))
+    quarantine = staged.quarantine.withColumn("batch_day", F.lit(day))
+    replace_partitions(quarantine, f"{out}/quarantine", this_day, by=("batch_day",))
 
 
 def songplays_incremental(spark: SparkSession, root: str) -> DataFrame:
@@ -252,7 +255,12 @@ def songplays_incremental(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "songplays-incremental")
     lines = raw.play_log(spark, root)
     songs = staged_songs(spark, root)
-    days = [r[0] for r in lines.select(log_day(F.col("log_file")).alias("d")).distinct().orderBy("d").collect()]
-    for day in days + days[:1]:
-        load_songplay_batch(spark, lines, songs, day, out)
+    folder = F.regexp_extract("log_file", rf"^(.*?){LOG_DAY_PATTERN}", 1)
+    days = lines.select(log_day(F.col("log_file")).alias("day"), folder.alias("folder")).distinct().orderBy("day", "folder").collect()
+    files = {}
+    for r in days:
+        files.setdefault(r.day, []).append(F.col("log_file").startswith(r.folder + r.day))
+    for day in [*files, *list(files)[:1]]:
+        # Unlike the pattern, a prefix reaches the Parquet scan, so a day does not read the whole log.
+        load_songplay_batch(spark, lines.where(reduce(Column.__or__, files[day])), songs, day, out)
     return spark.read.parquet(f"{out}/songplays").select(*songplays.SONGPLAY_COLUMNS)

@@ -30,11 +30,20 @@ EXPORT_OPTIONS = {
 # The writer spells the empty string as an empty quoted field; the reader's default reads it back.
 EXPORT_WRITE_OPTIONS = {**EXPORT_OPTIONS, "emptyValue": "``"}
 
+# A multi-line file is read by one task, so parts stay small.
+EXPORT_RECORDS_PER_FILE = 1_000_000
+
 SUPPORTED_STAGE_TYPES = ("csv", "json")
 # Stands for a quoted empty field while reading (two NUL characters, which text fields do not hold).
 QUOTED_EMPTY = "\u0000\u0000"
 
 
+def _strings(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    """Replace a pattern in every text column."""
+    texts = [f.name for f in df.schema if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.regexp_replace(F.col(f"`{c}`"), pattern, replacement) for c in texts})
+
+
 def export_csv(df: DataFrame, path: str, files: int | None = None) -> None:
     """Write ``df`` to a CSV folder in the lossless dialect, replacing earlier output.
 
@@ -42,18 +51,14 @@ def export_csv(df: DataFrame, path: str, files: int | None = None) -> None:
     writes its own part, so no single task sees the whole table.
     """
     out = df if files is None else df.repartition(files)
-    out.write.mode("overwrite").options(**EXPORT_WRITE_OPTIONS).csv(path)
+    out = _strings(out, r"^(\\+N)$", r"\\$1")  # a text spelled like the null token gets one more backslash
+    out.write.mode("overwrite").option("maxRecordsPerFile", EXPORT_RECORDS_PER_FILE).options(**EXPORT_WRITE_OPTIONS).csv(path)
 
 
 def read_export(spark: SparkSession, path: str, schema: T.StructType, mode: str = "FAILFAST") -> DataFrame:
     """Read a folder written by :func:`export_csv` with its declared schema; malformed files fail by default."""
-    return (
-        spark.read.schema(schema)
-        .options(**EXPORT_OPTIONS)
-        .option("multiLine", "true")
-        .option("mode", mode)
-        .csv(path)
-    )
+    rows = spark.read.schema(schema).options(**EXPORT_OPTIONS).option("multiLine", "true").option("mode", mode).csv(path)
+    return _strings(rows, r"^\\(\\+N)$", "$1")
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starling.session import work_dir
+
 DAY_PARTITIONS = ("year", "month", "day")
 # Upper bound on rows per output file, so a hot day still lands in several files.
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -41,6 +44,28 @@ def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str] = DAY_PARTI
     write_partitioned(df, path, by, mode="overwrite", only_present_partitions=True)
 
 
+def replace_partitions(df: DataFrame, path: str, chosen: Column, by: Sequence[str] = DAY_PARTITIONS) -> None:
+    """Replace all partitions of ``path`` that ``chosen`` selects by the rows of ``df``, which must lie in them.
+
+    A chosen partition for which ``df`` has no row is overwritten with an empty file, so nothing stale stays.
+    """
+    spark = df.sparkSession
+    fresh = f"{work_dir(spark, 'replacement')}/rows"
+    df.write.parquet(fresh)
+    rows = spark.read.schema(df.schema).parquet(fresh)
+    try:
+        before = {tuple(map(str, r)) for r in spark.read.parquet(path).where(chosen).select(*by).distinct().collect()}
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        before = set()
+    filled = {tuple(map(str, r)) for r in rows.select(*by).distinct().collect()}
+    overwrite_partitions(rows, path, by)
+    for values in before - filled:
+        folder = "/".join(f"{name}={value}" for name, value in zip(by, values))
+        rows.drop(*by).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
 def read_partitioned(spark: SparkSession, path: str, where: Column | None = None) -> DataFrame:
     """Read a day-partitioned dataset; partition values come back as INT columns after the data columns.
 

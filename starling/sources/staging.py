@@ -95,9 +95,10 @@ def convert_text(value: Column, spark_type: str) -> Column:
 
 def parsed_object(line: Column) -> Column:
     """The line as a string map when it is one complete JSON object, else null."""
-    trimmed = F.regexp_replace(line, r"^\s+|\s+$", "")
-    parsed = F.from_json(line, "map<string,string>")
-    return F.when(trimmed.endswith("}"), parsed)
+    # Inside an array that another field follows, anything after the object is an error or a second element.
+    wrapped = F.concat(F.lit('{"o":['), line, F.lit('],"end":1}'))
+    parsed = F.from_json(wrapped, "o array<map<string,string>>, end int", {"allowSingleQuotes": "false"})
+    return F.when((parsed["end"] == 1) & (F.size(parsed["o"]) == 1), F.get(parsed["o"], 0))
 
 
 def lowered_entries(obj: Column) -> Column:

@@ -8,11 +8,13 @@ restarted at any point without losing or repeating rows:
 * ``foreachBatch`` sinks write each batch into a partition named by the batch id,
   replacing it, so a batch replayed after a failure overwrites its own output.
 
-State is bounded by event-time watermarks wherever the job's lateness rule allows it.
+Keys seen before are looked up in the target's own partitions of the days that a batch touches, so no
+row is dropped for arriving late and nothing but the target grows.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,50 +74,74 @@ def append_titles(submissions: DataFrame, out: str, checkpoint: str) -> None:
     run_until_caught_up(writer, checkpoint)
 
 
-def first_timely_submissions(submissions: DataFrame) -> DataFrame:
-    """Submissions that count for entity counts, each id once.
+def timely_submissions(submissions: DataFrame) -> DataFrame:
+    """Submissions that count for entity counts, each with its creation day.
 
-    A row counts when it has a title and a positive creation time and was retrieved at
-    most seven days after creation. Re-crawls repeat the title and creation time, so the
-    first counted row of an id stands for its earliest. The dedup state of an id is
-    needed only while rows of it can still be timely, so a seven-day watermark on the
-    creation time bounds it.
+    A row counts when it has a title and a positive creation time and was retrieved at most seven days
+    after creation, whenever it arrives.
     """
-    created = epoch_seconds_to_ts("created_utc")
     timely = submissions.where(
         F.col("title").isNotNull()
-        & F.col("created_utc").isNotNull()
         & (F.col("created_utc") > F.lit(0))
         & ((F.col("retrieved_on") - F.col("created_utc")) <= F.lit(ENTITY_LATENESS_SECONDS))
-    ).withColumn("created_ts", created)
-    return timely.withWatermark("created_ts", f"{ENTITY_LATENESS_SECONDS} seconds").dropDuplicates(
-        ["submission_id", "created_ts"]
     )
+    return timely.withColumn("day", F.to_date(epoch_seconds_to_ts("created_utc")))
+
+
+def unseen(batch: DataFrame, batch_id: int, seen: str, keys: list[str], day: str) -> DataFrame:
+    """The rows of a micro-batch whose ``keys`` no other batch has brought, each once.
+
+    ``seen`` holds all rows so far in partitions by ``day`` and batch. Only the days of the batch are
+    read, however old they are, and the batch's own earlier output is left out, so a replay gives the same rows.
+    """
+    rows = batch.dropDuplicates(keys)
+    try:
+        known = batch.sparkSession.read.parquet(seen)
+    except AnalysisException as error:  # nothing has been written yet
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return rows
+    days = [r[0] for r in batch.select(F.col(day).cast("string")).distinct().collect()]
+    same_day = F.col(day).cast("string").isin(days) | F.col(day).isNull()
+    others = known.where(same_day & (F.col("batch_id") != F.lit(batch_id)))
+    return rows.join(others.select(*keys).distinct(), keys, "left_anti")
+
+
+def keep_unseen(rows: DataFrame, out: str, checkpoint: str, keys: list[str], day: str) -> None:
+    """Append each key of the stream once to ``out``, partitioned by ``day`` and batch; no row is too late."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = unseen(batch, batch_id, out, keys, day).withColumn("batch_id", F.lit(batch_id))
+        overwrite_partitions(new, out, by=(day, "batch_id"))
+
+    run_until_caught_up(rows.writeStream.foreachBatch(write), checkpoint)
 
 
 def maintain_entity_counts(submissions: DataFrame, gazetteer: DataFrame, out: str, checkpoint: str) -> None:
     """Daily entity mention counts from the submission stream, as per-batch partial counts under ``out``.
 
-    Each micro-batch is tagged with the dictionary (a batch job) and its counts per
-    (day, text, label) replace the batch's own partition; :func:`entity_counts_table`
-    sums the partials.
+    Re-crawls repeat a submission's title and creation time, so each id counts once. A micro-batch's new
+    submissions are tagged with the dictionary (a batch job) and its counts per (day, text, label) replace the
+    batch's own partition; :func:`entity_counts_table` sums the partials.
     """
+    counts, seen = f"{out}/counts", f"{out}/submissions"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("title", F.to_date("created_ts").alias("day"))
+        new = unseen(batch, batch_id, seen, ["submission_id"], "day").select("submission_id", "title", "day", F.lit(batch_id).alias("batch_id"))
+        overwrite_partitions(new, seen, by=("day", "batch_id"))
+        rows = batch.sparkSession.read.schema(new.schema).parquet(seen).where(F.col("batch_id") == batch_id).select("title", "day")
         mentions = entities.tag_mentions_dictionary(rows, gazetteer)
         partial = mentions.groupBy("day", F.col("ner.text").alias("text"), F.col("ner.label").alias("label")).agg(
             F.count(F.lit(1)).alias("mentions")
         )
-        overwrite_partitions(partial.withColumn("batch_id", F.lit(batch_id)), out, by=("batch_id",))
+        overwrite_partitions(partial.withColumn("batch_id", F.lit(batch_id)), counts, by=("batch_id",))
 
-    writer = first_timely_submissions(submissions).writeStream.foreachBatch(write)
-    run_until_caught_up(writer, checkpoint)
+    run_until_caught_up(timely_submissions(submissions).writeStream.foreachBatch(write), checkpoint)
 
 
 def entity_counts_table(spark: SparkSession, out: str) -> DataFrame:
     """The current daily entity counts: the per-batch partials summed per (day, text, label)."""
-    partials = spark.read.parquet(out)
+    partials = spark.read.parquet(f"{out}/counts")
     return partials.groupBy("day", "text", "label").agg(F.sum("mentions").cast("bigint").alias("mentions"))
 
 
@@ -155,24 +181,17 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     return staged.withColumn("file_day", file_day_start(F.col("log_file")))
 
 
-def dedup_lines(lines: DataFrame, out: str, checkpoint: str, redelivery: str = "2 days") -> None:
-    """Parsable lines, each (log_file, line_no) once: (log_file, line_no, userid, ts, page).
-
-    Seen lines are kept in state until the file day is ``redelivery`` behind the newest
-    file day, after which parts of that file are no longer delivered again.
-    """
-    staged = parsed_lines(lines).withWatermark("file_day", redelivery)
-    unique = staged.dropDuplicates(["log_file", "line_no", "file_day"]).select("log_file", "line_no", "userid", "ts", "page")
-    run_until_caught_up(unique.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+def dedup_lines(lines: DataFrame, out: str, checkpoint: str) -> None:
+    """Parsable lines, each (log_file, line_no) once, however late a file arrives: (log_file, line_no, userid, ts, page)."""
+    rows = parsed_lines(lines).select("log_file", "line_no", "userid", "ts", "page", F.to_date("file_day").alias("file_day"))
+    keep_unseen(rows, out, checkpoint, ["log_file", "line_no"], "file_day")
 
 
-def quarantine_lines(lines: DataFrame, out: str, checkpoint: str, redelivery: str = "2 days") -> None:
+def quarantine_lines(lines: DataFrame, out: str, checkpoint: str) -> None:
     """Lines that are not one complete JSON object, each (log_file, line_no) once, exactly as delivered."""
-    parsed = lines.withColumn("__object", staging.parsed_object(F.col("line")))
-    bad = parsed.where(F.col("__object").isNull()).withColumn("file_day", file_day_start(F.col("log_file")))
-    unique = bad.withWatermark("file_day", redelivery).dropDuplicates(["log_file", "line_no", "file_day"])
-    writer = unique.select("log_file", "line_no", "line").writeStream.format("parquet").option("path", out)
-    run_until_caught_up(writer.outputMode("append"), checkpoint)
+    bad = lines.where(staging.parsed_object(F.col("line")).isNull())
+    rows = bad.select("log_file", "line_no", "line", F.to_date(file_day_start(F.col("log_file"))).alias("file_day"))
+    keep_unseen(rows, out, checkpoint, ["log_file", "line_no"], "file_day")
 
 
 def timely_plays(lines: DataFrame) -> DataFrame:
@@ -183,35 +202,33 @@ def timely_plays(lines: DataFrame) -> DataFrame:
     return plays.where(F.col("played_at") >= cutoff)
 
 
-def sessionize_plays(lines: DataFrame, out: str, checkpoint: str, lateness: str = "2 days") -> None:
-    """Listening sessions per user: plays more than 30 minutes apart start a new session.
+def keep_plays(lines: DataFrame, out: str, checkpoint: str) -> None:
+    """Timely plays, each (log_file, line_no) once, for :func:`sessions_table`."""
+    rows = timely_plays(lines).select("log_file", "line_no", "userid", "played_at", F.to_date("file_day").alias("file_day"))
+    keep_unseen(rows, out, checkpoint, ["log_file", "line_no"], "file_day")
 
-    Each (log_file, line_no) counts once. Timely plays are at most 30 hours older than
-    their file's day, so a two-day watermark on the play time loses none; a session is
-    emitted once the watermark passes its end, and its state is dropped.
+
+def sessions_table(spark: SparkSession, out: str) -> DataFrame:
+    """Listening sessions per user of the plays so far: plays more than 30 minutes apart start a new session.
+
+    A play that arrives late joins or bridges the sessions around it the next time this is read.
     """
-    plays = timely_plays(lines).withWatermark("played_at", lateness)
-    unique = plays.dropDuplicates(["log_file", "line_no", "played_at"])
-    sessions = unique.groupBy("userid", F.session_window("played_at", SESSION_GAP).alias("w")).agg(
+    plays = spark.read.parquet(out)
+    sessions = plays.groupBy("userid", F.session_window("played_at", SESSION_GAP).alias("w")).agg(
         F.min("played_at").alias("session_start"),
         F.max("played_at").alias("session_end"),
         F.count(F.lit(1)).alias("plays"),
     )
-    out_rows = sessions.select("userid", "session_start", "session_end", "plays")
-    run_until_caught_up(out_rows.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+    return sessions.select("userid", "session_start", "session_end", "plays")
 
 
-def upsert_songplays(lines: DataFrame, songs: DataFrame, out: str, checkpoint: str, redelivery: str = "2 days") -> None:
-    """Session-keyed songplays, one row per play id, whatever is redelivered.
+def upsert_songplays(lines: DataFrame, songs: DataFrame, out: str, checkpoint: str) -> None:
+    """Session-keyed songplays, one row per play id, whatever is redelivered and in whichever file.
 
-    Play ids hash the session and start second, so a redelivered line yields the same
-    id. Lines are redelivered within their own file, so the seen ids of a file day are
-    kept until the newest file day is ``redelivery`` ahead.
+    A play id hashes the start second, so its rows always fall on one start day.
     """
-    staged = parsed_lines(lines)
-    rows = songplays.songplays_by_session(staged, songs, carry=("file_day",)).where(F.col("playid").isNotNull())
-    unique = rows.withWatermark("file_day", redelivery).dropDuplicates(["playid", "file_day"]).drop("file_day")
-    run_until_caught_up(unique.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+    rows = songplays.songplays_by_session(parsed_lines(lines), songs).where(F.col("playid").isNotNull())
+    keep_unseen(rows.withColumn("start_day", F.to_date("start_time")), out, checkpoint, ["playid"], "start_day")
 
 
 def maintain_users(lines: DataFrame, out: str, checkpoint: str) -> None:

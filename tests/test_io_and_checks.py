@@ -39,11 +39,10 @@ def test_export_dialect_round_trips(spark):
 
 
 def test_export_dialect_null_token(spark):
-    # The null token itself is the one string the dialect cannot carry.
-    df = spark.createDataFrame([("\\N",), (None,)], "t string")
+    df = spark.createDataFrame([("\\N",), ("\\\\N",), (None,)], "t string")
     folder = tempfile.mkdtemp(prefix="run-csv-") + "/t"
     csv.export_csv(df, folder)
-    assert [r.t for r in csv.read_export(spark, folder, "t string").collect()] == [None, None]
+    assert bag(csv.read_export(spark, folder, "t string")) == bag(df)
 
 
 def test_warehouse_replace_and_append(spark):
