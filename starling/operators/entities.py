@@ -233,69 +233,6 @@ def tag_mentions_dictionary(
 # Model-based tagging
 
 
-class SpacyModel:
-    """Factory for a spaCy pipeline, imported lazily on the executor.
-
-    Calling the factory returns a function from a list of texts to lists of
-    (text, label) pairs. The pipeline package must be installed on every executor.
-    """
-
-    def __init__(self, name: str = "en_core_web_sm"):
-        self.name = name
-
-    def __call__(self) -> Callable[[list[str]], list[list[tuple[str, str]]]]:
-        import spacy  # imported on the executor, once per task
-
-        nlp = spacy.load(self.name)
-
-        def recognize(texts: list[str]) -> list[list[tuple[str, str]]]:
-            return [[(e.text, e.label_) for e in doc.ents] for doc in nlp.pipe(texts)]
-
-        return recognize
-
-
-class DictionaryModel:
-    """A recognizer loaded from a dictionary stored as Parquet (text, label) at ``path``.
-
-    It stands in for a pretrained model where none is installed: each task reads the
-    file once, like a model artifact, and matches with the dictionary tagger's rules.
-    """
-
-    def __init__(self, path: str):
-        self.path = path
-
-    def __call__(self) -> Callable[[list[str]], list[list[tuple[str, str]]]]:
-        import re
-
-        import pyarrow.parquet as pq
-
-        table = pq.read_table(self.path, columns=["text", "label"]).to_pandas()
-        table = table.dropna()
-        labels = table.groupby("text")["label"].min().to_dict()
-        longest = max((len(t.split(" ")) for t in labels), default=1)
-        edge = re.compile(r'^[,.;:!?"()`]+|[,.;:!?"()`]+$')
-
-        def recognize(texts: list[str]) -> list[list[tuple[str, str]]]:
-            out = []
-            for text in texts:
-                tokens = [edge.sub("", t) for t in re.split(r"[ \t\n\x0b\f\r]+", text or "")]
-                tokens = [t for t in tokens if t]
-                found, i = [], 0
-                while i < len(tokens):
-                    for n in range(min(longest, len(tokens) - i), 0, -1):
-                        span = " ".join(tokens[i : i + n])
-                        if span in labels:
-                            found.append((span, labels[span]))
-                            i += n
-                            break
-                    else:
-                        i += 1
-                out.append(found)
-            return out
-
-        return recognize
-
-
 def tag_entities_model(
     df: DataFrame,
     model_factory: Callable[[], Callable[[list[str]], list[list[tuple[str, str]]]]],

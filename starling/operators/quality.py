@@ -62,34 +62,27 @@ def require_passed(results: DataFrame) -> list:
 def check_constraints(tables: Iterable[tuple[TableSpec, DataFrame]]) -> DataFrame:
     """Violations of each declared constraint: (table_name, constraint, violations).
 
-    Constraints are ``not_null:c``, ``key:c1,c2`` and ``max_bytes:c:n``. NOT NULL and length
-    rules take one pass per table; a key rule counts every row whose fully non-null key
-    value occurs two or more times, with one aggregation by the key.
+    Constraints are ``not_null:c``, ``key:c1,c2`` and ``max_bytes:c:n``. A key rule counts
+    every row whose fully non-null key value occurs two or more times. Each table is read
+    once: rows are counted by key, and the counts of all its rules are then added up.
     """
     parts = []
     for spec, df in tables:
-        measures = [
-            F.count_if(F.col(c).isNull()).alias(f"not_null:{c}") for c in spec.not_null
-        ] + [
-            F.count_if(F.octet_length(F.col(c).cast("string")) > F.lit(n)).alias(f"max_bytes:{c}:{n}")
-            for c, n in spec.max_bytes.items()
-        ]
-        if measures:
-            one = df.agg(*measures)
-            stack = F.explode(
-                F.array(*[F.struct(F.lit(m).alias("constraint"), F.col(f"`{m}`").alias("violations")) for m in one.columns])
-            )
-            parts.append(one.select(stack.alias("s")).select(F.lit(spec.name).alias("table_name"), "s.constraint", "s.violations"))
+        broken = {f"not_null:{c}": F.col(c).isNull() for c in spec.not_null}
+        broken |= {f"max_bytes:{c}:{n}": F.octet_length(F.col(c).cast("string")) > F.lit(n) for c, n in spec.max_bytes.items()}
+        counted = df.groupBy(*spec.key).agg(F.count(F.lit(1)).alias("__rows"), *[F.count_if(b).alias(m) for m, b in broken.items()])
+        totals = [F.sum(f"`{m}`").alias(m) for m in broken]
         if spec.key:
-            complete = df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in spec.key]))
-            repeated = complete.groupBy(*spec.key).count().where(F.col("count") >= 2)
-            parts.append(
-                repeated.agg(F.sum("count").alias("violations")).select(
-                    F.lit(spec.name).alias("table_name"),
-                    F.lit("key:" + ",".join(spec.key)).alias("constraint"),
-                    "violations",
-                )
-            )
+            complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in spec.key])
+            repeated = F.when(complete & (F.col("__rows") >= 2), F.col("__rows"))
+            totals.append(F.sum(repeated).alias("key:" + ",".join(spec.key)))
+        if not totals:
+            continue
+        one = counted.agg(*totals)
+        stack = F.explode(
+            F.array(*[F.struct(F.lit(m).alias("constraint"), F.col(f"`{m}`").alias("violations")) for m in one.columns])
+        )
+        parts.append(one.select(stack.alias("s")).select(F.lit(spec.name).alias("table_name"), "s.constraint", "s.violations"))
     return _union(parts).select(
         "table_name", "constraint", F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations")
     )

@@ -116,17 +116,6 @@ def tag_entities_dictionary(spark: SparkSession, root: str) -> DataFrame:
     return entities.tag_entities_dictionary(t, raw.gazetteer(spark, root)).select("title", "entities")
 
 
-def tag_entities_model(spark: SparkSession, root: str) -> DataFrame:
-    """Every merged title with the entities a recognizer finds, the model built once per task.
-
-    No pretrained recognizer is installed here, so the model is the dictionary file
-    itself, loaded by each task like a model artifact.
-    """
-    t = merged_titles(spark, root)
-    model = entities.DictionaryModel(raw.table_path(root, "gazetteer"))
-    return entities.tag_entities_model(t, model).select("title", "entities")
-
-
 def news_star_fact(spark: SparkSession, root: str) -> DataFrame:
     return news_star(spark, root).fact_news
 
@@ -292,7 +281,7 @@ def run_news_job(spark: SparkSession, root: str, out: str, database: str) -> dic
     """The whole news job into folder ``out`` and warehouse ``database``; every stage replaces its output.
 
     Titles and mentions are written day-partitioned, the star tables as Parquet, then
-    exported as CSV and loaded into the warehouse. Rerunning, or restarting after a stop,
+    exported as CSV, compared with what reads back, and loaded into the warehouse. Rerunning, or restarting after a stop,
     leaves exactly the rows of one clean run.
     """
     configure(spark)
@@ -305,10 +294,9 @@ def run_news_job(spark: SparkSession, root: str, out: str, database: str) -> dic
         df.write.mode("overwrite").parquet(paths.star_table(name))
         written[name] = spark.read.parquet(paths.star_table(name))
     folders = csv.export_tables(written, f"{paths.root}/export")
+    exported = verify_export(spark, written, folders)
     load_star_folders(Warehouse(spark, database, paths.warehouse), folders, replace=True)
-    counts = {"titles": titles_df.count(), "fact_ner": mentions.count()}
-    counts.update({name: df.count() for name, df in written.items()})
-    return counts
+    return {"titles": titles_df.count(), "fact_ner": mentions.count(), **dict(exported)}
 
 
 def news_job(spark: SparkSession, root: str) -> DataFrame:

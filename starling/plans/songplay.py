@@ -146,9 +146,8 @@ def approx_daily_users(spark: SparkSession, root: str) -> DataFrame:
 def approx_play_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Play-length quantiles per level over the raw JSON lengths (before whole-second rounding)."""
     configure(spark)
-    staged = staging.stage_events(raw.play_log(spark, root, spread=True), carry=("line",)).events
-    raw_length = staging.value_of(staging.lowered_entries(F.from_json("line", "map<string,string>")), "length")
-    plays = songplays.valid_plays(staged).withColumn("length_seconds", numeric_text(raw_length).try_cast("double"))
+    staged = staging.stage_events(raw.play_log(spark, root, spread=True), texts_of=("length",)).events
+    plays = songplays.valid_plays(staged).withColumn("length_seconds", numeric_text(F.col("length_text")).try_cast("double"))
     return songplays.approx_play_length_quantiles(plays.where(F.col("length_seconds").isNotNull()))
 
 

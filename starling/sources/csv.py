@@ -3,20 +3,22 @@
 The export dialect is lossless: backtick is both quote and escape character, an empty
 string is written as two backticks, null as ``\\N``, leading and trailing spaces are
 kept, and reading uses multi-line mode so quoted newlines survive. Commas, backticks,
-double quotes, tabs and newlines inside values all read back as written. The one value
-it cannot carry is a string spelled exactly ``\\N``, which is the null token.
+double quotes, tabs and newlines inside values all read back as written. A text spelled
+like the null token is written with one more backslash, which reading takes off again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starling.schemas import TableSpec
-from starling.sources.staging import convert_text
+from starling.sources.staging import convert_text, lowered_entries, parsed_object, value_of
 
 # Options of the lossless export dialect, shared by writer and reader.
 EXPORT_OPTIONS = {
@@ -106,22 +108,31 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str) -
     )
 
 
-def _skip_header_lines(spark: SparkSession, path: str, headers: int, delimiter: str, quote: str, width: int) -> DataFrame:
-    # Files are read whole to drop their first lines, so each file must fit in a task; records
-    # are split at line ends here, so quoted newlines need the header <= 1 path.
-    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
-    lines = files.select(F.posexplode(F.split("value", "\r?\n")).alias("pos", "line"))
-    body = lines.where((F.col("pos") >= headers) & (F.col("line") != ""))
-    schema = ", ".join(f"c{i} string" for i in range(width))
-    options = {
-        "sep": delimiter,
-        "quote": quote,
-        "escape": quote,
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    }
-    parsed = body.select(F.from_csv("line", schema, options).alias("r"))
-    return parsed.select("r.*")
+def _drop_first_records(rows: DataFrame, count: int) -> DataFrame:
+    """Leave out the first ``count`` records of each ``file``, and that column.
+
+    Multi-line files are never split, so one task sees all records of a file, in order.
+    """
+    names = [c for c in rows.columns if c != "file"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, seen = None, 0
+        for batch in batches:
+            runs, start = pc.run_end_encode(batch.column("file")), 0
+            for file, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+                seen = seen if file == current else 0
+                skipped = min(max(count - seen, 0), end - start)
+                yield batch.slice(start + skipped, end - start - skipped).select(names)
+                current, seen, start = file, seen + end - start, end
+
+    return rows.mapInArrow(run, rows.select(names).schema)
+
+
+def _stage_json(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """Rows of JSON-lines files bound to ``spec`` by key, ignoring case; other lines are left out."""
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    entries = lines.select(lowered_entries(parsed_object(F.col("value"))).alias("entries")).where(F.col("entries").isNotNull())
+    return entries.select(*[convert_text(value_of(F.col("entries"), n.lower()), t).alias(n) for n, t in spec.columns])
 
 
 def stage_delimited(
@@ -135,36 +146,32 @@ def stage_delimited(
 ) -> DataFrame:
     """Rows of delimited files under ``path`` bound by position to ``spec`` and converted to its types.
 
-    The first ``headers`` lines of each file are skipped. Numbers are parsed leniently
-    and whole-number decimals round halves away from zero, as the staging loads do.
-    Only CSV is delimited here; JSON goes through :mod:`starling.sources.staging`, and
-    any other file type is an error.
+    The first ``headers`` lines of each file are skipped; blank lines do not count. Quoted
+    fields may hold newlines. Numbers are parsed leniently and whole-number decimals round
+    halves away from zero, as the staging loads do. With ``file_type`` "json", lines are
+    objects whose keys name the columns. Any other file type is an error.
     """
     if file_type.lower() not in SUPPORTED_STAGE_TYPES:
         raise ValueError(f"unsupported file type for staging: {file_type}")
-    if file_type.lower() != "csv":
-        raise ValueError("JSON files are staged with starling.sources.staging")
-    width = len(spec.columns)
-    if headers <= 1:
-        text_schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
-        raw = (
-            spark.read.schema(text_schema)
-            .option("header", "true" if headers == 1 else "false")
-            .option("sep", delimiter)
-            .option("quote", quote)
-            .option("escape", quote)
-            .option("ignoreLeadingWhiteSpace", "false")
-            .option("ignoreTrailingWhiteSpace", "false")
-            .option("emptyValue", QUOTED_EMPTY)
-            .option("multiLine", "true")
-            .option("recursiveFileLookup", "true")
-            .csv(path)
-        )
-        raw = raw.select(
-            *[F.when(F.col(c) == F.lit(QUOTED_EMPTY), F.lit("")).otherwise(F.col(c)).alias(c) for c in raw.columns]
-        )
-    else:
-        raw = _skip_header_lines(spark, path, headers, delimiter, quote, width)
+    if file_type.lower() == "json":
+        return _stage_json(spark, path, spec)
+    text_schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(spec.columns))])
+    raw = (
+        spark.read.schema(text_schema)
+        .option("header", "true" if headers else "false")
+        .option("sep", delimiter)
+        .option("quote", quote)
+        .option("escape", quote)
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("emptyValue", QUOTED_EMPTY)
+        .option("multiLine", "true")
+        .option("recursiveFileLookup", "true")
+        .csv(path)
+    )
+    if headers > 1:
+        raw = _drop_first_records(raw.select("*", F.col("_metadata.file_path").alias("file")), headers - 1)
+    raw = raw.select(*[F.when(F.col(c) == F.lit(QUOTED_EMPTY), F.lit("")).otherwise(F.col(c)).alias(c) for c in raw.columns])
     return raw.select(*[convert_text(F.col(f"c{i}"), t).alias(n) for i, (n, t) in enumerate(spec.columns)])
 
 

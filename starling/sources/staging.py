@@ -127,17 +127,18 @@ def _split_valid(lines: DataFrame, carry: Sequence[str]) -> tuple[DataFrame, Dat
     return valid, quarantine
 
 
-def stage_events(lines: DataFrame, carry: Sequence[str] = ()) -> StagedLog:
+def stage_events(lines: DataFrame, carry: Sequence[str] = (), texts_of: Sequence[str] = ()) -> StagedLog:
     """Stage log lines into the 18 staging_events columns, keys matched ignoring case.
 
     Unknown keys are ignored and missing keys give null. ``carry`` names input columns
-    (such as ``log_file``, ``line_no``) to keep in front of the staged columns.
+    (such as ``log_file``, ``line_no``) to keep in front of the staged columns. ``texts_of``
+    names staged columns whose unconverted text is added at the end as ``<name>_text``.
     """
     valid, quarantine = _split_valid(lines, carry)
     entries = valid.select(*carry, lowered_entries(F.col("__object")).alias("__entries"))
     texts = entries.select(*carry, *[value_of(F.col("__entries"), n).alias(n) for n, _ in STAGING_EVENTS])
-    typed = texts.select(*carry, *[convert_text(F.col(n), t).alias(n) for n, t in STAGING_EVENTS])
-    return StagedLog(typed, quarantine)
+    typed = [convert_text(F.col(n), t).alias(n) for n, t in STAGING_EVENTS]
+    return StagedLog(texts.select(*carry, *typed, *[F.col(n).alias(f"{n}_text") for n in texts_of]), quarantine)
 
 
 def stage_events_by_paths(lines: DataFrame, paths: Sequence[str] = EVENT_JSON_PATHS, carry: Sequence[str] = ()) -> StagedLog:

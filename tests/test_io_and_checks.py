@@ -171,7 +171,7 @@ def test_log_files_read_with_line_numbers(spark):
 def test_delimited_staging_skips_header_lines(spark):
     # Catalog files made up for this test, each starting with two header lines.
     root = tempfile.mkdtemp(prefix="run-songs-")
-    for i, row in enumerate(['1,AR1,"Artist, The",40.5,-73.5,Town,SO1,Song,180.5,1990', '1,,Solo,,,,SO2,"Other ""Song""",179.4,0']):
+    for i, row in enumerate(['1,AR1,"Artist, The",40.5,-73.5,"To\nwn",SO1,Song,180.5,1990', '1,,Solo,,,,SO2,"Other ""Song""",179.4,0']):
         with open(f"{root}/part-{i}.csv", "w") as f:
             f.write("a,b\nc,d\n" + row + "\n")
     rows = csv.stage_delimited(spark, root, schemas.STAGING_SONGS_SPEC, headers=2)
@@ -180,13 +180,22 @@ def test_delimited_staging_skips_header_lines(spark):
     assert bag(rows) == Counter(
         [
             (1, None, "Solo", None, None, None, "SO2", 'Other "Song"', Decimal(179), 0),
-            (1, "AR1", "Artist, The", Decimal(41), Decimal(-74), "Town", "SO1", "Song", Decimal(181), 1990),
+            (1, "AR1", "Artist, The", Decimal(41), Decimal(-74), "To\nwn", "SO1", "Song", Decimal(181), 1990),
         ]
     )
     with pytest.raises(ValueError):
         csv.stage_delimited(spark, root, schemas.STAGING_SONGS_SPEC, file_type="xml")
 
 
+def test_delimited_staging_reads_json_by_key(spark):
+    # Catalog lines made up for this test.
+    root = tempfile.mkdtemp(prefix="run-songs-")
+    with open(f"{root}/part-0.json", "w") as f:
+        f.write('{"song_id": "SO1", "Title": "Song", "duration": 180.5}\nnot an object\n')
+    rows = csv.stage_delimited(spark, root, schemas.STAGING_SONGS_SPEC, file_type="json").collect()
+    assert [(r.song_id, r.title, r.duration, r.year) for r in rows] == [("SO1", "Song", 181, None)]
+
+
 def test_jdbc_declares_every_star_column():
     from starling.sources import jdbc
 

@@ -59,12 +59,6 @@ def test_tagging_strategies_agree(spark, root, kwargs):
     assert bag(a.select("title", to_text)) == bag(b.select("title", to_text))
 
 
-def test_model_tagger_equals_dictionary_tagger(spark, tiny):
-    a = news.tag_entities_model(spark, tiny).select("title", F.to_json("entities"))
-    b = news.tag_entities_dictionary(spark, tiny).select("title", F.to_json("entities"))
-    assert bag(a) == bag(b)
-
-
 def test_publication_entity_counts(spark, root):
     from collections import Counter, defaultdict
 
