@@ -196,7 +196,8 @@ def write_shards(sequences: DataFrame, folder: str, shard_sequences: int, key: i
         yield from done
 
     names = ["slot", "shard", "offset", "doc_ids", "n_tokens", "sha256"]
-    placed = sequences.join(starts, "part").select(slot(F.col("before") + F.col("number")).alias("slot"), "doc_ids", "n_tokens", "tokens")
+    placed = sequences.join(F.broadcast(starts), "part").select(  # one line per task
+slot(F.col("before") + F.col("number")).alias("slot"), "doc_ids", "n_tokens", "tokens")
     shards = max(1, -(-total // shard_sequences))
     ranged = placed.repartitionById(shards, F.floor(F.col("slot") / shard_sequences).cast("int")).sortWithinPartitions("slot")
     schema = T.StructType([T.StructField(n, T.LongType()) for n in names[:3]] + [sequences.schema["doc_ids"], T.StructField("n_tokens", T.LongType()), T.StructField("sha256", T.StringType())])
