@@ -3,16 +3,19 @@
 Nodes are (text, label) structs; edges are undirected co-mention pairs. Both jobs
 iterate joins and aggregations over the node and edge tables, never collecting the
 graph: Spark's driver only sees one or two numbers per round (changed nodes, rank change).
-Lineage is cut with reliable checkpoints in the session's checkpoint folder, so a lost
-executor recomputes at most a few rounds.
+Lineage is cut with reliable checkpoints or written tables in the session's checkpoint folder,
+so a lost executor recomputes at most a few rounds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starling.session import checkpoint_root
+from starling.session import checkpoint_root, kept
 
 CHECKPOINT_EVERY = 3
 
@@ -36,27 +39,59 @@ def _cut(df: DataFrame, round_no: int) -> DataFrame:
     return df.cache()
 
 
-def component_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label each node of the undirected ``edges`` (src, dst) with its component: (node, comp), comp the smallest node.
+def component_labels(edges: DataFrame, block: int = 1 << 18) -> DataFrame:
+    """Label each node of the undirected ``edges`` (src, dst: long) with its component: (node, comp), comp one of its nodes.
 
-    Each round takes the smallest label over a node's neighbours (hooking) and then the label of its
-    label (shortcutting), which halves path lengths; rounds repeat until no label changes. The result
-    does not depend on partitioning or on the number of rounds. Nodes may be of any type that sorts.
+    Each round joins up the edges of every block of about ``block`` nodes inside one task and names each
+    node after a root of its block. Where a node got several roots, these are the edges of the next,
+    smaller round. Roots are chosen by a hash that changes with the round, so even long chains shrink by
+    a constant factor; a few rounds suffice. An empty table has no labels.
     """
-    checkpoint_root(edges.sparkSession)
-    both = edges.select("src", "dst").union(edges.select("dst", "src")).distinct().checkpoint()
-    labels = both.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("comp"))
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "comp")
-        hooked = labels.select("node", "comp", F.col("comp").alias("old")).unionByName(offered, allowMissingColumns=True)
-        hooked = hooked.groupBy("node").agg(F.min("comp").alias("comp"), F.max("old").alias("old"))
-        parent = hooked.select(F.col("node").alias("comp"), F.col("comp").alias("grand"))
-        shortcut = hooked.join(parent, "comp").select("node", F.least("comp", "grand").alias("comp"), "old")
-        shortcut = shortcut.checkpoint()  # each round: plans that hold all earlier rounds fill Spark's driver
-        labels = shortcut.select("node", "comp")
-        if shortcut.where(F.col("comp") != F.col("old")).isEmpty():
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parent: dict[int, int] = {}
+        rank: dict[int, int] = {}
+
+        def root(node: int) -> int:
+            while (up := parent.setdefault(node, node)) != node:
+                parent[node] = node = parent[up]
+            return node
+
+        def named() -> pa.RecordBatch:
+            roots = [root(node) for node in parent]
+            columns = [list(parent), roots, [rank[r] for r in roots]]
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["node", "root", "rank"])
+
+        for batch in batches:
+            for a, b, rank_a, rank_b in zip(*(column.to_pylist() for column in batch.columns)):
+                rank[a], rank[b] = rank_a, rank_b
+                a, b = root(a), root(b)
+                if a != b:
+                    low, high = sorted((a, b), key=lambda node: (rank[node], node))
+                    parent[high] = low
+                if len(parent) >= block:
+                    yield named()
+                    parent.clear()
+                    rank.clear()
+        yield named()
+
+    # Blocks must hold the same edges when a task runs again, so every round reads a written table.
+    left, rounds = kept(edges.select("src", "dst"), "component-edges"), []
+    while not left.isEmpty():
+        ranks = [F.xxhash64(F.lit(len(rounds)), end).alias(f"{end}_rank") for end in ("src", "dst")]
+        named = left.select("src", "dst", *ranks).mapInArrow(join_up, "node long, root long, rank long")
+        by_node = Window.partitionBy("node").orderBy("rank", "root")
+        roots = named.select("node", "root", F.first("root").over(by_node).alias("comp"), F.row_number().over(by_node).alias("place"))
+        roots = kept(roots, "component-roots")
+        rounds.append(roots.where("place = 1").select("node", "comp"))
+        left = roots.where("root != comp").select(F.col("root").alias("src"), F.col("comp").alias("dst"))
+    if not rounds:
+        return left.toDF("node", "comp")
+    labels = rounds.pop()
+    while rounds:
+        later = labels.toDF("comp", "later")
+        labels = rounds.pop().join(later, "comp", "left").select("node", F.coalesce("later", "comp").alias("comp"))
+    return labels
 
 
 def connected_components(nodes: DataFrame, pairs: DataFrame) -> DataFrame:

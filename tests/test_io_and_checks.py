@@ -122,6 +122,19 @@ def test_components_name_the_smallest_member(spark):
     }
 
 
+def test_component_labels_join_chains_stars_and_loops_across_blocks(spark):
+    chain = [(i, i + 1) for i in range(300)]
+    star = [(1000, 1000 + i) for i in range(1, 200)]
+    edges = [*chain, *star, *star[:5], (5000, 5000), (-7, -8)]
+    df = spark.createDataFrame(edges, "src long, dst long").repartition(5)
+    got = {}
+    for r in graph.component_labels(df, block=8).collect():
+        got.setdefault(r.comp, set()).add(r.node)
+    assert sorted(map(sorted, got.values())) == [[-8, -7], list(range(301)), list(range(1000, 1200)), [5000]]
+    assert all(comp in members for comp, members in got.items())
+    assert graph.component_labels(df.limit(0)).count() == 0
+
+
 def test_rank_solves_the_damped_walk(spark):
     nodes = spark.createDataFrame(NODES, "text string, label string")
     got = {(r.text, r.label): r.rank for r in graph.entity_rank(nodes, _pairs(spark, EDGES)).collect()}
