@@ -4,17 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starling.session import work_dir
+from starling.session import kept
+
+__all__ = ["kept", "read"]
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     """The Parquet table ``table`` of folder ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
-
-
-def kept(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` into the shared work folder and read it back, so that later steps never compute it again."""
-    spark = df.sparkSession
-    path = f"{work_dir(spark, name)}/{name}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
