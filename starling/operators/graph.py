@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from starling.session import checkpoint_root, kept
 
 CHECKPOINT_EVERY = 3
+TASK_EDGES = 1 << 12  # tasks with fewer edges than this are put together
 
 
 def node_struct(text: str = "text", label: str = "label"):
@@ -77,7 +78,8 @@ def component_labels(edges: DataFrame, block: int = 1 << 18) -> DataFrame:
 
     # Blocks must hold the same edges when a task runs again, so every round reads a written table.
     left, rounds = kept(edges.select("src", "dst"), "component-edges"), []
-    while not left.isEmpty():
+    while size := left.count():
+        left = left.coalesce(1 + size // TASK_EDGES)  # what many small files hold is joined up in fewer rounds
         ranks = [F.xxhash64(F.lit(len(rounds)), end).alias(f"{end}_rank") for end in ("src", "dst")]
         named = left.select("src", "dst", *ranks).mapInArrow(join_up, "node long, root long, rank long")
         by_node = Window.partitionBy("node").orderBy("rank", "root")

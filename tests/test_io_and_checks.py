@@ -122,7 +122,9 @@ def test_components_name_the_smallest_member(spark):
     }
 
 
-def test_component_labels_join_chains_stars_and_loops_across_blocks(spark):
+@pytest.mark.parametrize("task_edges", [1 << 12, 100])
+def test_component_labels_join_chains_stars_and_loops_across_blocks(spark, monkeypatch, task_edges):
+    monkeypatch.setattr(graph, "TASK_EDGES", task_edges)
     chain = [(i, i + 1) for i in range(300)]
     star = [(1000, 1000 + i) for i in range(1, 200)]
     edges = [*chain, *star, *star[:5], (5000, 5000), (-7, -8)]
