@@ -53,6 +53,16 @@ def test_language_model_scores(odd_docs, odd_rows, no_docs):
     assert language_model.score_texts(no_docs, F.lit(True)).count() == 0
 
 
+def test_scores_do_not_depend_on_how_much_of_the_filter_fits_a_pass(odd_docs):
+    whole, parts = (
+        {r.doc_id: r for r in language_model.score_texts(odd_docs, F.col("doc_id") % 7 != 2, **k).collect()} for k in ({}, {"filter_bytes": 10_000})
+    )
+    assert whole.keys() == parts.keys()
+    for i, r in whole.items():
+        assert r[:4] == parts[i][:4]
+        assert math.isclose(r.base_score, parts[i].base_score, rel_tol=1e-9) and math.isclose(r.score, parts[i].score, rel_tol=1e-9)
+
+
 def test_mix_meets_its_targets(spark, odd_docs, odd_rows, no_docs):
     rows = [(i, "w " * (i % 50 + 1), "en", f"s{i % 4}", 1) for i in range(2000)]
     docs = spark.createDataFrame(rows, no_docs.schema)
