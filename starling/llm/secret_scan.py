@@ -20,9 +20,15 @@ FORMS = (
     ("access", r"AKIA[A-Z0-9]+", 0, 16),
     ("hex", r"[0-9a-f]{32,}", 0, 32),
 )
+# Base64 values after the name of a key. Plain words, paths and file names are no credentials: a value needs lower case,
+# must not consist of words alone, and no file ending may follow it.
+KEY_NAME = r"""(?i:(?:(?:aws|secret|access|private|account|storage|shared|encryption|signing|auth|master|subscription)[_.-]?|api-)+key)"""
+WORDS = r"[/_-]*+(?:[A-Z]?[a-z0-9]{2,}+[/_-]*+)++(?![A-Za-z0-9+/_=-])"
+KEYED = (("keyed", KEY_NAME + r"""["']?\x20*[:=>]{1,2}\x20*["']?((?=[A-Z0-9+/_-]*[a-z])(?!""" + WORDS + r""")[A-Za-z0-9+/_-]{20,}+={0,2}+)(?!\.\w)""", 1, 20),)
 # Forms without a name of their own: long strings that mix lower case, capitals and digits.
 OPAQUE = (("opaque", r"\b(?=[A-Za-z_-]*[0-9])(?=[A-Z0-9_-]*[a-z])(?=[a-z0-9_-]*[A-Z])[A-Za-z0-9_-]{24,}", 0, 24),)
-KINDS = (*FORMS, *OPAQUE)
+NAMED = (*FORMS, *KEYED)
+KINDS = (*NAMED, *OPAQUE)
 HIDDEN = "[secret]"
 
 
@@ -76,7 +82,7 @@ def find_secrets(docs: DataFrame, owner: str, repository: str, keep: list[str] |
     scanned = kept(scanned, "secret-candidates").withColumn("id", F.monotonically_increasing_id())
     spans = _occurrences(scanned.where(F.col("found").isNotNull()))
     owned = spans.join(ownership(spans), "value").withColumn("live", F.col("owners") <= most_owners)
-    owned = owned.where((F.col("kind") < len(FORMS)) | F.col("live"))
+    owned = owned.where((F.col("kind") < len(NAMED)) | F.col("live"))
     secret = F.struct("first", "kind", "last", "owners", "repositories", "live")
     by_row = owned.groupBy("id").agg(F.array_sort(F.collect_list(secret)).alias("secrets"))
     nothing = F.array().cast(by_row.schema["secrets"].dataType)
@@ -103,13 +109,13 @@ def hide_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
-    """Secrets of every document: counts by form, the spans of named forms as a digest, and all spans.
+    """Secrets of every document: counts and a digest of the spans of ``FORMS``, and all spans.
 
     A document's source is its owner; each document counts as a repository.
     """
     found = find_secrets(read(spark, root, "documents"), "source", "doc_id", keep=["doc_id"])
     names = F.array(*(F.lit(k[0]) for k in KINDS))
-    named = F.filter("secrets", lambda s: s["kind"] < len(FORMS))
+    base = F.filter("secrets", lambda s: s["kind"] < len(FORMS))
 
     def listed(spans: Column) -> Column:
         each = lambda s: F.concat_ws(":", F.element_at(names, s["kind"] + 1), s["first"].cast("string"), s["last"].cast("string"))
@@ -120,4 +126,4 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 
     counts = [of_kind(k).alias(f"n_{form[0]}") for k, form in enumerate(FORMS)]
     live = F.size(F.filter("secrets", lambda s: s["live"])).cast("long").alias("n_live")
-    return found.select("row.doc_id", *counts, F.sha2(listed(named), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"), live)
+    return found.select("row.doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"), live)
