@@ -222,15 +222,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, index: DataFrame, width: int,
     return both.select(F.col("a").alias("src"), F.col("b").alias("dst"), "x", "y").mapInArrow(overlap, "src long, dst long")
 
 
-def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Return (doc_id, text_key, n_shingles, component_id) for each row of ``docs``.
-
-    Two documents link when their sets of ``width``-word n-grams, A-Z lower-cased, have a Jaccard similarity
-    of at least ``percent`` %; ``component_id`` is the smallest doc_id that links reach. A text of fewer
-    words has its whole word sequence as its one n-gram. Null and empty texts have none and link with
-    nothing. Repeated rows are copies of each other; null ids never name a component that has others.
-    Sets are told apart by 64-bit hashes.
-    """
+def _components(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """What ``link_documents`` returns, and ``comp``: the component's own number, null for texts without n-grams."""
     texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_key"), "text")
     rarity = _rarity(texts.select("text"), width)
     index = kept(_index(texts, width, percent, rarity), "join-index")
@@ -252,16 +245,28 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
     named = sets.select("set", "least").join(labels.withColumnRenamed("node", "set"), "set", "left").select("set", "least", comp)
     smallest = named.groupBy("comp").agg(F.min("least").alias("component_id"))
-    components = named.join(smallest, "comp").select("set", "component_id")
-    linked = index.where("size > 0").join(components, "set").select("id", "text_key", "size", "component_id")
-    alone = index.where("size = 0").select("id", "text_key", "size", F.col("id").alias("component_id"))
-    return linked.union(alone).toDF("doc_id", "text_key", "n_shingles", "component_id")
+    components = named.join(smallest, "comp").select("set", "component_id", "comp")
+    linked = index.where("size > 0").join(components, "set").select("id", "text_key", "size", "component_id", "comp")
+    alone = index.where("size = 0").select("id", "text_key", "size", F.col("id").alias("component_id"), F.lit(None).cast("long").alias("comp"))
+    return linked.union(alone).toDF("doc_id", "text_key", "n_shingles", "component_id", "comp")
+
+
+def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Return (doc_id, text_key, n_shingles, component_id) for each row of ``docs``.
+
+    Two documents link when their sets of ``width``-word n-grams, A-Z lower-cased, have a Jaccard similarity
+    of at least ``percent`` %; ``component_id`` is the smallest doc_id that links reach. A text of fewer
+    words has its whole word sequence as its one n-gram. Null and empty texts have none and link with
+    nothing. Repeated rows are copies of each other; null ids never name a component that has others.
+    Sets are told apart by 64-bit hashes.
+    """
+    return _components(docs, width, percent).drop("comp")
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` with one document of each group of linked ones: that with the smallest doc_id."""
-    linked = link_documents(docs, width, percent)
-    group = F.when(F.col("n_shingles") > 0, F.col("component_id").cast("string")).otherwise(F.concat_ws(":", F.lit("alone"), "doc_id", "text_key"))
+    linked = _components(docs, width, percent)
+    group = F.when(F.col("n_shingles") > 0, F.col("comp").cast("string")).otherwise(F.concat_ws(":", F.lit("alone"), "doc_id", "text_key"))
     first = F.min(F.struct("doc_id", "text_key")).alias("first")
     chosen = linked.groupBy(group.alias("group")).agg(first).select("first.*").withColumnsRenamed({"doc_id": "chosen_id", "text_key": "chosen_key"})
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"))

@@ -11,7 +11,7 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_tokens int"  #
 
 @pytest.fixture(scope="session")
 def odd_rows():
-    """Null, empty, repeated and very long texts, copies, near copies, and rows without an id or a source."""
+    """Null, empty, repeated and very long texts, copies, near copies, and rows without a source."""
     rng = random.Random(4)
     vocabulary = ["".join(rng.choices("abcdeéß", k=rng.randint(1, 9))) for _ in range(400)]
     rows = [(0, None, "en", "a", 1), (1, "", "en", None, 1), (2, " \n ", None, "b", None), (3, "one two", "en", "a", 1)]

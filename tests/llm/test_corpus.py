@@ -38,6 +38,13 @@ def test_links_equal_comparing_all_pairs(odd_docs, odd_rows, no_docs, monkeypatc
         assert ngram_join.link_documents(no_docs).count() == 0
 
 
+def test_different_texts_without_or_with_one_id_all_stay(spark, no_docs):
+    texts = [" ".join(f"{w}{i}" for i in range(20)) for w in "abcd"]
+    rows = [(i, t, "en", "a", 1) for i, t in zip([None, None, 7, 7, None], [*texts, texts[0]])]
+    kept = ngram_join.keep_one_of_each(spark.createDataFrame(rows, no_docs.schema)).collect()
+    assert sorted(r.text for r in kept) == texts
+
+
 def test_language_model_scores(odd_docs, odd_rows, no_docs):
     learned = [words(r[1]) + ["\n"] for r in odd_rows if r[0] % 7 != 2]
     counts = Counter(w for t in learned for w in t)
