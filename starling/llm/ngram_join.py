@@ -90,8 +90,8 @@ def _index(texts: DataFrame, width: int, percent: int, rarity: Broadcast) -> Dat
     return texts.mapInArrow(run, schema)
 
 
-def _shared_ngrams(index: DataFrame, buckets: int) -> DataFrame:
-    """The rare n-grams that two or more different sets hold: (ngram, set, holders)."""
+def _shared_ngrams(sets: DataFrame, buckets: int) -> DataFrame:
+    """The rare n-grams that two or more of ``sets``, one row each, hold: (ngram, set, holders)."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,16 +107,11 @@ def _shared_ngrams(index: DataFrame, buckets: int) -> DataFrame:
 
     def match(group: pa.Table) -> pa.Table:
         ngrams, sets = (np.concatenate([np.frombuffer(v.as_buffer(), np.int64) for v in group.column(c)]) for c in ("ngrams", "sets"))
-        order = np.lexsort((sets, ngrams))
-        ngrams, sets = ngrams[order], sets[order]
-        new = np.ones(len(sets), bool)
-        new[1:] = (ngrams[1:] != ngrams[:-1]) | (sets[1:] != sets[:-1])
-        ngrams, sets = ngrams[new], sets[new]
         _, which, holders = np.unique(ngrams, return_inverse=True, return_counts=True)
         shared = holders[which] > 1
         return pa.table({"ngram": ngrams[shared], "set": sets[shared], "holders": holders[which][shared]})
 
-    dealt = index.where("size > 0").select("rare", "set").mapInArrow(deal, "bucket int, ngrams binary, sets binary")
+    dealt = sets.select("rare", "set").mapInArrow(deal, "bucket int, ngrams binary, sets binary")
     return dealt.groupBy("bucket").applyInArrow(match, "ngram long, set long, holders long")
 
 
@@ -230,7 +225,8 @@ def _components(docs: DataFrame, width: int, percent: int) -> DataFrame:
     rarity.destroy()
     sets = index.where("size > 0").groupBy("set").agg(F.min("id").alias("least"), F.first("size").alias("size"), F.first("bitmap").alias("bitmap"))
     buckets = max(64, index.count() // 4096)
-    postings = kept(_shared_ngrams(index, buckets).join(sets.select("set", "size", "bitmap"), "set"), "join-postings")
+    distinct = index.where("size > 0").select("set", "rare").dropDuplicates(["set"])  # copies never meet in a bucket
+    postings = kept(_shared_ngrams(distinct, buckets).join(sets.select("set", "size", "bitmap"), "set"), "join-postings")
 
     near = _candidates(postings.withColumn("comp", F.col("set")), percent, forest=True)
     links = kept(_verified(kept(near, "join-nearest"), texts, index, width, percent), "join-links")

@@ -45,6 +45,18 @@ def test_different_texts_without_or_with_one_id_all_stay(spark, no_docs):
     assert sorted(r.text for r in kept) == texts
 
 
+def test_copies_send_their_ngrams_once(odd_docs, monkeypatch):
+    match, repeats = ngram_join._shared_ngrams, []
+
+    def watched(sets, buckets):
+        repeats.append(sets.count() - sets.select("set").distinct().count())
+        return match(sets, buckets)
+
+    monkeypatch.setattr(ngram_join, "_shared_ngrams", watched)
+    ngram_join.link_documents(odd_docs)
+    assert repeats == [0]
+
+
 def test_language_model_scores(odd_docs, odd_rows, no_docs):
     learned = [words(r[1]) + ["\n"] for r in odd_rows if r[0] % 7 != 2]
     counts = Counter(w for t in learned for w in t)
