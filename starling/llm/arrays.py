@@ -112,3 +112,18 @@ def ragged(values: np.ndarray, offsets: np.ndarray) -> list[bytes]:
     """The bytes of each stretch of ``values``."""
     data, width = values.tobytes(), values.dtype.itemsize
     return [data[a * width : b * width] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+
+
+def padded_rows(column: pa.Array, width: int) -> np.ndarray:
+    """Whole-number vectors, stored as bytes, as the rows of a matrix; shorter ones are filled up with zeros."""
+    rows = np.zeros((len(column), width), np.int64)
+    for i, value in enumerate(column):
+        vector = np.frombuffer(value.as_buffer() or b"", np.int64)
+        rows[i, : len(vector)] = vector
+    return rows
+
+
+def exact_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Exact inner products of the rows of two matrices; in floating point only where every sum fits."""
+    most = float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0)) * max(1, a.shape[1])
+    return (a.astype(float) @ b.astype(float).T).astype(np.int64) if most < 2**53 else a @ b.T

@@ -15,34 +15,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starling.llm.tables import kept, read
+from starling.llm.arrays import exact_products, padded_rows
+from starling.llm.tables import kept, read, whole_vectors
 
 PIVOTS = 64
 TILE = 16_384
 ROWS_AT_ONCE = 256
 
 
-def _matrix(column, width: int) -> np.ndarray:
-    """Vectors stored as bytes as the rows of a matrix, shorter ones filled up with zeros."""
-    rows = np.zeros((len(column), width), np.int64)
-    for i, value in enumerate(column):
-        vector = np.frombuffer(value.as_buffer() or b"", np.int64)
-        rows[i, : len(vector)] = vector
-    return rows
-
-
-def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Exact inner products of rows; in floating point only where every sum fits."""
-    most = float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0)) * max(1, a.shape[1])
-    return (a.astype(float) @ b.astype(float).T).astype(np.int64) if most < 2**53 else a @ b.T
-
-
 def best_matches(ids: np.ndarray, data: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple]:
     """(query numbers, data ids, scores) of each query's ``k`` highest products, ties to smaller ids, its own id left out."""
     order = np.argsort(ids, kind="stable")
     ids, data = ids[order], data[order]
     for start in range(0, len(queries), ROWS_AT_ONCE):
-        scores = _products(queries[start : start + ROWS_AT_ONCE], data)
+        scores = exact_products(queries[start : start + ROWS_AT_ONCE], data)
         other = ids[None, :] != query_ids[start : start + ROWS_AT_ONCE, None]
         if np.abs(scores).max(initial=0) < 2**62 // len(ids):  # one number ranks by score, then id
             ranked = np.where(other, scores * len(ids) - np.arange(len(ids)), -np.iinfo(np.int64).max)
@@ -78,7 +64,7 @@ def join_nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
             lists = batch.column("vector")
             values, offsets = lists.flatten().to_numpy().astype(np.int64), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
             rows = pa.array([values[a:b].tobytes() for a, b in zip(offsets, offsets[1:])], pa.binary())
-            points = _matrix(rows, width).astype(float)
+            points = padded_rows(rows, width).astype(float)
             cell = np.argmin((centres**2).sum(axis=1) - 2 * points @ centres.T, axis=1) if len(points) else np.zeros(0, np.int64)
             radius = np.sqrt(((points - centres[cell]) ** 2).sum(axis=1))
             yield pa.RecordBatch.from_arrays([batch.column("vec_id"), rows, pa.array(cell, pa.int32()), pa.array(radius)], ["vec_id", "vector", "cell", "radius"])
@@ -94,7 +80,7 @@ def join_nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
         cells = np.array(sorted(summary))
         radius = np.array([summary[c].radius for c in cells])
         for batch in batches:
-            ids, rows = batch.column("vec_id").to_numpy(), _matrix(batch.column("vector"), width)
+            ids, rows = batch.column("vec_id").to_numpy(), padded_rows(batch.column("vector"), width)
             scores = (rows.astype(float) @ pivots.astype(float).T) if len(rows) else np.zeros((0, len(pivots)))
             others = np.sort(np.where(pivot_ids[None, :] != ids[:, None], scores, -np.inf), axis=1)
             least = others[:, -k] if len(pivots) >= k else np.full(len(ids), -np.inf)
@@ -112,7 +98,7 @@ def join_nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
         found = [np.zeros((3, 0), np.int64)]
         if left.num_rows and right.num_rows:
             ids, query_ids = left.column("vec_id").to_numpy(), right.column("vec_id").to_numpy()
-            matches = best_matches(ids, _matrix(left.column("vector"), width), query_ids, _matrix(right.column("vector"), width), k)
+            matches = best_matches(ids, padded_rows(left.column("vector"), width), query_ids, padded_rows(right.column("vector"), width), k)
             found += [np.stack([query_ids[rows], others, scores]) for rows, others, scores in matches]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), np.concatenate(found, axis=1))))
 
@@ -130,7 +116,5 @@ def join_nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
 
 def similar_vectors(spark: SparkSession, root: str, every: int = 50, scale: float = 256.0) -> DataFrame:
     """The 5 vectors most similar to each ``every``-th one, on components scaled by ``scale`` and rounded down."""
-    table = read(spark, root, "embeddings")
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    whole = F.transform("embedding", lambda x: F.floor(F.lit(scale) * x.cast("double")).cast("long"))
-    return join_nearest(table.where(finite).select("vec_id", whole.alias("vector")), F.col("vec_id") % every == 0)
+    vectors = whole_vectors(read(spark, root, "embeddings"), "embedding", scale)
+    return join_nearest(vectors.select("vec_id", "vector"), F.col("vec_id") % every == 0)
