@@ -50,7 +50,7 @@ def split_quotas(quotas: np.ndarray, shards: int, random: np.random.Generator) -
 
 
 def _fill_gap(block: pa.Table) -> pa.Table:
-    """Add a copy of those documents of a source's last block that together come close to what is missing.
+    """Choose those documents of a source's last block that together come close to what is missing.
 
     Documents are tried in random order and taken while they fit; one more is taken if that comes closer.
     Where this misses by over 1%, as with few documents, the largest are tried first.
@@ -58,19 +58,18 @@ def _fill_gap(block: pa.Table) -> pa.Table:
     sizes, gap, random = block.column("size").to_numpy(), block.column("gap")[0].as_py(), block.column("key").to_numpy()
     tries = []
     for order in (np.lexsort((sizes, random)), np.lexsort((random, -sizes))):
-        taken, left = np.zeros(len(sizes), np.int32), gap
+        taken, left = np.zeros(len(sizes), bool), gap
         for i in order.tolist():
             if sizes[i] <= left:
-                taken[i], left = 1, left - sizes[i]
-        skipped = order[taken[order] == 0]
+                taken[i], left = True, left - sizes[i]
+        skipped = order[~taken[order]]
         if len(skipped):
             best = skipped[np.abs(sizes[skipped] - left).argmin()]
             if abs(sizes[best] - left) < left:
-                taken[best], left = 1, abs(sizes[best] - left)
+                taken[best], left = True, abs(sizes[best] - left)
         tries.append((left, taken))
     taken = tries[0][1] if tries[0][0] <= max(tries[1][0], gap / 100) else tries[1][1]
-    at = block.schema.get_field_index("copies")
-    return block.set_column(at, block.schema.field(at), pa.array(block.column("copies").to_numpy() + taken, pa.int32()))
+    return block.select(["number"]).filter(pa.array(taken))
 
 
 def draw_mix(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), shards: int = 64, seed: int = 11, keep: list[str] | None = None) -> DataFrame:
@@ -90,7 +89,8 @@ def draw_mix(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), shards: int =
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         key.alias("key"),
     )
-    sized = kept(sized, "mix-sizes")
+    # Numbered when written, so that every later reader sees the same numbers.
+    sized = kept(sized.withColumn("number", F.monotonically_increasing_id()), "mix-sizes")
     cells = sized.groupBy("source", F.pmod("key", F.lit(MOST_BLOCKS)).alias("cell")).agg(F.sum("size").alias("words"), F.count("*").alias("docs"))
     cells = kept(cells, "mix-cells")
     sources = cells.groupBy("source").agg(F.sum("words").alias("words"), F.sum("docs").alias("docs")).collect()
@@ -108,7 +108,7 @@ def draw_mix(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), shards: int =
     same_source = F.col("source").eqNullSafe(F.col("name"))
     # A permuted block order: the blocks' number is a power of two, so an odd factor reaches each place once.
     place = F.pmod(F.col("cell") * F.col("step") + F.col("shift"), F.col("blocks"))
-    planned = spark.createDataFrame(plan, fields)
+    planned = F.broadcast(spark.createDataFrame(plan, fields))  # one line per source
 
     # The block in which each source reaches its target, and the words drawn before it.
     order = Window.partitionBy("name").orderBy("place")
@@ -121,14 +121,14 @@ def draw_mix(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), shards: int =
     bounds = np.cumsum(split_quotas(quotas, shards, random), axis=0) if plan else np.zeros((shards, 0), np.int64)
     lines = [(*p[:7], edge.get(p[0], (-1, 0))[0], p[7] - edge.get(p[0], (-1, 0))[1], bounds[:-1, i].tolist()) for i, p in enumerate(plan)]
     fields = "name string, source_size long, target double, blocks long, step long, shift long, whole int, edge long, gap double, bounds array<long>"
-    rows = sized.withColumn("cell", F.pmod("key", F.lit(MOST_BLOCKS))).join(spark.createDataFrame(lines, fields), same_source).withColumn("place", place)
-
-    partial = rows.where(F.col("place") == F.col("edge")).withColumn("copies", F.col("whole"))
-    partial = partial.groupBy("source").applyInArrow(_fill_gap, partial.schema)
-    rest = rows.where(F.col("place") != F.col("edge")).withColumn("copies", F.col("whole") + (F.col("place") < F.col("edge")).cast("int"))
-
-    columns = ["row", "size", "source_size", "target", "copies", "place", "blocks", "bounds"]
-    taken = rest.select(columns).union(partial.select(columns))
+    lines = F.broadcast(spark.createDataFrame(lines, fields))  # one line per source
+    rows = sized.withColumn("cell", F.pmod("key", F.lit(MOST_BLOCKS))).join(lines, same_source).withColumn("place", place)
+
+    last = rows.where(F.col("place") == F.col("edge")).select("source", "number", "size", "key", "gap")
+    # A block holds BLOCK_DOCUMENTS, or one in MOST_BLOCKS of a source's documents where that is more.
+    fillers = F.broadcast(last.groupBy("source").applyInArrow(_fill_gap, "number long").withColumn("filler", F.lit(1)))
+    copies = F.col("whole") + (F.col("place") < F.col("edge")).cast("int") + F.coalesce("filler", F.lit(0))
+    taken = rows.join(fillers, "number", "left").withColumn("copies", copies)
     shard = lambda copy: F.size(F.filter("bounds", lambda b: b <= copy * F.col("blocks") + F.col("place")))
     dealt = F.when(F.col("copies") > 0, F.transform(F.sequence(F.lit(0), F.col("copies") - 1), shard)).otherwise(F.array().cast(T.ArrayType(T.IntegerType())))
     return taken.select("row", "size", "source_size", "target", dealt.alias("shards"))
