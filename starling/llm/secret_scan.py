@@ -8,6 +8,8 @@ while their value is specific to an owner. Everything runs as DataFrame expressi
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,25 +24,32 @@ FORMS = (
 )
 # Base64 values after the name of a key. Plain words, paths and file names are no credentials: a value needs lower case,
 # must not consist of words alone, and no file ending may follow it.
-KEY_NAME = r"""(?i:(?:(?:aws|secret|access|private|account|storage|shared|encryption|signing|auth|master|subscription)[_.-]?|api-)+key)"""
+KEY_NAME = r"""(?i:(?:(?:aws|secret|access|private|account|storage|shared|encryption|signing|auth|master|subscription)[_.-]?|api-){1,8}+key)"""
 WORDS = r"[/_-]*+(?:[A-Z]?[a-z0-9]{2,}+[/_-]*+)++(?![A-Za-z0-9+/_=-])"
 KEYED = (("keyed", KEY_NAME + r"""["']?\x20*[:=>]{1,2}\x20*["']?((?=[A-Z0-9+/_-]*[a-z])(?!""" + WORDS + r""")[A-Za-z0-9+/_-]{20,}+={0,2}+)(?!\.\w)""", 1, 20),)
-# Forms without a name of their own: long strings that mix lower case, capitals and digits.
-OPAQUE = (("opaque", r"\b(?=[A-Za-z_-]*[0-9])(?=[A-Z0-9_-]*[a-z])(?=[a-z0-9_-]*[A-Z])[A-Za-z0-9_-]{24,}", 0, 24),)
+# Strings without a name of their own. Each run is matched once and counts if it mixes lower case, capitals and digits.
+OPAQUE = (("opaque", r"\b[A-Za-z0-9_-]{24,}+", 0, 24),)
+MIXED = ("[a-z]", "[A-Z]", "[0-9]")
 NAMED = (*FORMS, *KEYED)
 KINDS = (*NAMED, *OPAQUE)
 HIDDEN = "[secret]"
 
 
-def _matches(text: Column, pattern: str, group: int) -> Column:
-    """The text before each match, the match, and its value, in order."""
-    gaps = F.split(text, pattern, -1)
-    return F.arrays_zip(
-        gaps.alias("gap"),
+def _matches(text: Column, kind: int) -> Column:
+    """(before, size, value) of each match of a form, in order: characters since the last match, its own, and its value."""
+    _, pattern, group, _ = KINDS[kind]
+    found = F.arrays_zip(
+        F.split(text, pattern, -1).alias("gap"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
     )
 
+    def lean(m: Column) -> Column:
+        value = m["value"] if kind < len(NAMED) else F.when(reduce(Column.__and__, (m["value"].rlike(c) for c in MIXED)), m["value"])
+        return F.struct(F.length(m["gap"]).alias("before"), F.length(m["match"]).alias("size"), value.alias("value"))
+
+    return F.transform(F.filter(found, lambda m: m["match"].isNotNull()), lean)
+
 
 def _occurrences(scanned: DataFrame) -> DataFrame:
     """One row per candidate: (id, owner, repository, kind, first, last, value), positions in code points."""
@@ -66,12 +75,12 @@ def find_secrets(docs: DataFrame, owner: str, repository: str, keep: list[str] |
     ``secrets`` is an array of (first, kind, last, owners, repositories, live), ordered by position:
     ``kind`` indexes ``KINDS``, ``last`` is exclusive, and ``live`` marks values that at most
     ``most_owners`` owners hold. A null text has none. Null owners and repositories count as one of
-    their own. Repeated rows are reported row by row.
+    their own. Repeated rows are reported row by row. Every pattern reads a text once from front to back, so
+    long and repetitive texts take time in proportion to their length.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     hit = F.col("text").rlike("|".join(f"(?:{k[1]})" for k in KINDS))
-    lean = lambda m: F.struct(F.length(m["gap"]).alias("before"), F.length(m["match"]).alias("size"), m["value"].alias("value"))
-    found = F.array(*(F.transform(F.filter(_matches(text, p, g), lambda m: m["match"].isNotNull()), lean) for _, p, g, _ in KINDS))
+    found = F.array(*(_matches(text, kind) for kind in range(len(KINDS))))
     scanned = docs.select(
         F.struct(*(keep or ["*"])).alias("row"),
         F.col(owner).alias("owner"),
