@@ -12,6 +12,7 @@ import base64
 import hashlib
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
@@ -83,17 +84,32 @@ def encode(encoding, piece_bytes: np.ndarray, texts: pa.Array) -> tuple[np.ndarr
     return np.concatenate(parts) if parts else np.zeros(0, np.uint32), np.array(list(map(len, parts)), np.int64)
 
 
-def token_sequences(docs: DataFrame, ranks_file: str, length: int) -> DataFrame:
-    """Return (part, number, doc_ids, n_tokens, tokens): sequences of ``length`` tokens, numbered within each part.
+def count_sequences(docs: DataFrame, ranks_file: str, length: int) -> dict[int, int]:
+    """How many sequences of ``length`` tokens the texts of each part of ``docs`` fill; nothing is stored."""
 
-    ``tokens`` are 16-bit little-endian numbers. Texts go on from one sequence to the next; the last of a part
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding, piece_bytes = _encoding(ranks_file)
+        total = sum(int(encode(encoding, piece_bytes, texts_of(block))[1].sum()) for batch in batches for block in by_bytes(batch, "text", TASK_BYTES))
+        yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()]), pa.array([-(-total // length)])], ["part", "n"])
+
+    counted = docs.select(F.col("doc_id").alias("id"), "text").mapInArrow(run, "part long, n long")
+    return {r.part: r.n for r in counted.collect()}  # one line per task
+
+
+def token_sequences(docs: DataFrame, ranks_file: str, length: int, counts: dict[int, int]) -> DataFrame:
+    """Return (number, doc_ids, n_tokens, tokens): sequences of ``length`` tokens, numbered over all parts.
+
+    ``counts`` tells the sequences of each part, from :func:`count_sequences`. ``tokens`` are 16-bit little-endian numbers. Texts go on from one sequence to the next; the last of a part
     is filled up with end tokens that ``n_tokens`` does not count. A null or empty text is its end token
     alone. ``doc_ids`` lists the documents in the sequence, in order.
     """
+    parts = sorted(counts)
+    starts = dict(zip(parts, np.cumsum([0, *(counts[p] for p in parts)]).tolist()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, piece_bytes = _encoding(ranks_file)
-        part, number = TaskContext.get().partitionId(), 0
+        part = TaskContext.get().partitionId()
+        number = starts.get(part, 0)
         left, owners, ids = np.zeros(0, np.uint32), np.zeros(0, np.int64), pa.array([], kind)
 
         def cut(tokens: np.ndarray, owners: np.ndarray, ids: pa.Array, number: int) -> pa.RecordBatch:
@@ -106,7 +122,7 @@ def token_sequences(docs: DataFrame, ranks_file: str, length: int) -> DataFrame:
             values = padded.tobytes()
             stored = [values[2 * a : 2 * (a + length)] for a in starts.tolist()]
             counts = np.minimum(filled - starts, length)
-            return pa.RecordBatch.from_arrays([pa.array(np.full(rows, part), pa.int32()), pa.array(np.arange(number, number + rows)), held, pa.array(counts, pa.int64()), pa.array(stored, pa.binary())], names)
+            return pa.RecordBatch.from_arrays([pa.array(np.arange(number, number + rows)), held, pa.array(counts, pa.int64()), pa.array(stored, pa.binary())], names)
 
         for batch in batches:
             for block in by_bytes(batch, "text", TASK_BYTES):
@@ -122,12 +138,15 @@ def token_sequences(docs: DataFrame, ranks_file: str, length: int) -> DataFrame:
                     owners, ids = owners - keep, ids.slice(keep)
         if len(left):
             yield cut(left, owners, ids, number)
+            number += 1
+        if number != starts.get(part, 0) + counts.get(part, 0):
+            raise RuntimeError(f"part {part} changed after its sequences were counted; documents must come from a written table")
 
     from pyspark.sql.pandas.types import to_arrow_type
 
     chosen = docs.select(F.col("doc_id").alias("id"), "text")
-    names, kind = ["part", "number", "doc_ids", "n_tokens", "tokens"], to_arrow_type(chosen.schema["id"].dataType)
-    kinds = [T.IntegerType(), T.LongType(), T.ArrayType(chosen.schema["id"].dataType), T.LongType(), T.BinaryType()]
+    names, kind = ["number", "doc_ids", "n_tokens", "tokens"], to_arrow_type(chosen.schema["id"].dataType)
+    kinds = [T.LongType(), T.ArrayType(chosen.schema["id"].dataType), T.LongType(), T.BinaryType()]
     return chosen.mapInArrow(run, T.StructType([T.StructField(n, k) for n, k in zip(names, kinds)]))
 
 
@@ -151,19 +170,35 @@ def shard_name(shard: int) -> str:
     return f"tokens-{shard:06d}.bin"
 
 
-def write_shards(sequences: DataFrame, folder: str, shard_sequences: int, key: int = 17) -> DataFrame:
-    """Write ``sequences`` in training order below ``folder``; return where each one went.
+@contextmanager
+def fixed_parts(docs: DataFrame) -> Iterator[None]:
+    """Within this block files are cut into the same parts each time, also if executors come or go meanwhile."""
+    conf, name = docs.sparkSession.conf, "spark.sql.files.minPartitionNum"
+    before = conf.get(name, None)
+    conf.set(name, str(before or docs.sparkSession.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        if before is None:
+            conf.unset(name)
+
+
+def write_shards(docs: DataFrame, ranks_file: str, length: int, folder: str, shard_sequences: int, key: int = 17) -> DataFrame:
+    """Write the texts of ``docs``, a written table, as token sequences in training order below ``folder``.
 
-    ``folder`` is a URL that every executor can write to. A shard appears under its name only once it is
-    complete, so a task that runs again replaces it by the same bytes. Files are written while the result
-    is computed. Returns (slot, shard, offset, doc_ids, n_tokens, sha256).
+    Texts are tokenized twice, once to count the sequences and once on their way to the shards, so that tokens are
+    stored nowhere else. ``folder`` is a URL that every executor can write to. A shard appears under its name only
+    once it is complete, so a task that runs again replaces it by the same bytes. Returns where each sequence
+    lies: (slot, shard, offset, doc_ids, n_tokens, sha256).
     """
-    spark = sequences.sparkSession
-    sequences = kept(sequences, "token-sequences")
-    parts = sorted((r["part"], r["count"]) for r in sequences.groupBy("part").count().collect())  # one line per task
-    before = np.concatenate([[0], np.cumsum([n for _, n in parts])]).astype(int).tolist()
-    total = before[-1]
-    starts = spark.createDataFrame([(p, b) for (p, _), b in zip(parts, before)], "part int, before long")
+    with fixed_parts(docs):
+        counts = count_sequences(docs, ranks_file, length)
+        sequences = token_sequences(docs, ranks_file, length, counts)
+        return kept(_in_training_order(sequences, sum(counts.values()), folder, shard_sequences, key), "token-shards")
+
+
+def _in_training_order(sequences: DataFrame, total: int, folder: str, shard_sequences: int, key: int) -> DataFrame:
+    """Deal ``sequences`` to their shards and write these while the result is computed."""
 
     @F.pandas_udf("long")
     def slot(number):
@@ -196,8 +231,7 @@ def write_shards(sequences: DataFrame, folder: str, shard_sequences: int, key: i
         yield from done
 
     names = ["slot", "shard", "offset", "doc_ids", "n_tokens", "sha256"]
-    placed = sequences.join(F.broadcast(starts), "part").select(  # one line per task
-slot(F.col("before") + F.col("number")).alias("slot"), "doc_ids", "n_tokens", "tokens")
+    placed = sequences.select(slot("number").alias("slot"), "doc_ids", "n_tokens", "tokens")
     shards = max(1, -(-total // shard_sequences))
     ranged = placed.repartitionById(shards, F.floor(F.col("slot") / shard_sequences).cast("int")).sortWithinPartitions("slot")
     schema = T.StructType([T.StructField(n, T.LongType()) for n in names[:3]] + [sequences.schema["doc_ids"], T.StructField("n_tokens", T.LongType()), T.StructField("sha256", T.StringType())])
@@ -222,4 +256,4 @@ def document_shards(spark: SparkSession, root: str, length: int = 2048, shard_se
     """Tokenize all documents, write them as training shards, and list where each sequence lies."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     folder = work_dir(spark, "token-shards")
-    return write_shards(token_sequences(read(spark, root, "documents"), ranks, length), folder, shard_sequences)
+    return write_shards(read(spark, root, "documents"), ranks, length, folder, shard_sequences)
