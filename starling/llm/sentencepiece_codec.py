@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from starling.llm.arrays import by_bytes, gather, segment_sums, texts_of
 from starling.llm.tables import read
 
-TASK_BYTES = 8 << 20
+TASK_BYTES = 2 << 20
 SPACE_MARK = "▁"
 
 

@@ -28,7 +28,7 @@ from starling.llm.tables import kept, read
 from starling.llm.token_counts import SPACE
 from starling.session import work_dir
 
-TASK_BYTES = 8 << 20
+TASK_BYTES = 4 << 20
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD_RUN = 1 << 14
 
@@ -46,9 +46,11 @@ def _encoding(ranks_file: str):
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), sizes
 
 
-def encode(encoding, piece_bytes: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def encode(encoding, piece_bytes: np.ndarray, texts: pa.Array, count_only: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts and their number per text, each text followed by the end token (the first free id).
 
+    With ``count_only`` the ids are left out.
+
     Single spaces between words are safe boundaries, so texts are put together from their distinct words.
     Those with a space next to other white space, or at an end, are encoded whole.
     """
@@ -56,8 +58,10 @@ def encode(encoding, piece_bytes: np.ndarray, texts: pa.Array) -> tuple[np.ndarr
     whole = pc.match_substring_regex(texts, f"^$|^ | $| {SPACE}|{SPACE} ")
     whole = whole.to_numpy(zero_copy_only=False)
     parts: list[np.ndarray] = [np.zeros(0, np.uint32)] * len(texts)
+    counts = np.zeros(len(texts), np.int64)
     for place in np.flatnonzero(whole):
         parts[place] = np.array([*encoding.encode_ordinary(texts[int(place)].as_py()), end], np.uint32)
+        counts[place] = len(parts[place])
     if not whole.all():
         # The first word of a text has no space before it, so it is encoded for itself.
         split = pc.split_pattern(texts.filter(pa.array(~whole)), " ")
@@ -78,10 +82,13 @@ def encode(encoding, piece_bytes: np.ndarray, texts: pa.Array) -> tuple[np.ndarr
         codes = coded.indices.to_numpy()
         lengths[~first], at[~first] = sizes[codes], (np.cumsum(sizes) - sizes)[codes]
         lengths[first], at[first] = head_sizes, int(sizes.sum()) + np.cumsum(head_sizes) - head_sizes
-        ids, totals = known[gather(at, lengths)], np.cumsum(segment_sums(lengths, offsets))
+        counts[~whole] = segment_sums(lengths, offsets) + 1
+        if count_only:
+            return np.zeros(0, np.uint32), counts
+        ids, totals = known[gather(at, lengths)], np.cumsum(counts[~whole] - 1)
         for place, a, b in zip(np.flatnonzero(~whole), [0, *totals.tolist()], totals.tolist()):
             parts[place] = np.append(ids[a:b], np.uint32(end))
-    return np.concatenate(parts) if parts else np.zeros(0, np.uint32), np.array(list(map(len, parts)), np.int64)
+    return np.concatenate(parts) if parts else np.zeros(0, np.uint32), counts
 
 
 def count_sequences(docs: DataFrame, ranks_file: str, length: int) -> dict[int, int]:
@@ -89,7 +96,7 @@ def count_sequences(docs: DataFrame, ranks_file: str, length: int) -> dict[int,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, piece_bytes = _encoding(ranks_file)
-        total = sum(int(encode(encoding, piece_bytes, texts_of(block))[1].sum()) for batch in batches for block in by_bytes(batch, "text", TASK_BYTES))
+        total = sum(int(encode(encoding, piece_bytes, texts_of(block), count_only=True)[1].sum()) for batch in batches for block in by_bytes(batch, "text", TASK_BYTES))
         yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()]), pa.array([-(-total // length)])], ["part", "n"])
 
     counted = docs.select(F.col("doc_id").alias("id"), "text").mapInArrow(run, "part long, n long")
