@@ -68,12 +68,13 @@ def build_dim_ner(mentions: DataFrame) -> DataFrame:
     )
 
 
-def build_fact_news(mentions: DataFrame, distinct: bool = False) -> DataFrame:
-    """fact_news: the three dimension ids of each dated mention (duplicates kept unless ``distinct``)."""
+def build_fact_news(mentions: DataFrame, distinct: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
+    """fact_news: the three dimension ids of each dated mention (duplicates kept unless ``distinct``), then ``carry``."""
     fact = dated_mentions(mentions).select(
         title_id(clean_title(F.col("title"))).alias("title_id"),
         date_id(F.col("date")).alias("date_id"),
         ner_id(F.col("ner.text"), F.col("ner.label")).alias("ner_id"),
+        *carry,
     )
     return fact.distinct() if distinct else fact
 
@@ -105,10 +106,8 @@ def build_star(mentions: DataFrame) -> NewsStar:
     )
 
 
-def lookup_key(fact: DataFrame, dim: DataFrame, column: str, id_name: str | None = None) -> DataFrame:
-    """Left equi-join of ``fact`` to ``dim`` on natural key ``column``, adding ``<column>_id``.
-
-    Kept for stars whose dimensions carry non-derivable ids; a null key gets a null id.
-    """
-    id_name = id_name or f"{column}_id"
-    return fact.join(dim.select(column, F.col("id").alias(id_name)), column, "left")
+def named_facts(fact_news: DataFrame, dim_title: DataFrame, dim_date: DataFrame, dim_ner: DataFrame) -> DataFrame:
+    """The fact with what its ids stand for: (title, date, text, label)."""
+    named = fact_news.join(dim_title.withColumnRenamed("id", "title_id"), "title_id")
+    named = named.join(dim_date.withColumnRenamed("id", "date_id"), "date_id").join(dim_ner.withColumnRenamed("id", "ner_id"), "ner_id")
+    return named.select("title", "date", "text", "label")

@@ -3,16 +3,35 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starling.functions import date_from_parts, epoch_seconds_to_ts, lenient_int
+from starling.functions.dates import numeric_text
 
-TITLE_COLUMNS = ("title", "year", "month", "day")
 DATE_PART_COLUMNS = ("year", "month", "day")
 
 
+@dataclass(frozen=True)
+class TitleSource:
+    """A folder of CSV files with titles. New sources only need to name their columns.
+
+    ``time`` names three columns with year, month and day, or one column that holds epoch seconds or, with
+    ``time_format``, the time as UTC text. ``above`` is a column and the number it must exceed.
+    """
+
+    folder: str
+    title: str = "title"
+    time: str | tuple[str, str, str] = DATE_PART_COLUMNS
+    time_format: str | None = None
+    above: tuple[str, float] | None = None
+
+
+TITLE_COLUMNS = ("title", "year", "month", "day")
+
+
 def _year_bounds(year: int) -> tuple[int, int]:
     start = dt.datetime(year, 1, 1, tzinfo=dt.UTC)
     end = dt.datetime(year + 1, 1, 1, tzinfo=dt.UTC)
@@ -71,6 +90,26 @@ def social_titles(social: DataFrame, year: int | None = 2016, min_comments: int
     return social_kept(social, year, min_comments).select(*TITLE_COLUMNS)
 
 
+def source_titles(rows: DataFrame, source: TitleSource, year: int | None = 2016) -> DataFrame:
+    """The titles that ``source`` contributes, from its rows as text: (title, year, month, day).
+
+    Rows without a title, with an unreadable time or not above the threshold are left out.
+    """
+    if source.above is not None:
+        column, least = source.above
+        rows = rows.where(numeric_text(column).try_cast("double") > F.lit(least))
+    if isinstance(source.time, str):
+        if source.time_format is None:
+            moment = epoch_seconds_to_ts(numeric_text(source.time).try_cast("double").try_cast("bigint"))
+        else:
+            moment = F.try_to_timestamp(F.col(source.time), F.lit(source.time_format))
+        parts = [F.year(moment), F.month(moment), F.dayofmonth(moment)]
+    else:
+        parts = [lenient_int(c) for c in source.time]
+    dated = rows.select(F.col(source.title).alias("title"), *[p.alias(c) for p, c in zip(parts, DATE_PART_COLUMNS)])
+    return in_year(drop_incomplete(dated), year)
+
+
 def union_sources(*dfs: DataFrame) -> DataFrame:
     """Bag union by column name of the title columns; duplicates stay."""
     out = dfs[0].select(*TITLE_COLUMNS)

@@ -12,6 +12,7 @@ recomputes from the last written stage.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,18 +70,17 @@ def write_titles(spark: SparkSession, root: str, path: str, mode: str = "errorif
     return read_partitioned(spark, path)
 
 
-def write_mentions(spark: SparkSession, root: str, titles_df: DataFrame, path: str) -> DataFrame:
+def write_mentions(titles_df: DataFrame, dictionary: DataFrame, path: str) -> DataFrame:
     """Tag ``titles_df`` with the dictionary and overwrite the day-partitioned mention fact at ``path``."""
-    mentions = entities.entity_mentions(titles_df, raw.gazetteer(spark, root))
-    write_partitioned(mentions, path, mode="overwrite")
-    return read_partitioned(spark, path).select(*entities.MENTION_COLUMNS)
+    write_partitioned(entities.entity_mentions(titles_df, dictionary), path, mode="overwrite")
+    return read_partitioned(titles_df.sparkSession, path).select(*entities.MENTION_COLUMNS)
 
 
 def mentions_run(spark: SparkSession, root: str, name: str) -> tuple[NewsPaths, DataFrame]:
     """Run merge and tagging into a fresh work folder; return its paths and the written mentions."""
     paths = new_run(spark, name)
     t = write_titles(spark, root, paths.titles)
-    return paths, write_mentions(spark, root, t, paths.fact_ner)
+    return paths, write_mentions(t, raw.gazetteer(spark, root), paths.fact_ner)
 
 
 def news_star(spark: SparkSession, root: str, name: str = "news-star") -> star.NewsStar:
@@ -214,7 +214,6 @@ def prefilter_titles(spark: SparkSession, root: str) -> DataFrame:
     return titles.prefilter_titles(merged_titles(spark, root), ("Valdoria", "Orvik"), 20)
 
 
-
 def null_drop_audit(spark: SparkSession, root: str) -> DataFrame:
     """Rows surviving the incomplete-row drop per source, before and after lenient parsing."""
     configure(spark)
@@ -277,26 +276,42 @@ def news_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
     return _counts(spark, [(name, df.count()) for name, df in loaded.items()])
 
 
-def run_news_job(spark: SparkSession, root: str, out: str, database: str) -> dict[str, int]:
-    """The whole news job into folder ``out`` and warehouse ``database``; every stage replaces its output.
+def load_news(merged: DataFrame, dictionary: DataFrame, out: str, database: str) -> tuple[dict[str, int], dict[str, DataFrame]]:
+    """The news job from merged titles on, into folder ``out`` and warehouse ``database``; every stage replaces its output.
 
-    Titles and mentions are written day-partitioned, the star tables as Parquet, then
-    exported as CSV, compared with what reads back, and loaded into the warehouse. Rerunning, or restarting after a stop,
-    leaves exactly the rows of one clean run.
+    Titles and mentions are written day-partitioned, the star tables as Parquet, then exported as CSV, compared with
+    what reads back, and loaded into the warehouse. Rerunning, or restarting after a stop, leaves exactly the rows of
+    one clean run. Returns the rows per stage and the loaded tables.
     """
-    configure(spark)
-    paths = NewsPaths(out.rstrip("/"))
-    write_partitioned(merged_titles(spark, root), paths.titles, mode="overwrite")
+    spark, paths = configure(merged.sparkSession), NewsPaths(out.rstrip("/"))
+    write_partitioned(merged, paths.titles, mode="overwrite")
     titles_df = read_partitioned(spark, paths.titles)
-    mentions = write_mentions(spark, root, titles_df, paths.fact_ner)
+    mentions = write_mentions(titles_df, dictionary, paths.fact_ner)
     written = {}
     for name, df in star.build_star(mentions).tables().items():
         df.write.mode("overwrite").parquet(paths.star_table(name))
         written[name] = spark.read.parquet(paths.star_table(name))
     folders = csv.export_tables(written, f"{paths.root}/export")
     exported = verify_export(spark, written, folders)
-    load_star_folders(Warehouse(spark, database, paths.warehouse), folders, replace=True)
-    return {"titles": titles_df.count(), "fact_ner": mentions.count(), **dict(exported)}
+    loaded = load_star_folders(Warehouse(spark, database, paths.warehouse), folders, replace=True)
+    return {"titles": titles_df.count(), "fact_ner": mentions.count(), **dict(exported)}, loaded
+
+
+def run_news_job(spark: SparkSession, root: str, out: str, database: str) -> dict[str, int]:
+    """:func:`load_news` from the raw tables of folder ``root``; rows per stage."""
+    return load_news(merged_titles(spark, root), raw.gazetteer(spark, root), out, database)[0]
+
+
+def run_news_job_from_files(
+    spark: SparkSession, sources: Sequence[titles.TitleSource], dictionary: DataFrame, out: str, database: str, year: int | None = 2016
+) -> DataFrame:
+    """:func:`load_news` from CSV folders of any number of title sources; the loaded facts with their names.
+
+    Files are in the lossless dialect of :func:`starling.sources.csv.export_csv`. The order of the sources does not matter.
+    """
+    configure(spark)
+    parts = [titles.source_titles(csv.read_export(spark, s.folder), s, year) for s in sources]
+    return star.named_facts(**load_news(titles.union_sources(*parts), dictionary, out, database)[1])
 
 
 def news_job(spark: SparkSession, root: str) -> DataFrame:

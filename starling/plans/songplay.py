@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from starling import schemas
 from starling.functions.dates import numeric_text
-from starling.operators import quality, songplays
-from starling.session import configure, work_dir
-from starling.sources import raw, staging
+from starling.operators import listeners, quality, songplays
+from starling.session import configure, kept, work_dir
+from starling.sources import csv, raw, staging
 from starling.sources.parquet import replace_partitions
 from starling.sources.tables import Warehouse
 
@@ -45,14 +45,17 @@ def staged_songs(spark: SparkSession, root: str) -> DataFrame:
     return staging.stage_songs(raw.song_data(spark, root))
 
 
-def stage_tables(spark: SparkSession, root: str, wh: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Replace staging_events and staging_songs; keep the unparsable lines in a quarantine table."""
-    staged = staging.stage_events(raw.play_log(spark, root, spread=True))
-    events = wh.replace(staged.events, schemas.STAGING_EVENTS_SPEC)
-    songs = wh.replace(staging.stage_songs(raw.song_data(spark, root)), schemas.STAGING_SONGS_SPEC)
-    quarantine_spec = schemas.TableSpec("quarantine", (("log_file", "string"), ("line_no", "bigint"), ("line", "string")))
-    wh.replace(staged.quarantine, quarantine_spec)
-    return events, songs, wh.table(quarantine_spec)
+QUARANTINE = schemas.TableSpec("quarantine", (("log_file", "string"), ("line_no", "bigint"), ("line", "string")))
+
+
+def stage_tables(wh: Warehouse, lines: DataFrame, songs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Replace staging_events and staging_songs by log lines and staged songs; broken lines go to a quarantine table."""
+    staged = staging.stage_events(lines)
+    return (
+        wh.replace(staged.events, schemas.STAGING_EVENTS_SPEC),
+        wh.replace(songs, schemas.STAGING_SONGS_SPEC),
+        wh.replace(staged.quarantine, QUARANTINE),
+    )
 
 
 # --- query entry points -------------------------------------------------------------
@@ -174,13 +177,14 @@ def table_append(spark: SparkSession, root: str) -> DataFrame:
     return wh.append(rows, schemas.SONGPLAYS)
 
 
-def load_songplay_star(spark: SparkSession, root: str, wh: Warehouse) -> dict[str, DataFrame]:
-    """Stage, then replace the fact and the four dimensions; return every written table."""
-    events, songs, _ = stage_tables(spark, root, wh)
+def load_star(wh: Warehouse, lines: DataFrame, songs: DataFrame) -> dict[str, DataFrame]:
+    """Stage log lines and songs, then replace the fact and the four dimensions; return every written table."""
+    events, songs, quarantine = stage_tables(wh, lines, songs)
     fact = wh.replace(songplays.songplays(events, songs), schemas.SONGPLAYS)
     return {
         "staging_events": events,
         "staging_songs": songs,
+        "quarantine": quarantine,
         "songplays": fact,
         "users": wh.replace(songplays.dim_users(events), schemas.USERS),
         "songs": wh.replace(songplays.dim_songs(songs), schemas.SONGS),
@@ -189,6 +193,24 @@ def load_songplay_star(spark: SparkSession, root: str, wh: Warehouse) -> dict[st
     }
 
 
+def load_songplay_star(spark: SparkSession, root: str, wh: Warehouse) -> dict[str, DataFrame]:
+    """:func:`load_star` from the raw tables of folder ``root``."""
+    return load_star(wh, raw.play_log(spark, root, spread=True), staging.stage_songs(raw.song_data(spark, root)))
+
+
+def run_songplay_job(wh: Warehouse, log_folder: str, song_folder: str) -> dict[str, DataFrame]:
+    """The whole song-play job from a folder of JSON event logs and a folder of JSON song files.
+
+    Both folders are read to any depth, one object per line. Lines that are no objects are quarantined with their file. All
+    tables are replaced, so a rerun never doubles rows; a null in a key column fails the job.
+    """
+    configure(wh.spark)
+    lines = staging.read_log_files(wh.spark, log_folder)
+    tables = load_star(wh, lines, csv.stage_delimited(wh.spark, song_folder, schemas.STAGING_SONGS_SPEC, "json"))
+    quality.require_passed(quality.check_null_keys({n: (tables[n], k) for n, k in NULL_KEY_COLUMNS.items()}))
+    return tables
+
+
 NULL_KEY_COLUMNS = {"songplays": "playid", "users": "userid", "songs": "songid", "artists": "artistid", "time": "start_time"}
 
 
@@ -223,6 +245,31 @@ def songplay_job(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+# --- listeners over time ------------------------------------------------------------------
+
+
+def users_history(spark: SparkSession, root: str) -> DataFrame:
+    """Periods of unchanged user attributes, so that plays can be read with the attributes of their time."""
+    configure(spark)
+    events = staging.stage_events(raw.play_log(spark, root, spread=True), carry=("log_file", "line_no")).events
+    return listeners.users_history(kept(events, "events"))
+
+
+def user_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many listeners come back in the weeks after their first play."""
+    return listeners.user_retention(staged_events(spark, root))
+
+
+def unmatched_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Why plays found no catalog song: unknown title, other artist, or only another length."""
+    return listeners.unmatched_plays(staged_events(spark, root), staged_songs(spark, root))
+
+
+def song_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten catalog songs per user that they have not played, learned from what all users play."""
+    return listeners.recommend_songs(songplays_fact(spark, root))
+
+
 # --- incremental loads ---------------------------------------------------------------
 
 # Day named in a log file path such as log/2018/11/2018-11-05-s003.json.

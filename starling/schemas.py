@@ -18,6 +18,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     not_null: tuple[str, ...] = ()
     max_bytes: dict[str, int] = field(default_factory=dict)
+    partitioned_by: tuple[str, ...] = ()
 
     @property
     def names(self) -> list[str]:
@@ -123,6 +124,11 @@ FACT_NEWS = TableSpec(
     not_null=("title_id", "date_id", "ner_id"),
 )
 
+# The same fact with its day, for warehouses that are loaded day by day.
+FACT_NEWS_BY_DAY = TableSpec(
+    "fact_news", (*FACT_NEWS.columns, ("year", "int"), ("month", "int"), ("day", "int")), partitioned_by=("year", "month", "day")
+)
+
 SONGPLAY_TABLES = (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)
 NEWS_STAR_TABLES = (FACT_NEWS, DIM_TITLE, DIM_DATE, DIM_NER)
 ALL_TABLES = {s.name: s for s in (STAGING_EVENTS_SPEC, STAGING_SONGS_SPEC, *SONGPLAY_TABLES, *NEWS_STAR_TABLES)}

@@ -57,9 +57,13 @@ def export_csv(df: DataFrame, path: str, files: int | None = None) -> None:
     out.write.mode("overwrite").option("maxRecordsPerFile", EXPORT_RECORDS_PER_FILE).options(**EXPORT_WRITE_OPTIONS).csv(path)
 
 
-def read_export(spark: SparkSession, path: str, schema: T.StructType, mode: str = "FAILFAST") -> DataFrame:
-    """Read a folder written by :func:`export_csv` with its declared schema; malformed files fail by default."""
-    rows = spark.read.schema(schema).options(**EXPORT_OPTIONS).option("multiLine", "true").option("mode", mode).csv(path)
+def read_export(spark: SparkSession, path: str, schema: T.StructType | None = None, mode: str = "FAILFAST") -> DataFrame:
+    """Read a folder written by :func:`export_csv` with its declared schema; malformed files fail by default.
+
+    Without a schema the header names the columns, all of them text.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    rows = reader.options(**EXPORT_OPTIONS).option("multiLine", "true").option("mode", mode).csv(path)
     return _strings(rows, r"^\\(\\+N)$", "$1")
 
 

@@ -13,6 +13,8 @@ from starling.session import work_dir
 DAY_PARTITIONS = ("year", "month", "day")
 # Upper bound on rows per output file, so a hot day still lands in several files.
 MAX_RECORDS_PER_FILE = 5_000_000
+# The directory value that stands for null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _balanced(df: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -56,13 +58,13 @@ def replace_partitions(df: DataFrame, path: str, chosen: Column, by: Sequence[st
     try:
         before = {tuple(map(str, r)) for r in spark.read.parquet(path).where(chosen).select(*by).distinct().collect()}
     except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         before = set()
     filled = {tuple(map(str, r)) for r in rows.select(*by).distinct().collect()}
     overwrite_partitions(rows, path, by)
     for values in before - filled:
-        folder = "/".join(f"{name}={value}" for name, value in zip(by, values))
+        folder = "/".join(f"{name}={NULL_PARTITION if value == 'None' else value}" for name, value in zip(by, values))
         rows.drop(*by).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
 
 

@@ -11,11 +11,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starling.functions.dates import lenient_decimal, round_decimal
+from starling.session import kept
 
 # The staging_events table: column names and Spark types, in load order.
 STAGING_EVENTS = (
@@ -96,9 +97,13 @@ def convert_text(value: Column, spark_type: str) -> Column:
 def parsed_object(line: Column) -> Column:
     """The line as a string map when it is one complete JSON object, else null."""
     # Inside an array that another field follows, anything after the object is an error or a second element.
+    options = {"allowSingleQuotes": "false"}
     wrapped = F.concat(F.lit('{"o":['), line, F.lit('],"end":1}'))
-    parsed = F.from_json(wrapped, "o array<map<string,string>>, end int", {"allowSingleQuotes": "false"})
-    return F.when((parsed["end"] == 1) & (F.size(parsed["o"]) == 1), F.get(parsed["o"], 0))
+    parsed = F.from_json(wrapped, "o array<map<string,string>>, end int", options)
+    # Only a line with a closing bracket can end that array itself. It then also ends this one before its third element.
+    inside = F.from_json(F.concat(F.lit("[0,"), line, F.lit(",1]")), "array<string>", options)
+    whole = ~line.contains("]") | F.coalesce(F.size(inside) == 3, F.lit(False))
+    return F.when((parsed["end"] == 1) & (F.size(parsed["o"]) == 1) & whole, F.get(parsed["o"], 0))
 
 
 def lowered_entries(obj: Column) -> Column:
@@ -165,17 +170,15 @@ def stage_songs(songs: DataFrame) -> DataFrame:
 
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read JSON log files under ``path`` (recursively) as (log_file, line_no, line).
+    """The lines of all text files below ``path`` with their origin: (log_file, line_no, line), numbered from 1.
 
-    Each file is read whole to number its lines, so one file must fit in a task's memory;
-    log files are written one per day and server, which keeps them small.
+    Large files are split between tasks. A line's number is its place in its split plus the lines of the splits before,
+    so the lines are written once, with their places, and no task needs a whole file.
     """
-    files = (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(path, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("log_file"), F.split(F.col("value"), "\r?\n").alias("lines"))
-    )
-    lines = files.select("log_file", F.size("lines").alias("n"), F.posexplode("lines").alias("pos", "line"))
-    # A trailing newline ends the last line; it does not start another.
-    trailing = (F.col("line") == F.lit("")) & (F.col("pos") == F.col("n") - 1)
-    return lines.where(~trailing).select("log_file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    split = [F.col("_metadata.file_path").alias("log_file"), F.col("_metadata.file_block_start").alias("block")]
+    placed = kept(lines.select(*split, F.monotonically_increasing_id().alias("id"), F.col("value").alias("line")), "log-lines")
+    blocks = placed.groupBy("log_file", "block").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("log_file").orderBy("block")) - F.col("n")
+    number = F.col("before") + F.col("id") - F.col("first") + 1
+    return placed.join(blocks.withColumn("before", before), ["log_file", "block"]).select("log_file", number.alias("line_no"), "line")

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.functions.dates import round_decimal
 from starling.schemas import TableSpec
+from starling.sources.parquet import replace_partitions
 
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -54,7 +55,8 @@ class Warehouse:
     def ensure_table(self, spec: TableSpec) -> str:
         """Create the table if it does not exist (idempotent); return its qualified name."""
         name = self.qualified(spec)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({spec.ddl()}) USING parquet")
+        partitions = f" PARTITIONED BY ({', '.join(spec.partitioned_by)})" if spec.partitioned_by else ""
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({spec.ddl()}) USING parquet{partitions}")
         return name
 
     def replace(self, df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -69,6 +71,14 @@ class Warehouse:
         conform(df, spec).write.insertInto(name, overwrite=False)
         return self.table(spec)
 
+    def replace_partitions(self, df: DataFrame, spec: TableSpec, chosen: Column) -> DataFrame:
+        """Replace the partitions that ``chosen`` selects by ``df``; one for which ``df`` has no row ends up empty."""
+        name = self.ensure_table(spec)
+        replace_partitions(conform(df, spec), f"{self.location.rstrip('/')}/{spec.name}", chosen, spec.partitioned_by)
+        self.spark.catalog.recoverPartitions(name)
+        self.spark.catalog.refreshTable(name)
+        return self.table(spec)
+
     def load(self, df: DataFrame, spec: TableSpec, delete_content: bool = True, limit: int | None = None) -> DataFrame:
         """Replace or append; an optional ``limit`` keeps the first rows ordered by every column, nulls first."""
         if limit is not None:

@@ -38,8 +38,9 @@ def test_emptied_partitions_are_replaced(spark):
 
 def test_only_one_whole_object_is_an_object(spark):
     lines = ['{"page":"A"}', ' {"page":"A"} ', "{}", '{"page":"A"} {"page":"B"}', '{"page":"A"}junk}', "{'page':'A'}", '{"page":"A"},{"page":"B"}', "", None, "[1]", "3"]
+    lines += ['{"page":"A"}],"x":[{"b":2}', '{"page":"A"}],"end":1}', '{"page":"]","a":[1,2]}']
     got = spark.createDataFrame([(x,) for x in lines], "line string").select(staging.parsed_object(F.col("line")).isNotNull()).collect()
-    assert [r[0] for r in got] == [True] * 3 + [False] * 8
+    assert [r[0] for r in got] == [True] * 3 + [False] * 10 + [True]
 
 
 def test_numbers_are_rounded_once(spark):
