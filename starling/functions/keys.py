@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampType
 
 ID_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -39,16 +38,6 @@ def stable_id(*parts: Column | str) -> Column:
     return F.md5(F.concat(*[_part(c) for c in cols]))
 
 
-def typed_key_text(df, name: str) -> Column:
-    """Key text of column ``name`` of ``df``, formatted by its type."""
-    dtype = df.schema[name].dataType
-    if isinstance(dtype, DateType):
-        return key_text(name, "date")
-    if isinstance(dtype, TimestampType):
-        return key_text(name, "timestamp")
-    return F.col(name)
-
-
 def play_id_time(start_time: Column | str) -> Column:
     """Play id hashing only the start second: MD5 of ``yyyy-MM-dd HH:mm:ss``."""
     return F.md5(key_text(start_time, "timestamp"))

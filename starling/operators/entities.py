@@ -1,16 +1,10 @@
 """Named-entity tagging of titles and the entity-mention fact.
 
-Two taggers give the same output, an ``entities ARRAY<STRUCT<text, label>>`` column
-listing matches in text order with repeats kept:
-
-* :func:`tag_entities_dictionary` matches title tokens against an entity dictionary
-  (text, label). Tokens come from splitting on white space runs and stripping
-  ``, . ; : ! ? " ( )`` and backticks from their ends; a span of consecutive tokens
-  joined by single spaces matches a dictionary text exactly. The leftmost match wins,
-  then the longest, and matching continues after it. A text listed with several labels
-  takes the smallest label.
-* :func:`tag_entities_model` runs a statistical recognizer over Arrow batches, building
-  the model once per task instead of once per row.
+:func:`tag_entities_dictionary` matches title tokens against an entity dictionary (text, label) and adds an
+``entities ARRAY<STRUCT<text, label>>`` column listing the matches in text order with repeats kept. Tokens come from
+splitting on white space runs and stripping ``, . ; : ! ? " ( )`` and backticks from their ends; a span of
+consecutive tokens joined by single spaces matches a dictionary text exactly. The leftmost match wins, then the
+longest, and matching continues after it. A text listed with several labels takes the smallest label.
 
 The dictionary tagger explodes each title into its token spans (up to the longest
 dictionary entry) and joins them to the dictionary by equality. A dictionary with at
@@ -21,9 +15,8 @@ grouped per title to choose the leftmost-longest, non-overlapping matches.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,40 +75,6 @@ def _greedy(candidates: Column) -> Column:
     return F.aggregate(candidates, zero, step, lambda acc: acc["out"])
 
 
-def _tag_with_map(df: DataFrame, text_col: str, out_col: str, resolved: DataFrame) -> DataFrame:
-    lookup = resolved.agg(
-        F.struct(
-            F.map_from_entries(F.collect_list(F.struct("text", "label"))).alias("entries"),
-            F.max(F.size(F.split("text", " "))).alias("max_tokens"),
-        ).alias("d")
-    ).scalar()
-    # Subqueries cannot sit inside lambdas, so the dictionary value is bound to a column first.
-    bound = "__dictionary"
-    df = df.withColumn(bound, lookup)
-    entries = F.col(bound)["entries"]
-    max_tokens = F.coalesce(F.col(bound)["max_tokens"], F.lit(1))
-    # Tokens are computed once per row and referenced by every span.
-    df = df.withColumn(TOKENS, title_tokens(text_col))
-    tokens = F.col(TOKENS)
-    n_tok = F.size(tokens)
-
-    def best_at(i: Column) -> Column:
-        longest = F.greatest(F.least(max_tokens, n_tok - i), F.lit(1))
-        spans = F.transform(
-            F.sequence(longest, F.lit(1), F.lit(-1)),
-            lambda n: F.struct(
-                i.alias("start"),
-                n.alias("n"),
-                _span_text(tokens, i, n).alias("text"),
-                F.try_element_at(entries, _span_text(tokens, i, n)).alias("label"),
-            ),
-        )
-        return F.get(F.filter(spans, lambda s: s["label"].isNotNull()), 0)
-
-    starts = F.when(n_tok > 0, F.sequence(F.lit(0), n_tok - 1)).otherwise(F.array().cast("array<int>"))
-    return df.withColumn(out_col, _greedy(F.transform(starts, best_at))).drop(bound, TOKENS)
-
-
 def _dictionary_side(resolved: DataFrame, broadcast_limit: int | None) -> tuple[DataFrame, int]:
     """The dictionary for the span join, broadcast only when its size is checked to be small."""
     stats = resolved.agg(F.sum(F.octet_length("text") + F.octet_length("label") + ENTRY_OVERHEAD).alias("bytes"), F.max(F.size(F.split("text", " "))).alias("longest")).first()
@@ -188,24 +147,15 @@ def tag_entities_dictionary(
     dictionary: DataFrame,
     text_col: str = "title",
     out_col: str = "entities",
-    strategy: str = "join",
     broadcast_limit: int | None = BROADCAST_MAX_BYTES,
 ) -> DataFrame:
     """Add ``out_col``: the dictionary entities named in ``text_col``, in text order.
 
-    ``dictionary`` has columns ``text`` and ``label``. The default ``"join"`` strategy
-    joins every span of up to the longest dictionary entry to the dictionary by
-    equality; the dictionary is broadcast when it has at most ``broadcast_limit``
-    bytes, and shuffled otherwise. ``"map"`` ships the dictionary as one map
-    value instead (only sensible for very small dictionaries, since map lookups scan).
+    ``dictionary`` has columns ``text`` and ``label``. Every span of up to the longest dictionary entry is joined to
+    it by equality; the dictionary is broadcast when it has at most ``broadcast_limit`` bytes, and shuffled otherwise.
     Null or empty text gets an empty list, and every input row, repeats included, stays.
     """
-    resolved = resolve_dictionary(dictionary)
-    if strategy == "map":
-        return _tag_with_map(df, text_col, out_col, resolved)
-    if strategy == "join":
-        return _tag_with_join(df, text_col, out_col, resolved, broadcast_limit)
-    raise ValueError(f"unknown tagging strategy: {strategy}")
+    return _tag_with_join(df, text_col, out_col, resolve_dictionary(dictionary), broadcast_limit)
 
 
 def tag_mentions_dictionary(
@@ -229,33 +179,6 @@ def tag_mentions_dictionary(
     return explode_mentions(chosen.drop(rid), "entities", exclude)
 
 
-# ---------------------------------------------------------------------------------------
-# Model-based tagging
-
-
-def tag_entities_model(
-    df: DataFrame,
-    model_factory: Callable[[], Callable[[list[str]], list[list[tuple[str, str]]]]],
-    text_col: str = "title",
-    out_col: str = "entities",
-) -> DataFrame:
-    """Add ``out_col`` with the entities a recognizer finds in ``text_col``.
-
-    The recognizer is built by ``model_factory()`` once per task (an iterator pandas UDF),
-    then applied to whole Arrow batches. ``model_factory`` must be picklable.
-    """
-
-    @F.pandas_udf(ENTITIES_TYPE)
-    def recognize(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = model_factory()
-        for texts in batches:
-            values = texts.where(texts.notna(), "").tolist()
-            found = model(values)
-            yield pd.Series([[{"text": t, "label": lb} for t, lb in ents] for ents in found])
-
-    return df.withColumn(out_col, recognize(F.col(text_col)))
-
-
 # ---------------------------------------------------------------------------------------
 # The mention fact
 

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 
 from starling.schemas import TableSpec
 
+# Texts of any length; ids and labels are short.
+LONG_TEXT = "VARCHAR(65535)"
+SHORT_TEXTS = ("id", "label", "title_id", "date_id", "ner_id")
 # Declared column types in the target database, by Spark type.
 JDBC_TYPES = {
     "string": "VARCHAR(256)",
@@ -18,9 +21,10 @@ JDBC_TYPES = {
 }
 
 
-def column_types(spec: TableSpec) -> str:
-    """``createTableColumnTypes`` text declaring every column of ``spec``."""
-    return ", ".join(f"{name} {JDBC_TYPES[t]}" for name, t in spec.columns)
+def column_types(spec: TableSpec, long_text: str = LONG_TEXT) -> str:
+    """``createTableColumnTypes`` text declaring every column of ``spec``; ``long_text`` is the database's type for long texts."""
+    kind = lambda name, t: long_text if t == "string" and name not in SHORT_TEXTS else JDBC_TYPES[t]
+    return ", ".join(f"{name} {kind(name, t)}" for name, t in spec.columns)
 
 
 def publish(
@@ -40,7 +44,7 @@ def publish(
     """
     (
         df.select(*spec.names)
-        .coalesce(partitions)
+        .repartition(partitions)
         .write.mode("overwrite")
         .option("truncate", "true")
         .option("createTableColumnTypes", column_types(spec))

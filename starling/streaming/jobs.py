@@ -14,6 +14,8 @@ row is dropped for arriving late and nothing but the target grows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,53 +119,60 @@ def keep_unseen(rows: DataFrame, out: str, checkpoint: str, keys: list[str], day
     run_until_caught_up(rows.writeStream.foreachBatch(write), checkpoint)
 
 
-def maintain_entity_counts(submissions: DataFrame, gazetteer: DataFrame, out: str, checkpoint: str) -> None:
-    """Daily entity mention counts from the submission stream, as per-batch partial counts under ``out``.
+def tag_snapshots(submissions: DataFrame, gazetteer: DataFrame, out: str, checkpoint: str) -> None:
+    """Keep the entities of every timely snapshot under ``out``, one partition per micro-batch.
 
-    Re-crawls repeat a submission's title and creation time, so each id counts once. A micro-batch's new
-    submissions are tagged with the dictionary (a batch job) and its counts per (day, text, label) replace the
-    batch's own partition; :func:`entity_counts_table` sums the partials.
+    A submission is crawled again and again, and an older snapshot may arrive after a newer one. So all of them are kept,
+    without their titles, and :func:`first_snapshots` chooses when the table is read. A replayed batch replaces its partition.
     """
-    counts, seen = f"{out}/counts", f"{out}/submissions"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = unseen(batch, batch_id, seen, ["submission_id"], "day").select("submission_id", "title", "day", F.lit(batch_id).alias("batch_id"))
-        overwrite_partitions(new, seen, by=("day", "batch_id"))
-        rows = batch.sparkSession.read.schema(new.schema).parquet(seen).where(F.col("batch_id") == batch_id).select("title", "day")
-        mentions = entities.tag_mentions_dictionary(rows, gazetteer)
-        partial = mentions.groupBy("day", F.col("ner.text").alias("text"), F.col("ner.label").alias("label")).agg(
-            F.count(F.lit(1)).alias("mentions")
-        )
-        overwrite_partitions(partial.withColumn("batch_id", F.lit(batch_id)), counts, by=("batch_id",))
+        tagged = entities.tag_entities_dictionary(batch.select("submission_id", "retrieved_on", "day", "subreddit", "title"), gazetteer)
+        overwrite_partitions(tagged.drop("title").withColumn("batch_id", F.lit(batch_id)), out, by=("batch_id",))
 
     run_until_caught_up(timely_submissions(submissions).writeStream.foreachBatch(write), checkpoint)
 
 
+def first_snapshots(spark: SparkSession, out: str) -> DataFrame:
+    """The mentions of each submission's earliest snapshot so far: (submission_id, day, subreddit, ner)."""
+    snapshots = spark.read.parquet(out)
+    row = F.struct("retrieved_on", "day", "subreddit", "entities")
+    first = snapshots.groupBy("submission_id").agg(F.min(row).alias("s"))
+    return entities.explode_mentions(first.select("submission_id", "s.day", "s.subreddit", "s.entities"))
+
+
 def entity_counts_table(spark: SparkSession, out: str) -> DataFrame:
-    """The current daily entity counts: the per-batch partials summed per (day, text, label)."""
-    partials = spark.read.parquet(f"{out}/counts")
-    return partials.groupBy("day", "text", "label").agg(F.sum("mentions").cast("bigint").alias("mentions"))
+    """The current daily entity counts: (day, text, label, mentions)."""
+    mentions = first_snapshots(spark, out)
+    return mentions.groupBy("day", F.col("ner.text").alias("text"), F.col("ner.label").alias("label")).agg(F.count("*").alias("mentions"))
 
 
-def trending_entities(counts: DataFrame, min_mentions: int = 20, ratio: float = 3.0, days: int = 7) -> DataFrame:
-    """Entity-days whose mentions reach ``min_mentions`` and ``ratio`` times the mean of the previous ``days`` days.
+def community_counts_table(spark: SparkSession, out: str) -> DataFrame:
+    """The current daily entity mentions of each community: (subreddit, day, mentions)."""
+    return first_snapshots(spark, out).groupBy("subreddit", "day").agg(F.count("*").alias("mentions"))
+
+
+def trending(counts: DataFrame, keys: Sequence[str], min_mentions: int, ratio: float = 3.0, days: int = 7) -> DataFrame:
+    """Days on which the mentions of a key reach ``min_mentions`` and ``ratio`` times the mean of the previous ``days`` days.
 
     Each count row contributes to the baseline of the ``days`` days after it (missing
     days count 0), so the baseline is an equi-join, not a range join.
     """
-    spread = counts.select(
-        "text",
-        "label",
-        F.explode(F.sequence(F.lit(1), F.lit(days))).alias("ahead"),
-        "mentions",
-        "day",
-    ).select("text", "label", F.date_add("day", F.col("ahead")).alias("day"), "mentions")
-    baseline = spread.groupBy("day", "text", "label").agg((F.sum("mentions") / F.lit(days)).alias("baseline"))
-    joined = counts.join(baseline, ["day", "text", "label"], "left").withColumn(
-        "baseline", F.coalesce(F.col("baseline"), F.lit(0.0))
-    )
-    flagged = joined.where((F.col("mentions") >= F.lit(min_mentions)) & (F.col("mentions") >= F.lit(ratio) * F.col("baseline")))
-    return flagged.select("day", "text", "label", "mentions", "baseline")
+    ahead = F.explode(F.sequence(F.lit(1), F.lit(days))).alias("ahead")
+    spread = counts.select(*keys, ahead, "mentions", "day").select(*keys, F.date_add("day", F.col("ahead")).alias("day"), "mentions")
+    baseline = spread.groupBy("day", *keys).agg((F.sum("mentions") / F.lit(days)).alias("baseline"))
+    joined = counts.join(baseline, ["day", *keys], "left").withColumn("baseline", F.coalesce("baseline", F.lit(0.0)))
+    return joined.where((F.col("mentions") >= min_mentions) & (F.col("mentions") >= F.lit(ratio) * F.col("baseline")))
+
+
+def trending_entities(counts: DataFrame) -> DataFrame:
+    """Entity-days with 20 mentions or more that reach three times the entity's previous week."""
+    return trending(counts, ("text", "label"), 20).select("day", "text", "label", "mentions", "baseline")
+
+
+def trending_communities(counts: DataFrame) -> DataFrame:
+    """Community-days with 10 mentions or more that reach three times the community's previous week."""
+    return trending(counts, ("subreddit",), 10).select("subreddit", "day", "mentions", "baseline")
 
 
 # --- play log ------------------------------------------------------------------------
@@ -222,6 +231,16 @@ def sessions_table(spark: SparkSession, out: str) -> DataFrame:
     return sessions.select("userid", "session_start", "session_end", "plays")
 
 
+def session_stats(sessions: DataFrame) -> DataFrame:
+    """Per user the number of sessions, their mean length in seconds and the plays per session."""
+    seconds = (F.unix_millis("session_end") - F.unix_millis("session_start")) / F.lit(1000)
+    return sessions.groupBy("userid").agg(
+        F.count("*").alias("sessions"),
+        F.avg(seconds).alias("mean_session_seconds"),
+        (F.sum("plays") / F.count("*")).alias("plays_per_session"),
+    )
+
+
 def upsert_songplays(lines: DataFrame, songs: DataFrame, out: str, checkpoint: str) -> None:
     """Session-keyed songplays, one row per play id, whatever is redelivered and in whichever file.
 

@@ -84,7 +84,7 @@ def test_tagging_leftmost_longest_and_smallest_label(spark):
         "text string, label string",
     )
     titles = spark.createDataFrame([("New Tam Bay, Bay and New Tam",), ("nothing here",), (None,)], "title string")
-    for kwargs in ({}, {"broadcast_limit": 0}, {"strategy": "map"}):
+    for kwargs in ({}, {"broadcast_limit": 0}):
         got = entities.tag_entities_dictionary(titles, dictionary, **kwargs).collect()
         by_title = {r.title: [(e.text, e.label) for e in r.entities] for r in got}
         assert by_title["New Tam Bay, Bay and New Tam"] == [("New Tam Bay", "GPE"), ("Bay", "GPE"), ("New Tam", "LOC")]

@@ -215,5 +215,6 @@ def test_jdbc_declares_every_star_column():
     from starling.sources import jdbc
 
     assert jdbc.column_types(schemas.DIM_DATE) == "date DATE, id VARCHAR(256)"
+    assert jdbc.column_types(schemas.DIM_TITLE, "TEXT") == "title TEXT, id VARCHAR(256)"
     for spec in schemas.NEWS_STAR_TABLES + schemas.SONGPLAY_TABLES:
         assert [part.split(" ")[0] for part in jdbc.column_types(spec).split(", ")] == spec.names

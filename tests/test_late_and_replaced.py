@@ -28,6 +28,25 @@ def test_a_snapshot_exactly_seven_days_old_counts(spark):
     assert [r.submission_id for r in timely.collect()] == ["a"]
 
 
+def test_an_older_snapshot_that_arrives_last_counts(spark):
+    # Snapshots in order of arrival: titles, communities and times are all made up.
+    day = 86400
+    snapshots = [("a", "Orvik wins", 3 * day, "x", 3 * day + 50), ("b", "Orvik and Orvik", 3 * day, "x", 3 * day + 5)]
+    snapshots += [(f"c{i}", "Orvik", 9 * day, "x", 9 * day + i) for i in range(12)]
+    snapshots += [("a", "nothing", 3 * day, "x", 3 * day + 20), ("b", "nothing", 3 * day, "x", 3 * day + 6), ("c0", "nothing", 9 * day, "x", 17 * day)]
+    rows = [(i, 1, title, created, community, retrieved) for i, title, created, community, retrieved in snapshots]
+    names = spark.createDataFrame([("Orvik", "GPE"), ("wins", "DATE")], "text string, label string")
+    for order in (rows, rows[::-1]):
+        base = tempfile.mkdtemp(prefix="run-snapshots-")
+        for piece in range(0, len(order), 6):  # the stream stops and starts again after each file
+            spark.createDataFrame(order[piece : piece + 6], jobs.SUBMISSION_SCHEMA).coalesce(1).write.parquet(f"{base}/in/{piece}")
+            jobs.tag_snapshots(jobs.file_stream(spark, f"{base}/in/*", jobs.SUBMISSION_SCHEMA), names, f"{base}/out", f"{base}/checkpoint")
+        counts = {(str(r.day), r.text): r.mentions for r in jobs.entity_counts_table(spark, f"{base}/out").collect()}
+        assert counts == {("1970-01-04", "Orvik"): 2, ("1970-01-10", "Orvik"): 12}
+        flagged = jobs.trending_communities(jobs.community_counts_table(spark, f"{base}/out")).collect()
+        assert [(r.subreddit, str(r.day), r.mentions, r.baseline) for r in flagged] == [("x", "1970-01-10", 12, 2 / 7)]
+
+
 def test_emptied_partitions_are_replaced(spark):
     path = tempfile.mkdtemp(prefix="run-replace-") + "/t"
     rows = [("a", 1), ("b", 2), ("c", 3)]

@@ -46,15 +46,14 @@ def test_tagging_keeps_every_title_row(spark, root):
     assert as_bag(got) == as_bag(expected)
 
 
-@pytest.mark.parametrize("kwargs", [{"strategy": "map"}, {"broadcast_limit": 0}])
-def test_tagging_strategies_agree(spark, root, kwargs):
+def test_a_dictionary_too_large_to_broadcast_tags_the_same(spark, root):
     from starling.operators import entities
     from starling.sources import raw
 
     titles = news.merged_titles(spark, root)
     gaz = raw.gazetteer(spark, root)
     a = entities.tag_entities_dictionary(titles, gaz)
-    b = entities.tag_entities_dictionary(titles, gaz, **kwargs)
+    b = entities.tag_entities_dictionary(titles, gaz, broadcast_limit=0)
     to_text = F.to_json("entities")
     assert bag(a.select("title", to_text)) == bag(b.select("title", to_text))
 

@@ -1,9 +1,7 @@
-"""Physical plans: Python runs only where the model tagger needs it, and its model loads once per task."""
+"""Physical plans: tagging, star and song plays stay in the JVM."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from starling.operators import entities
 from starling.plans import news, songplay
 from starling.sources import raw
@@ -20,24 +18,3 @@ def test_dictionary_tagging_and_star_stay_in_the_jvm(spark, tiny):
     for plan in plans:
         assert "EvalPython" not in plan and "PythonUDF" not in plan
     assert "BroadcastHashJoin" in plans[0] or "BroadcastExchange" in plans[0]
-
-
-class CountingModel:
-    """A recognizer factory that records each build in an accumulator."""
-
-    def __init__(self, builds):
-        self.builds = builds
-
-    def __call__(self):
-        self.builds.add(1)
-        return lambda texts: [[] for _ in texts]
-
-
-def test_model_is_built_once_per_task(spark, tiny):
-    builds = spark.sparkContext.accumulator(0)
-    titles = news.merged_titles(spark, tiny).repartition(4)
-    tagged = entities.tag_entities_model(titles, CountingModel(builds))
-    assert "ArrowEvalPython" in _plan(tagged) or "ArrowEvalPython" in tagged._jdf.queryExecution().toString()
-    rows = tagged.select(F.size("entities").alias("n")).collect()
-    assert len(rows) == titles.count()
-    assert builds.value == 4
