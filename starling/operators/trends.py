@@ -7,6 +7,8 @@ label). Distinct raw entities that clean to the same text share a group.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -199,3 +201,58 @@ def entity_source_split(tagged: DataFrame) -> DataFrame:
         F.count_if(is_news).alias("news_mentions"),
         F.count_if(~is_news).alias("social_mentions"),
     )
+
+
+def entity_lead_lag(mentions: DataFrame, year: int = 2016, most: int = 7) -> DataFrame:
+    """How much more social mentions follow an entity's news mentions after each lag of days than chance would have it.
+
+    ``mentions`` has date, ner and source ('news' or 'social'). For each lag the days counted are those of ``year`` whose
+    lagged day lies in it too. Counts of both sources meet on shifted days, so days without mentions cost nothing. Returns
+    (text, label, lag, lift) for entities that both sources mention; the lift is null where a source has no mention left.
+    """
+    entity = [F.col("ner.text").alias("text"), F.col("ner.label").alias("label")]
+    count = lambda source: F.count_if(F.col("source") == source).alias(source)
+    daily = mentions.where(F.year("date") == year).groupBy(*entity, "date").agg(count("news"), count("social"))
+    both = daily.groupBy(*ENTITY_KEY).agg(F.sum("news").alias("n"), F.sum("social").alias("s")).where("n > 0 and s > 0")
+    lagged = daily.join(both.select(*ENTITY_KEY), list(ENTITY_KEY), "left_semi")
+    lagged = lagged.select("*", F.explode(F.sequence(F.lit(-most), F.lit(most))).alias("lag"))
+    # A news day stands for itself, a social day for the day that lies the lag before it.
+    inside = lambda column, day: F.when(F.year(day) == year, F.col(column)).otherwise(0).alias(column)
+    before, after = F.date_add("date", F.negative("lag")), F.date_add("date", F.col("lag"))
+    news = lagged.select(*ENTITY_KEY, "lag", F.col("date").alias("day"), inside("news", after), F.lit(0).alias("social"))
+    social = lagged.select(*ENTITY_KEY, "lag", before.alias("day"), F.lit(0).alias("news"), inside("social", before))
+    met = news.unionByName(social).groupBy(*ENTITY_KEY, "lag", "day").agg(F.sum("news").alias("n"), F.sum("social").alias("s"))
+    sums = met.groupBy(*ENTITY_KEY, "lag").agg(F.sum(F.col("n") * F.col("s")).alias("together"), F.sum("n").alias("n"), F.sum("s").alias("s"))
+    days = F.date_diff(F.make_date(F.lit(year + 1), F.lit(1), F.lit(1)), F.make_date(F.lit(year), F.lit(1), F.lit(1))) - F.abs("lag")
+    lift = F.when(F.col("n") * F.col("s") > 0, days * F.col("together") / (F.col("n") * F.col("s")))
+    return sums.select(*ENTITY_KEY, "lag", lift.alias("lift"))
+
+
+def entity_forecast(mentions: DataFrame, as_of: dt.date, weeks: int = 4) -> DataFrame:
+    """Forecast each entity's weekly mentions for the ``weeks`` weeks from ``as_of``, next to what came: (text, label, week, forecast, mentions).
+
+    ``mentions`` has date and ner. The forecast lies between an entity's mean of the last weeks and its mean of all weeks.
+    How far is learned from the past: it is what would have forecast the last ``weeks`` weeks best, by least squares over
+    all entities. Mentions from ``as_of`` on change no forecast.
+    """
+    entity = [F.col("ner.text").alias("text"), F.col("ner.label").alias("label")]
+    day, span = F.lit(as_of), 7 * weeks
+    daily = mentions.where("date is not null").groupBy(*entity, "date").agg(F.count("*").alias("mentions"))
+    past = daily.where(F.col("date") < day).withColumn("age", F.date_diff(day, "date"))
+    within = lambda first, last: F.sum(F.when(F.col("age").between(first, last), F.col("mentions")).otherwise(0))
+    known = past.groupBy(*ENTITY_KEY).agg(within(1, span).alias("last"), within(span + 1, 2 * span).alias("before"), F.sum("mentions").alias("total"))
+    all_weeks = past.agg(F.max("age")).first()[0] or 0
+    length = max(1.0, all_weeks / 7)
+    earlier = max(1.0, length - weeks)
+
+    usual = (F.col("total") - F.col("last")) / earlier
+    change = F.col("before") / weeks - usual
+    fit = known.agg(F.sum((F.col("last") - weeks * usual) * change).alias("xy"), F.sum(weeks * change * change).alias("xx")).first()
+    recent = min(1.0, max(0.0, fit.xy / fit.xx)) if fit.xx else 0.0
+    forecast = recent * F.col("last") / weeks + (1 - recent) * F.col("total") / length
+    coming = F.explode(F.array(*[F.date_add(day, 7 * n) for n in range(weeks)])).alias("week")
+    forecasts = known.select(*ENTITY_KEY, forecast.alias("forecast"), coming)
+    week = F.date_add(day, (F.floor(F.date_diff("date", day) / 7) * 7).cast("int"))
+    actual = daily.where(F.col("date") >= day).groupBy(*ENTITY_KEY, week.alias("week")).agg(F.sum("mentions").alias("mentions"))
+    joined = forecasts.join(actual, [*ENTITY_KEY, "week"], "left")
+    return joined.select(*ENTITY_KEY, "week", "forecast", F.coalesce("mentions", F.lit(0)).cast("bigint").alias("mentions"))

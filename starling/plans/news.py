@@ -11,6 +11,7 @@ recomputes from the last written stage.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starling import schemas
 from starling.operators import entities, graph, quality, star, titles, trends
-from starling.session import configure, work_dir
+from starling.session import configure, kept, work_dir
 from starling.sources import csv, raw
 from starling.sources.tables import Warehouse
 from starling.sources.parquet import read_partitioned, replace_partitions, write_partitioned
@@ -424,10 +425,25 @@ def publication_entity_counts(spark: SparkSession, root: str, year: int = 2016)
     return trends.publication_entity_counts(entities.tag_mentions_dictionary(dated, raw.gazetteer(spark, root)))
 
 
-def entity_source_split(spark: SparkSession, root: str, year: int = 2016) -> DataFrame:
-    """Entity mentions per month from news headlines and from social submissions, side by side."""
+def mentions_by_source(spark: SparkSession, root: str, year: int = 2016) -> DataFrame:
+    """Dated entity mentions of the merged titles, with their source: 'news' or 'social'."""
     configure(spark)
     news_rows = titles.news_titles(raw.news_articles(spark, root, spread=True), year).withColumn("source", F.lit("news"))
     social_rows = titles.social_titles(raw.submissions(spark, root, spread=True), year).withColumn("source", F.lit("social"))
     dated = entities.prepare_titles(news_rows.unionByName(social_rows)).where(F.col("date").isNotNull())
-    return trends.entity_source_split(entities.tag_mentions_dictionary(dated, raw.gazetteer(spark, root)))
+    return entities.tag_mentions_dictionary(dated, raw.gazetteer(spark, root))
+
+
+def entity_source_split(spark: SparkSession, root: str) -> DataFrame:
+    """Entity mentions per month from news headlines and from social submissions, side by side."""
+    return trends.entity_source_split(mentions_by_source(spark, root))
+
+
+def entity_lead_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Whether social media follows the news about an entity or runs ahead of it, and by how many days."""
+    return trends.entity_lead_lag(mentions_by_source(spark, root))
+
+
+def entity_forecast(spark: SparkSession, root: str, as_of: dt.date = dt.date(2016, 11, 28)) -> DataFrame:
+    """Weekly mentions of each entity for four weeks, forecast from those before ``as_of``, next to the actual ones."""
+    return trends.entity_forecast(kept(mentions_by_source(spark, root).select("date", "ner"), "mentions"), as_of)

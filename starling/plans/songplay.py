@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starling import schemas
 from starling.functions.dates import numeric_text
-from starling.operators import listeners, quality, songplays
+from starling.operators import catalog_changes, listeners, quality, songplays
 from starling.session import configure, kept, work_dir
 from starling.sources import csv, raw, staging
 from starling.sources.parquet import replace_partitions
@@ -270,6 +270,23 @@ def song_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return listeners.recommend_songs(songplays_fact(spark, root))
 
 
+def refresh_catalog(wh: Warehouse, events: DataFrame, before: DataFrame, after: DataFrame) -> dict[str, DataFrame]:
+    """Bring songplays, songs and artists of ``wh``, loaded with staged catalog ``before``, up to date with ``after``.
+
+    The staged catalog is replaced last, so a run that stopped can start again. Equal catalogs change nothing.
+    """
+    if catalog_changes.changed_songs(before, after).isEmpty():
+        plays = wh.table(schemas.SONGPLAYS)
+    else:
+        fresh = catalog_changes.refresh_songplays(wh.table(schemas.SONGPLAYS), events, before, after)
+        plays = wh.replace(kept(fresh, "songplays"), schemas.SONGPLAYS)
+    return {
+        "songplays": plays,
+        "songs": wh.replace(songplays.dim_songs(after), schemas.SONGS),
+        "artists": wh.replace(songplays.dim_artists(after), schemas.ARTISTS),
+    }
+
+
 # --- incremental loads ---------------------------------------------------------------
 
 # Day named in a log file path such as log/2018/11/2018-11-05-s003.json.

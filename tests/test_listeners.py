@@ -8,9 +8,12 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from starling.operators import listeners
+from pyspark.sql import functions as F
+
+from starling.operators import catalog_changes, listeners, near_songs, songplays
 from starling.plans import songplay
 from starling.sources import raw, staging
+from tests.helpers import bag
 
 
 @pytest.fixture(scope="module")
@@ -95,3 +98,40 @@ def test_recommendations_follow_taste_better_than_popularity(spark, monkeypatch)
     assert Counter(r.userid for r in got) == {user: 10 for user in range(150)}
     by_popularity = sum(s in hidden[u] for u in range(150) for s in [s for s, _ in popularity.most_common() if s not in played[u]][:10])
     assert sum(r.songid in hidden[r.userid] for r in got) > 2 * by_popularity
+
+
+def test_near_songs_equal_comparing_every_pair(spark):
+    # Titles and artists made up for the test, from few letters so that many lie close together.
+    rng = random.Random(8)
+    name = lambda most: "".join(rng.choices("abÀé ", k=rng.randint(0, most)))
+    songs = [(f"S{i:03}", name(7), name(5)) for i in range(150)] + [(None, "ab", "ab"), ("S999", None, "a")]
+    plays = [(name(7).upper(), name(5)) for _ in range(200)] + [(None, "a"), ("a", None)]
+
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            new = [i]
+            for j, y in enumerate(b, 1):
+                new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (x != y)))
+            row = new
+        return row[-1]
+
+    expected = {}
+    for (song, artist), n in Counter(p for p in plays if None not in p).items():
+        apart = min((edits(song.lower(), t.lower()) + edits(artist.lower(), a.lower()), i) for i, t, a in songs if i and t is not None)
+        if apart[0] <= 3:
+            expected[song, artist] = (*apart[::-1], n)
+    events = spark.createDataFrame([("NextSong", 1, 1, *p) for p in plays], "page string, ts long, userid int, song string, artist string")
+    catalog = spark.createDataFrame(songs, "song_id string, title string, artist_name string")
+    got = near_songs.near_song_matches(events, catalog).collect()
+    assert {(r.song, r.artist): (r.songid, r.distance, r.plays) for r in got} == expected
+
+
+def test_changed_catalog_reaches_its_plays(spark, odd):
+    events, songs = songplay.staged_events(spark, odd), songplay.staged_songs(spark, odd)
+    earlier = songs.where("year % 3 != 0").withColumn("duration", F.expr("if(year % 3 = 1, duration + 7, duration)"))
+    earlier = earlier.union(earlier.where("year % 2 = 0")).select(*songs.columns)
+    now = songplays.songplays(events, songs)
+    for loaded in (songplays.songplays(events, earlier), now):  # the second run finds the job done
+        assert bag(catalog_changes.refresh_songplays(loaded, events, earlier, songs)) == bag(now)
+    assert catalog_changes.changed_songs(songs, songs).isEmpty()

@@ -114,3 +114,28 @@ def brute_social_rows(root):
             continue
         if dt.datetime.fromtimestamp(int(r.created_utc), dt.UTC).year == 2016:
             yield r
+
+
+def test_lead_lag_and_forecast_on_known_series(spark):
+    # Mentions made up for the test: one entity's social mentions follow the news by two days, one has a single source.
+    import datetime as dt
+
+    from starling.operators import trends
+
+    day = lambda n: dt.date(2016, 1, 1) + dt.timedelta(days=n)
+    rows = [(day(n), ("A", "ORG"), "news") for n in (0, 40, 40, 200)] + [(day(n + 2), ("A", "ORG"), "social") for n in (40, 200, 363)]
+    rows += [(day(5), ("B", "ORG"), "news")]
+    mentions = spark.createDataFrame(rows, "date date, ner struct<text: string, label: string>, source string")
+    lifts = {r.lag: r.lift for r in trends.entity_lead_lag(mentions).collect()}
+    assert len(lifts) == 15 and lifts[2] == 364 * 3 / (4 * 3) and lifts[-2] == 0 and lifts[1] == 0
+    assert lifts[-1] == 0  # without the news of 1 January, which has no day before it in the year
+
+    steady = [(day(n), ("S", "ORG"), "news") for n in range(0, 340, 7)] + [(day(320), ("S", "ORG"), "news")] * 8
+    steady += [(day(10), ("R", "ORG"), "news")] + [(day(333), ("later", "ORG"), "news")]
+    dated = spark.createDataFrame(steady, mentions.schema)
+    as_of = dt.date(2016, 11, 28)
+    got = {(r.text, r.week): (r.forecast, r.mentions) for r in trends.entity_forecast(dated, as_of).collect()}
+    assert {t for t, _ in got} == {"S", "R"} and len(got) == 8 and got["S", as_of][1] == 1
+    assert all(f >= 0 for f, _ in got.values()) and got["S", as_of][0] < 3
+    unchanged = trends.entity_forecast(dated.where(F.col("date") < as_of), as_of).collect()
+    assert {(r.text, r.week): r.forecast for r in unchanged} == {k: f for k, (f, _) in got.items()}
