@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling import schemas
-from starling.operators import entities, graph, quality, star, titles, trends
+from starling.operators import discovery, entities, graph, quality, star, titles, trends
 from starling.session import configure, kept, work_dir
 from starling.sources import csv, raw
 from starling.sources.tables import Warehouse
@@ -447,3 +447,9 @@ def entity_lead_lag(spark: SparkSession, root: str) -> DataFrame:
 def entity_forecast(spark: SparkSession, root: str, as_of: dt.date = dt.date(2016, 11, 28)) -> DataFrame:
     """Weekly mentions of each entity for four weeks, forecast from those before ``as_of``, next to the actual ones."""
     return trends.entity_forecast(kept(mentions_by_source(spark, root).select("date", "ner"), "mentions"), as_of)
+
+
+def news_pickup(spark: SparkSession, root: str) -> DataFrame:
+    """Which headline each social submission passes on, and how many days later."""
+    configure(spark)
+    return discovery.news_pickup(raw.news_articles(spark, root, spread=True), raw.submissions(spark, root, spread=True))

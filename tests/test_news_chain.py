@@ -139,3 +139,44 @@ def test_lead_lag_and_forecast_on_known_series(spark):
     assert all(f >= 0 for f, _ in got.values()) and got["S", as_of][0] < 3
     unchanged = trends.entity_forecast(dated.where(F.col("date") < as_of), as_of).collect()
     assert {(r.text, r.week): r.forecast for r in unchanged} == {k: f for k, (f, _) in got.items()}
+
+
+def test_candidates_are_recurring_names_outside_the_dictionary(spark):
+    # Titles made up for the test.
+    from starling.operators import discovery
+
+    places = ["York", "the north", "Bergen", "court", "a boat", "New York"]
+    titles = [f"{opening} Ada Brand seen in {place}" for place in places for opening in ("Why", "Live:", "Today")]
+    titles += [f"Mayor of New York {n} meets Kai Lund Holm" for n in range(6)] + ["Once Only", None, "", "Ada", titles[0]]
+    dictionary = spark.createDataFrame([("New York", "GPE"), ("York", "GPE"), ("Bergen", "GPE")], "text string, label string")
+    got = discovery.dictionary_candidates(spark.createDataFrame([(t,) for t in titles], "title string"), dictionary)
+    assert {r.text: r.titles for r in got.collect()} == {"Ada Brand": 18, "Lund Holm": 6}
+
+
+def test_news_pickup_equals_comparing_all_titles(spark, odd):
+    import datetime as dt
+
+    import pandas as pd
+
+    words = lambda title: frozenset(w.lower() for w in (brute.EDGE.sub("", t) for t in title.split()) if w)
+    articles = {}
+    for r in brute.read(odd, "news_articles").itertuples():
+        day = brute.gregorian(*(brute.lenient_int(p) for p in (r.year, r.month, r.day)))
+        if day and r.title is not None and words(r.title):
+            articles.setdefault(day, set()).add((r.article_id, words(r.title)))
+    first, expected = {}, {}
+    for r in brute.read(odd, "submissions").sort_values("retrieved_on").itertuples():
+        if r.title is not None and not pd.isna(r.created_utc) and r.created_utc > 0:
+            first.setdefault(r.submission_id, (words(r.title), dt.datetime.fromtimestamp(int(r.created_utc), dt.UTC).date()))
+    for submission, (own, day) in first.items():
+        found = [
+            (-len(own & other) / len(own | other), -after, article)
+            for after in range(8)
+            for article, other in articles.get(day - dt.timedelta(after), ())
+            if 10 * len(own & other) >= 7 * len(own | other)
+        ]
+        if own and found:
+            apart, after, article = min(found)
+            expected[submission] = (article, -apart, -after)
+    got = {r.submission_id: (r.article_id, r.similarity, r.days_after) for r in news.news_pickup(spark, odd).collect()}
+    assert got == expected
