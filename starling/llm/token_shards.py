@@ -69,8 +69,10 @@ def encode(encoding, piece_bytes: np.ndarray, texts: pa.Array, count_only: bool
         first = np.zeros(len(flat), bool)
         first[offsets[:-1]] = True
         coded = flat.filter(pa.array(~first)).dictionary_encode()
-        words, starts = coded.dictionary.to_pylist(), flat.filter(pa.array(first)).to_pylist()
-        runs = [encoding.encode_ordinary(" " + " ".join(words[i : i + WORD_RUN])) for i in range(0, len(words), WORD_RUN)]
+        words, starts = coded.dictionary.cast(pa.string()), flat.filter(pa.array(first)).to_pylist()
+        cuts = pa.array([*range(0, len(words), WORD_RUN), len(words)], pa.int32())
+        joined = pc.binary_join(pa.ListArray.from_arrays(cuts, words), " ") if len(words) else ()
+        runs = [encoding.encode_ordinary(" " + run.as_py()) for run in joined]
         known = np.concatenate([np.array(r, np.uint32) for r in runs]) if runs else np.zeros(0, np.uint32)
         reached = np.cumsum(piece_bytes[known])
         ends = np.cumsum(pc.binary_length(coded.dictionary).to_numpy().astype(np.int64) + 1)
