@@ -14,7 +14,7 @@ row is dropped for arriving late and nothing but the target grows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,8 @@ from starling.operators import entities, songplays, titles
 from starling.sources import staging
 from starling.sources.parquet import DAY_PARTITIONS, overwrite_partitions
 
+# Bytes of files that one micro-batch takes. Each batch has a fixed cost and looks up the days it touches.
+BATCH_BYTES = 256 << 20
 # Rows later than this after creation are dropped from the entity counts.
 ENTITY_LATENESS_SECONDS = 7 * 24 * 3600
 # Plays earlier than this before the midnight that starts their log file's day are late.
@@ -53,9 +55,13 @@ LOG_LINE_SCHEMA = T.StructType(
 )
 
 
-def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
-    """New Parquet files under ``path`` (a folder or glob) as a stream, oldest files first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+def file_stream(spark: SparkSession, path: str, schema: T.StructType, bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
+    """New Parquet files under ``path`` (a folder or glob) as a stream, oldest files first.
+
+    A micro-batch takes files up to ``bytes_per_trigger``, one at least, so the number of batches follows the size of
+    what arrived and not the number of files it came in.
+    """
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_trigger).parquet(path)
 
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -109,14 +115,30 @@ def unseen(batch: DataFrame, batch_id: int, seen: str, keys: list[str], day: str
     return rows.join(others.select(*keys).distinct(), keys, "left_anti")
 
 
-def keep_unseen(rows: DataFrame, out: str, checkpoint: str, keys: list[str], day: str) -> None:
-    """Append each key of the stream once to ``out``, partitioned by ``day`` and batch; no row is too late."""
+def write_batches(rows: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None]) -> None:
+    """Call ``write(batch, batch_id)`` for each micro-batch of ``rows``, held so that its rows are computed once.
+
+    What ``write`` filters by is then a stored column. Otherwise each condition would parse the log lines again.
+    """
+
+    def held(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            write(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    run_until_caught_up(rows.writeStream.foreachBatch(held), checkpoint)
+
+
+def keep_unseen(rows: DataFrame, out: str, checkpoint: str, keys: list[str], day: str, choose: Callable[[DataFrame], DataFrame]) -> None:
+    """Append what ``choose`` makes of the stream, each key once, to ``out``, partitioned by ``day`` and batch; no row is too late."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = unseen(batch, batch_id, out, keys, day).withColumn("batch_id", F.lit(batch_id))
+        new = unseen(choose(batch), batch_id, out, keys, day).withColumn("batch_id", F.lit(batch_id))
         overwrite_partitions(new, out, by=(day, "batch_id"))
 
-    run_until_caught_up(rows.writeStream.foreachBatch(write), checkpoint)
+    write_batches(rows, checkpoint, write)
 
 
 def tag_snapshots(submissions: DataFrame, gazetteer: DataFrame, out: str, checkpoint: str) -> None:
@@ -192,20 +214,20 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
 
 def dedup_lines(lines: DataFrame, out: str, checkpoint: str) -> None:
     """Parsable lines, each (log_file, line_no) once, however late a file arrives: (log_file, line_no, userid, ts, page)."""
-    rows = parsed_lines(lines).select("log_file", "line_no", "userid", "ts", "page", F.to_date("file_day").alias("file_day"))
-    keep_unseen(rows, out, checkpoint, ["log_file", "line_no"], "file_day")
+    choose = lambda events: events.select("log_file", "line_no", "userid", "ts", "page", F.to_date("file_day").alias("file_day"))
+    keep_unseen(parsed_lines(lines), out, checkpoint, ["log_file", "line_no"], "file_day", choose)
 
 
 def quarantine_lines(lines: DataFrame, out: str, checkpoint: str) -> None:
     """Lines that are not one complete JSON object, each (log_file, line_no) once, exactly as delivered."""
     bad = lines.where(staging.parsed_object(F.col("line")).isNull())
-    rows = bad.select("log_file", "line_no", "line", F.to_date(file_day_start(F.col("log_file"))).alias("file_day"))
-    keep_unseen(rows, out, checkpoint, ["log_file", "line_no"], "file_day")
+    choose = lambda rows: rows.select("log_file", "line_no", "line", F.to_date(file_day_start(F.col("log_file"))).alias("file_day"))
+    keep_unseen(bad, out, checkpoint, ["log_file", "line_no"], "file_day", choose)
 
 
-def timely_plays(lines: DataFrame) -> DataFrame:
-    """Valid plays with their exact time, without plays earlier than 6 hours before their file's day."""
-    plays = songplays.valid_plays(parsed_lines(lines))
+def timely_plays(events: DataFrame) -> DataFrame:
+    """Valid plays of parsed lines with their exact time, without plays earlier than 6 hours before their file's day."""
+    plays = songplays.valid_plays(events)
     plays = plays.withColumn("played_at", epoch_millis_to_ts("ts", truncate_to_second=False))
     cutoff = F.col("file_day") - F.expr(f"INTERVAL {PLAY_LATENESS}")
     return plays.where(F.col("played_at") >= cutoff)
@@ -213,8 +235,8 @@ def timely_plays(lines: DataFrame) -> DataFrame:
 
 def keep_plays(lines: DataFrame, out: str, checkpoint: str) -> None:
     """Timely plays, each (log_file, line_no) once, for :func:`sessions_table`."""
-    rows = timely_plays(lines).select("log_file", "line_no", "userid", "played_at", F.to_date("file_day").alias("file_day"))
-    keep_unseen(rows, out, checkpoint, ["log_file", "line_no"], "file_day")
+    choose = lambda events: timely_plays(events).select("log_file", "line_no", "userid", "played_at", F.to_date("file_day").alias("file_day"))
+    keep_unseen(parsed_lines(lines), out, checkpoint, ["log_file", "line_no"], "file_day", choose)
 
 
 def sessions_table(spark: SparkSession, out: str) -> DataFrame:
@@ -246,53 +268,39 @@ def upsert_songplays(lines: DataFrame, songs: DataFrame, out: str, checkpoint: s
 
     A play id hashes the start second, so its rows always fall on one start day.
     """
-    rows = songplays.songplays_by_session(parsed_lines(lines), songs).where(F.col("playid").isNotNull())
-    keep_unseen(rows.withColumn("start_day", F.to_date("start_time")), out, checkpoint, ["playid"], "start_day")
+
+    def choose(events: DataFrame) -> DataFrame:
+        rows = songplays.songplays_by_session(events, songs).where(F.col("playid").isNotNull())
+        return rows.withColumn("start_day", F.to_date("start_time"))
+
+    keep_unseen(parsed_lines(lines), out, checkpoint, ["playid"], "start_day", choose)
 
 
 def maintain_users(lines: DataFrame, out: str, checkpoint: str) -> None:
     """A users table holding, per user, the attributes of their latest play.
 
-    The latest play per user is aggregation state (one row per user). Each batch writes
-    only the users it changed, into its own batch partition (replaced if the batch is
-    replayed); :func:`users_table` merges them on read. Late plays older than a user's
-    current row never replace it.
+    Each batch writes the latest play of each of its users into its own batch partition (replaced if the batch is
+    replayed); :func:`users_table` merges them on read. Late plays older than a user's current row never replace it.
     """
-    staged = parsed_lines(lines)
-    events = staged.where(
-        (F.col("page") == F.lit("NextSong"))
-        & F.col("userid").isNotNull()
-        & F.col("ts").isNotNull()
-        & (F.col("ts") > F.lit(0))
-    )
-    order = F.struct("ts", "log_file", "line_no")
-    attrs = F.struct(
+    row = F.struct(
+        "ts",
+        "log_file",
+        "line_no",
         F.col("firstname").alias("first_name"),
         F.col("lastname").alias("last_name"),
         "gender",
         "level",
-        "ts",
     )
-    latest = events.groupBy("userid").agg(F.max_by(attrs, order).alias("u"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(
-            "userid",
-            "u.first_name",
-            "u.last_name",
-            "u.gender",
-            "u.level",
-            epoch_millis_to_ts(F.col("u.ts"), truncate_to_second=False).alias("updated_at"),
-            F.lit(batch_id).alias("batch_id"),
-        )
-        overwrite_partitions(changed, out, by=("batch_id",))
+        latest = songplays.valid_plays(batch).groupBy("userid").agg(F.max_by(row, F.struct("ts", "log_file", "line_no")).alias("u"))
+        overwrite_partitions(latest.select("userid", "u.*", F.lit(batch_id).alias("batch_id")), out, by=("batch_id",))
 
-    run_until_caught_up(latest.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    write_batches(parsed_lines(lines), checkpoint, write)
 
 
 def users_table(spark: SparkSession, out: str) -> DataFrame:
-    """The current users table: per user, the row written by the newest batch that changed it."""
-    changes = spark.read.parquet(out)
-    row = F.struct("first_name", "last_name", "gender", "level", "updated_at")
-    current = changes.groupBy("userid").agg(F.max_by(row, "batch_id").alias("r"))
+    """The current users table: per user, the attributes of the latest play that any batch brought."""
+    row = F.struct("first_name", "last_name", "gender", "level", epoch_millis_to_ts("ts", truncate_to_second=False).alias("updated_at"))
+    current = spark.read.parquet(out).groupBy("userid").agg(F.max_by(row, F.struct("ts", "log_file", "line_no")).alias("r"))
     return current.select("userid", "r.first_name", "r.last_name", "r.gender", "r.level", "r.updated_at")
