@@ -305,7 +305,8 @@ def load_songplay_batch(spark: SparkSession, lines: DataFrame, songs: DataFrame,
     """
     batch = lines.where(log_day(F.col("log_file")) == F.lit(day))
     staged = staging.stage_events(batch)
-    rows = songplays.songplays(staged.events, songs).withColumn("batch_day", F.lit(day))
+    # Stored first: otherwise each condition on the plays would parse the lines again.
+    rows = songplays.songplays(kept(staged.events, "events"), songs).withColumn("batch_day", F.lit(day))
     this_day = F.col("batch_day") == F.lit(day)
     replace_partitions(rows, f"{out}/songplays", this_day, by=("batch_day",))
     quarantine = staged.quarantine.withColumn("batch_day", F.lit(day))

@@ -1,4 +1,4 @@
-"""Micro-batches of the streams. All log lines here are made up for the test."""
+"""Micro-batches of the streams, and batches of log files. All log lines here are made up for the test."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ import tempfile
 import pytest
 
 from starling.operators import songplays
+from starling.plans import songplay
+from starling.sources import staging
 from starling.streaming import jobs
 
 
@@ -50,3 +52,19 @@ def test_a_late_play_keeps_the_newer_user_row(spark):
         _deliver(spark, f"{base}/in", name, [{"userId": "7", "ts": ts, "level": level}])
         jobs.maintain_users(jobs.file_stream(spark, f"{base}/in/*", jobs.LOG_LINE_SCHEMA), f"{base}/out", f"{base}/checkpoint")
         assert [r.level for r in jobs.users_table(spark, f"{base}/out").collect()] == ["free" if name == "2" else "paid"]
+
+
+def test_a_day_of_logs_is_parsed_before_its_plays_are_chosen(spark, monkeypatch):
+    base, plans = tempfile.mkdtemp(prefix="run-day-"), []
+    _deliver(spark, f"{base}/in", "000", [{"userId": "7", "ts": 1541376000000}])
+    chosen = songplays.songplays
+
+    def seen(events, songs):
+        plans.append(events._jdf.queryExecution().analyzed().toString())
+        return chosen(events, songs)
+
+    monkeypatch.setattr(songplays, "songplays", seen)
+    songs = spark.createDataFrame([], staging.schema_of(staging.STAGING_SONGS))
+    songplay.load_songplay_batch(spark, spark.read.parquet(f"{base}/in/*"), songs, "2018-11-05", f"{base}/out")
+    assert spark.read.parquet(f"{base}/out/songplays").count() == 1
+    assert len(plans) == 1 and "from_json" not in plans[0]
