@@ -18,12 +18,11 @@ BETWEEN = "\u0001"
 
 
 def _pieces(length: Column, shift: Column) -> Column:
-    """The pieces of a text of ``length`` characters, as they stand in ``whole`` after ``shift`` places, one row each."""
+    """Hashes of the pieces of a text of ``length`` characters, as they stand in ``whole`` after ``shift`` places."""
     parts = MOST_EDITS + 1
     edges = [F.floor(length * n / parts).cast("int") for n in range(parts + 1)]
     text = lambda start, end: F.substring("whole", F.greatest(start + shift, F.lit(0)) + 1, end - start)
-    each = [F.struct(F.lit(n).alias("piece"), length.alias("length"), text(*edges[n : n + 2]).alias("text")) for n in range(parts)]
-    return F.explode(F.array(*each)).alias("p")
+    return F.array(*[F.xxhash64(F.lit(n), length, text(*edges[n : n + 2])) for n in range(parts)])
 
 
 def near_song_matches(events: DataFrame, songs: DataFrame) -> DataFrame:
@@ -37,11 +36,12 @@ def near_song_matches(events: DataFrame, songs: DataFrame) -> DataFrame:
     catalog = songs.where("song_id is not null and title is not null and artist_name is not null").groupBy("title", "artist_name").agg(F.min("song_id").alias("songid"))
     catalog = catalog.withColumn("whole", together("title", "artist_name"))
 
-    pieces = catalog.select("title", "artist_name", "songid", _pieces(F.char_length("whole"), F.lit(0)))
-    near = F.explode(F.sequence(F.lit(-MOST_EDITS), F.lit(MOST_EDITS)))
-    shifted = plays.select("*", near.alias("longer")).select("*", near.alias("shift"))  # the catalog text may be longer
-    wanted = shifted.select("song", "artist", "plays", _pieces(F.char_length("whole") + F.col("longer"), F.col("shift"))).distinct()
-    pairs = wanted.join(pieces, "p").drop("p").distinct()
+    pieces = catalog.select("title", "artist_name", "songid", F.explode(_pieces(F.char_length("whole"), F.lit(0))).alias("p"))
+    near = range(-MOST_EDITS, MOST_EDITS + 1)
+    longer = [_pieces(F.char_length("whole") + n, F.lit(shift)) for n in near for shift in near]  # the catalog text may be longer
+    wanted = plays.select("song", "artist", "plays", F.explode(F.array_distinct(F.concat(*longer))).alias("p"))
+    # Some pairs meet on several pieces. They are compared where they meet, as only near ones are worth a shuffle.
+    pairs = wanted.join(pieces, "p")
     apart = lambda a, b: F.levenshtein(F.lower(a), F.lower(b), MOST_EDITS)  # -1 if more
     compared = pairs.withColumns({"s": apart("song", "title"), "a": apart("artist", "artist_name")}).where("s >= 0 and a >= 0")
     near = compared.withColumn("distance", F.col("s") + F.col("a")).where(F.col("distance") <= MOST_EDITS)

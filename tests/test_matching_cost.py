@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from starling.operators import discovery
+from starling.operators import discovery, near_songs
+from starling.sources import staging
 
 
 def test_headlines_are_offered_in_two_periods_only(spark):
@@ -19,3 +20,13 @@ def test_headlines_are_offered_in_two_periods_only(spark):
     got = {(r.submission_id, r.article_id, r.days_after) for r in linked.collect()}
     assert got == {(f"{n}-{late}", n, late) for n in range(20) for late in range(8)}
     assert "sequence(" not in linked._jdf.queryExecution().analyzed().toString()  # no row for each day
+
+
+def test_near_songs_are_compared_before_any_shuffle_of_pairs(spark):
+    plays = [{"page": "NextSong", "ts": 1, "userid": 7, "song": song, "artist": "Orvik"} for song in ("Glass Harbour", "Glas Harbor", "Other")]
+    events = spark.createDataFrame(plays, "page string, ts long, userid int, song string, artist string")
+    songs = spark.createDataFrame([{"song_id": "S1", "title": "Glass Harbor", "artist_name": "Orvik"}], staging.schema_of(staging.STAGING_SONGS))
+    matched = near_songs.near_song_matches(events, songs)
+    assert {(r.song, r.songid, r.distance) for r in matched.collect()} == {("Glass Harbour", "S1", 1), ("Glas Harbor", "S1", 1)}
+    plan = matched._jdf.queryExecution().analyzed().toString()
+    assert "Distinct" not in plan and "Deduplicate" not in plan
