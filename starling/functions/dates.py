@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # A decimal number with optional sign, fraction and exponent; nothing else counts as a number.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# The usual spelling of a number, which DECIMAL(38,12) holds exactly.
+PLAIN_NUMBER_PATTERN = r"^[0-9]{1,20}(\.[0-9]{1,12})?$"
 
 
 def _col(c: Column | str) -> Column:
@@ -36,8 +38,9 @@ def lenient_int(c: Column | str) -> Column:
 def lenient_decimal(c: Column | str, precision: int = 18, scale: int = 0) -> Column:
     """Parse a number (text or numeric) into DECIMAL(precision, scale), rounding halves away from zero."""
     # Halves are decided by the first digit that is dropped; cutting the text there rounds only once.
-    t = F.regexp_replace(numeric_text(c), rf"^([+-]?\d*\.\d{{{scale + 1}}})\d+$", "$1")
-    exact = t.try_cast("decimal(38,12)")
+    cut = F.regexp_replace(numeric_text(c), rf"^([+-]?\d*\.\d{{{scale + 1}}})\d+$", "$1")
+    text = _col(c).cast("string")
+    exact = F.when(text.rlike(PLAIN_NUMBER_PATTERN), text).otherwise(cut).try_cast("decimal(38,12)")
     return F.round(exact, scale).try_cast(f"decimal({precision},{scale})")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starling.schemas import TableSpec
-from starling.sources.staging import convert_text, lowered_entries, parsed_object, value_of
+from starling.sources.staging import convert_text, parsed_objects, value_of
 
 # Options of the lossless export dialect, shared by writer and reader.
 EXPORT_OPTIONS = {
@@ -135,8 +135,9 @@ def _drop_first_records(rows: DataFrame, count: int) -> DataFrame:
 def _stage_json(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """Rows of JSON-lines files bound to ``spec`` by key, ignoring case; other lines are left out."""
     lines = spark.read.option("recursiveFileLookup", "true").text(path)
-    entries = lines.select(lowered_entries(parsed_object(F.col("value"))).alias("entries")).where(F.col("entries").isNotNull())
-    return entries.select(*[convert_text(value_of(F.col("entries"), n.lower()), t).alias(n) for n, t in spec.columns])
+    objects = lines.select(F.explode(parsed_objects(F.col("value"))).alias("object")).where(F.col("object").isNotNull())
+    entries = objects.select(F.transform(F.map_keys("object"), F.lower).alias("keys"), F.map_values("object").alias("values"))
+    return entries.select(*[convert_text(value_of(F.col("keys"), F.col("values"), n.lower()), t).alias(n) for n, t in spec.columns])
 
 
 def stage_delimited(

@@ -94,26 +94,39 @@ def convert_text(value: Column, spark_type: str) -> Column:
     return lenient_decimal(value, 38, 0).try_cast(spark_type)
 
 
-def parsed_object(line: Column) -> Column:
-    """The line as a string map when it is one complete JSON object, else null."""
+def parsed_objects(line: Column) -> Column:
+    """An array of the line as a string map when it is one complete JSON object, else null or an array of null."""
     # Inside an array that another field follows, anything after the object is an error or a second element.
     options = {"allowSingleQuotes": "false"}
     wrapped = F.concat(F.lit('{"o":['), line, F.lit('],"end":1}'))
     parsed = F.from_json(wrapped, "o array<map<string,string>>, end int", options)
+    # The conditions stand in a lambda, so that they read the parsed value and do not parse the line again.
+    single = F.get(F.filter(F.array(parsed), lambda p: (p["end"] == 1) & (F.size(p["o"]) == 1)), 0)["o"]
     # Only a line with a closing bracket can end that array itself. It then also ends this one before its third element.
     inside = F.from_json(F.concat(F.lit("[0,"), line, F.lit(",1]")), "array<string>", options)
     whole = ~line.contains("]") | F.coalesce(F.size(inside) == 3, F.lit(False))
-    return F.when((parsed["end"] == 1) & (F.size(parsed["o"]) == 1) & whole, F.get(parsed["o"], 0))
+    return F.when(whole, single)
+
+
+def parsed_object(line: Column) -> Column:
+    """The line as a string map when it is one complete JSON object, else null."""
+    return F.get(parsed_objects(line), 0)
 
 
-def lowered_entries(obj: Column) -> Column:
-    """The object's (key, value) entries with keys in lower case, computed once per line."""
-    return F.transform(F.map_entries(obj), lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value")))
+def value_of(keys: Column, values: Column, name: str) -> Column:
+    """The value at the first place where ``keys`` hold ``name`` (null when absent)."""
+    return F.get(values, (F.array_position(keys, name) - 1).cast("int"))
 
 
-def value_of(entries: Column, name: str) -> Column:
-    """Text of the first entry whose lower-cased key is ``name`` (null when absent)."""
-    return F.get(F.filter(entries, lambda e: e["key"] == F.lit(name)), 0)["value"]
+def _typed_events(texts: DataFrame, carry: Sequence[str], texts_of: Sequence[str] = ()) -> DataFrame:
+    """The text columns of staging_events converted to their types, behind ``carry``."""
+    # One expression converts all numbers. One for each column makes code too long for the JVM to compile.
+    numeric = [n for n, t in STAGING_EVENTS if t != "string"]
+    numbers = F.transform(F.array(*numeric), lambda text: lenient_decimal(text, 38, 0))
+    typed = [
+        F.col(n) if t == "string" else F.get("__numbers", F.lit(numeric.index(n))).try_cast(t).alias(n) for n, t in STAGING_EVENTS
+    ]
+    return texts.withColumn("__numbers", numbers).select(*carry, *typed, *[F.col(n).alias(f"{n}_text") for n in texts_of])
 
 
 @dataclass(frozen=True)
@@ -126,9 +139,9 @@ class StagedLog:
 
 def _split_valid(lines: DataFrame, carry: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     obj = "__object"
-    parsed = lines.withColumn(obj, parsed_object(F.col("line")))
-    valid = parsed.where(F.col(obj).isNotNull()).select(*carry, obj)
-    quarantine = parsed.where(F.col(obj).isNull()).select(*LOG_LINE_COLUMNS)
+    # Exploding the array makes the object a column of its own; as an expression it would be parsed again wherever it is used.
+    valid = lines.select(*carry, F.explode(parsed_objects(F.col("line"))).alias(obj)).where(F.col(obj).isNotNull())
+    quarantine = lines.where(parsed_object(F.col("line")).isNull()).select(*LOG_LINE_COLUMNS)
     return valid, quarantine
 
 
@@ -140,10 +153,10 @@ def stage_events(lines: DataFrame, carry: Sequence[str] = (), texts_of: Sequence
     names staged columns whose unconverted text is added at the end as ``<name>_text``.
     """
     valid, quarantine = _split_valid(lines, carry)
-    entries = valid.select(*carry, lowered_entries(F.col("__object")).alias("__entries"))
-    texts = entries.select(*carry, *[value_of(F.col("__entries"), n).alias(n) for n, _ in STAGING_EVENTS])
-    typed = [convert_text(F.col(n), t).alias(n) for n, t in STAGING_EVENTS]
-    return StagedLog(texts.select(*carry, *typed, *[F.col(n).alias(f"{n}_text") for n in texts_of]), quarantine)
+    keys, values = F.transform(F.map_keys("__object"), F.lower), F.map_values("__object")
+    entries = valid.select(*carry, keys.alias("__keys"), values.alias("__values"))
+    texts = entries.select(*carry, *[value_of(F.col("__keys"), F.col("__values"), n).alias(n) for n, _ in STAGING_EVENTS])
+    return StagedLog(_typed_events(texts, carry, texts_of), quarantine)
 
 
 def stage_events_by_paths(lines: DataFrame, paths: Sequence[str] = EVENT_JSON_PATHS, carry: Sequence[str] = ()) -> StagedLog:
@@ -153,8 +166,7 @@ def stage_events_by_paths(lines: DataFrame, paths: Sequence[str] = EVENT_JSON_PA
     valid, quarantine = _split_valid(lines, carry)
     obj = F.col("__object")
     texts = valid.select(*carry, *[F.try_element_at(obj, F.lit(p)).alias(n) for p, (n, _) in zip(paths, STAGING_EVENTS)])
-    typed = texts.select(*carry, *[convert_text(F.col(n), t).alias(n) for n, t in STAGING_EVENTS])
-    return StagedLog(typed, quarantine)
+    return StagedLog(_typed_events(texts, carry), quarantine)
 
 
 def stage_songs(songs: DataFrame) -> DataFrame:

@@ -68,3 +68,12 @@ def test_a_day_of_logs_is_parsed_before_its_plays_are_chosen(spark, monkeypatch)
     songplay.load_songplay_batch(spark, spark.read.parquet(f"{base}/in/*"), songs, "2018-11-05", f"{base}/out")
     assert spark.read.parquet(f"{base}/out/songplays").count() == 1
     assert len(plans) == 1 and "from_json" not in plans[0]
+
+
+def test_each_line_is_parsed_once(spark):
+    lines = spark.createDataFrame([("log/2018/11/2018-11-05-s000.json", 1, '{"PAGE":"Home","ts":"1.5","userId":7,"userid":8}')], jobs.LOG_LINE_SCHEMA)
+    for staged in (staging.stage_events(lines).events, staging.stage_events_by_paths(lines).events):
+        plan = staged._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json(StructField(o") == 1
+    row = staging.stage_events(lines).events.first()
+    assert (row.page, row.ts, row.userid, row.artist) == ("Home", 2, 7, None)
