@@ -119,13 +119,12 @@ def value_of(keys: Column, values: Column, name: str) -> Column:
 
 
 def _typed_events(texts: DataFrame, carry: Sequence[str], texts_of: Sequence[str] = ()) -> DataFrame:
-    """The text columns of staging_events converted to their types, behind ``carry``."""
+    """The text columns of staging_events that ``texts`` has, converted to their types, behind ``carry``."""
     # One expression converts all numbers. One for each column makes code too long for the JVM to compile.
-    numeric = [n for n, t in STAGING_EVENTS if t != "string"]
+    columns = [(n, t) for n, t in STAGING_EVENTS if n in texts.columns]
+    numeric = [n for n, t in columns if t != "string"]
     numbers = F.transform(F.array(*numeric), lambda text: lenient_decimal(text, 38, 0))
-    typed = [
-        F.col(n) if t == "string" else F.get("__numbers", F.lit(numeric.index(n))).try_cast(t).alias(n) for n, t in STAGING_EVENTS
-    ]
+    typed = [F.col(n) if t == "string" else F.get("__numbers", F.lit(numeric.index(n))).try_cast(t).alias(n) for n, t in columns]
     return texts.withColumn("__numbers", numbers).select(*carry, *typed, *[F.col(n).alias(f"{n}_text") for n in texts_of])
 
 
@@ -145,17 +144,20 @@ def _split_valid(lines: DataFrame, carry: Sequence[str]) -> tuple[DataFrame, Dat
     return valid, quarantine
 
 
-def stage_events(lines: DataFrame, carry: Sequence[str] = (), texts_of: Sequence[str] = ()) -> StagedLog:
-    """Stage log lines into the 18 staging_events columns, keys matched ignoring case.
+def stage_events(
+    lines: DataFrame, carry: Sequence[str] = (), texts_of: Sequence[str] = (), only: Sequence[str] | None = None
+) -> StagedLog:
+    """Stage log lines into the 18 staging_events columns, or those named in ``only``, keys matched ignoring case.
 
     Unknown keys are ignored and missing keys give null. ``carry`` names input columns
     (such as ``log_file``, ``line_no``) to keep in front of the staged columns. ``texts_of``
     names staged columns whose unconverted text is added at the end as ``<name>_text``.
     """
+    names = [n for n, _ in STAGING_EVENTS if only is None or n in only]
     valid, quarantine = _split_valid(lines, carry)
     keys, values = F.transform(F.map_keys("__object"), F.lower), F.map_values("__object")
     entries = valid.select(*carry, keys.alias("__keys"), values.alias("__values"))
-    texts = entries.select(*carry, *[value_of(F.col("__keys"), F.col("__values"), n).alias(n) for n, _ in STAGING_EVENTS])
+    texts = entries.select(*carry, *[value_of(F.col("__keys"), F.col("__values"), n).alias(n) for n in names])
     return StagedLog(_typed_events(texts, carry, texts_of), quarantine)
 
 

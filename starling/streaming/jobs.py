@@ -206,16 +206,19 @@ def file_day_start(log_file) -> F.Column:
     return F.to_timestamp(day, "yyyy-MM-dd")
 
 
-def parsed_lines(lines: DataFrame) -> DataFrame:
-    """Log lines that are JSON objects, staged with their origin and the day their file names."""
-    staged = staging.stage_events(lines, carry=("log_file", "line_no")).events
+def parsed_lines(lines: DataFrame, *columns: str) -> DataFrame:
+    """Log lines that are JSON objects, with their origin, the staged ``columns`` and the day their file names.
+
+    Only these columns are converted and held, which takes less time and memory than all of them.
+    """
+    staged = staging.stage_events(lines, carry=("log_file", "line_no"), only=columns).events
     return staged.withColumn("file_day", file_day_start(F.col("log_file")))
 
 
 def dedup_lines(lines: DataFrame, out: str, checkpoint: str) -> None:
     """Parsable lines, each (log_file, line_no) once, however late a file arrives: (log_file, line_no, userid, ts, page)."""
     choose = lambda events: events.select("log_file", "line_no", "userid", "ts", "page", F.to_date("file_day").alias("file_day"))
-    keep_unseen(parsed_lines(lines), out, checkpoint, ["log_file", "line_no"], "file_day", choose)
+    keep_unseen(parsed_lines(lines, "userid", "ts", "page"), out, checkpoint, ["log_file", "line_no"], "file_day", choose)
 
 
 def quarantine_lines(lines: DataFrame, out: str, checkpoint: str) -> None:
@@ -236,7 +239,7 @@ def timely_plays(events: DataFrame) -> DataFrame:
 def keep_plays(lines: DataFrame, out: str, checkpoint: str) -> None:
     """Timely plays, each (log_file, line_no) once, for :func:`sessions_table`."""
     choose = lambda events: timely_plays(events).select("log_file", "line_no", "userid", "played_at", F.to_date("file_day").alias("file_day"))
-    keep_unseen(parsed_lines(lines), out, checkpoint, ["log_file", "line_no"], "file_day", choose)
+    keep_unseen(parsed_lines(lines, "userid", "ts", "page"), out, checkpoint, ["log_file", "line_no"], "file_day", choose)
 
 
 def sessions_table(spark: SparkSession, out: str) -> DataFrame:
@@ -273,7 +276,8 @@ def upsert_songplays(lines: DataFrame, songs: DataFrame, out: str, checkpoint: s
         rows = songplays.songplays_by_session(events, songs).where(F.col("playid").isNotNull())
         return rows.withColumn("start_day", F.to_date("start_time"))
 
-    keep_unseen(parsed_lines(lines), out, checkpoint, ["playid"], "start_day", choose)
+    used = ("artist", "length", "level", "location", "page", "sessionid", "song", "ts", "useragent", "userid")
+    keep_unseen(parsed_lines(lines, *used), out, checkpoint, ["playid"], "start_day", choose)
 
 
 def maintain_users(lines: DataFrame, out: str, checkpoint: str) -> None:
@@ -296,7 +300,8 @@ def maintain_users(lines: DataFrame, out: str, checkpoint: str) -> None:
         latest = songplays.valid_plays(batch).groupBy("userid").agg(F.max_by(row, F.struct("ts", "log_file", "line_no")).alias("u"))
         overwrite_partitions(latest.select("userid", "u.*", F.lit(batch_id).alias("batch_id")), out, by=("batch_id",))
 
-    write_batches(parsed_lines(lines), checkpoint, write)
+    used = ("firstname", "gender", "lastname", "level", "page", "ts", "userid")
+    write_batches(parsed_lines(lines, *used), checkpoint, write)
 
 
 def users_table(spark: SparkSession, out: str) -> DataFrame:

@@ -46,6 +46,22 @@ def test_stream_conditions_read_parsed_columns(spark, monkeypatch):
     assert plans and all(plan.startswith("InMemoryRelation") for plan in plans)
 
 
+@pytest.mark.parametrize(
+    "job,columns",
+    [
+        (jobs.keep_plays, {"page", "ts", "userid"}),
+        (jobs.maintain_users, {"page", "ts", "userid", "firstname", "lastname", "gender", "level"}),
+        (jobs.dedup_lines, {"page", "ts", "userid"}),
+    ],
+)
+def test_streams_hold_only_the_columns_they_use(spark, monkeypatch, job, columns):
+    held = []
+    for name in ("write_batches", "keep_unseen"):
+        monkeypatch.setattr(jobs, name, lambda rows, *rest: held.append(rows.columns))
+    job(spark.createDataFrame([], jobs.LOG_LINE_SCHEMA), "out", "checkpoint")
+    assert [set(c) for c in held] == [columns | {"log_file", "line_no", "file_day"}]
+
+
 def test_a_late_play_keeps_the_newer_user_row(spark):
     base = tempfile.mkdtemp(prefix="run-users-")
     for name, ts, level in (("0", 2000, "paid"), ("1", 1000, "free"), ("2", 2000, "free")):
