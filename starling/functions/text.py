@@ -14,9 +14,6 @@ TITLE_JUNK_PATTERN = rf"/[^{KEPT_CHARS}]+/"
 # Any run of characters outside the kept set.
 ENTITY_JUNK_PATTERN = rf"[^{KEPT_CHARS}]+"
 
-_EDGE_CLASS = "[" + TOKEN_EDGE_CHARS.replace('"', '\\"') + "]"
-_EDGE_PATTERN = f"^{_EDGE_CLASS}+|{_EDGE_CLASS}+$"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -43,5 +40,5 @@ def title_tokens(c: Column | str) -> Column:
     Null or empty text gives an empty array.
     """
     parts = F.split(F.coalesce(_col(c), F.lit("")), r"\s+")
-    stripped = F.transform(parts, lambda t: F.regexp_replace(t, _EDGE_PATTERN, ""))
+    stripped = F.transform(parts, lambda t: F.btrim(t, F.lit(TOKEN_EDGE_CHARS)))
     return F.filter(stripped, lambda t: t != F.lit(""))

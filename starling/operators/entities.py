@@ -6,7 +6,10 @@ splitting on white space runs and stripping ``, . ; : ! ? " ( )`` and backticks
 consecutive tokens joined by single spaces matches a dictionary text exactly. The leftmost match wins, then the
 longest, and matching continues after it. A text listed with several labels takes the smallest label.
 
-The dictionary tagger explodes each title into its token spans (up to the longest
+A dictionary of at most ``LOOKUP_MAX_BYTES`` goes to every task as one value, in which each token of a title finds
+the entries that start with it, so titles are neither exploded nor shuffled.
+
+For a larger dictionary the tagger explodes each title into its token spans (up to the longest
 dictionary entry) and joins them to the dictionary by equality. A dictionary with at
 most ``BROADCAST_MAX_BYTES`` distinct texts (checked by counting) is broadcast, so the
 span rows never shuffle; a larger one is joined by shuffle. Only the span hits are then
@@ -29,6 +32,8 @@ EXCLUDED_LABELS = ("DATE", "TIME", "PERCENT", "MONEY", "QUANTITY", "ORDINAL", "C
 # Largest dictionary, in bytes, that is broadcast to every task for span matching.
 BROADCAST_MAX_BYTES = 64 << 20
 ENTRY_OVERHEAD = 64
+# Largest dictionary, in bytes, that each title looks its tokens up in. Every task holds a copy of its own.
+LOOKUP_MAX_BYTES = 4 << 20
 
 ENTITY_TYPE = T.StructType([T.StructField("text", T.StringType()), T.StructField("label", T.StringType())])
 ENTITIES_TYPE = T.ArrayType(ENTITY_TYPE)
@@ -75,6 +80,47 @@ def _greedy(candidates: Column) -> Column:
     return F.aggregate(candidates, zero, step, lambda acc: acc["out"])
 
 
+def _lookup_table(resolved: DataFrame, broadcast_limit: int | None) -> tuple[DataFrame, int] | None:
+    """A small dictionary as one row, and its number of places; None for a larger one.
+
+    The row holds an array with, at the place of a token's hash, the entries whose first token has it, longest first.
+    """
+    limit = LOOKUP_MAX_BYTES if broadcast_limit is None else min(LOOKUP_MAX_BYTES, broadcast_limit)
+    size = F.sum(F.octet_length("text") + F.octet_length("label") + ENTRY_OVERHEAD)
+    stats = resolved.agg(size.alias("bytes"), F.count("*").alias("entries")).first()
+    if (stats["bytes"] or 0) > limit or limit <= 0:
+        return None
+    places, words = max(1, stats["entries"]), F.split("text", " ")
+    entry = F.struct(F.negative(F.size(words)).alias("neg_n"), F.get(words, 0).alias("first"), F.size(words).alias("n"), "text", "label")
+    by_place = resolved.select(_place(F.get(words, 0), places).alias("place"), entry.alias("entry"))
+    by_place = by_place.groupBy("place").agg(F.array_sort(F.collect_list("entry")).alias("entries"))
+    filled = resolved.sparkSession.range(places).select(F.col("id").alias("place")).join(F.broadcast(by_place), "place", "left")
+    rows = F.array_sort(F.collect_list(F.struct("place", "entries")))
+    return filled.agg(F.transform(rows, lambda r: r["entries"]).alias("table")), places
+
+
+def _place(token: Column, places: int) -> Column:
+    return F.pmod(F.xxhash64(token), F.lit(places))
+
+
+def _looked_up(df: DataFrame, text_col: str, out_col: str, table: DataFrame, places: int) -> DataFrame:
+    """Add ``out_col``: the entities named in ``text_col``, found in a table of :func:`_lookup_table`."""
+
+    def found(row: Column) -> Column:
+        def starting(token: Column, start: Column) -> Column:
+            span = lambda e: F.array_join(F.slice(row["tokens"], start + 1, e["n"]), " ")
+            named = F.filter(F.get(row["table"], _place(token, places).cast("int")), lambda e: (e["first"] == token) & (span(e) == e["text"]))
+            return F.transform(named, lambda e: F.struct(start.alias("start"), e["n"].alias("n"), e["text"].alias("text"), e["label"].alias("label")))
+
+        hits = F.filter(F.transform(row["tokens"], starting), lambda entries: F.size(entries) > 0)
+        return _greedy(F.flatten(hits))
+
+    # Bound in a lambda, tokens and table are made once for a title and not for each token. The column is used
+    # only once, so Spark joins both selects and never stores the table in a row.
+    bound = F.array(F.struct(title_tokens(text_col).alias("tokens"), table.scalar().alias("table")))
+    return df.select("*", bound.alias(TOKENS)).select(*df.columns, F.get(F.transform(TOKENS, found), 0).alias(out_col))
+
+
 def _dictionary_side(resolved: DataFrame, broadcast_limit: int | None) -> tuple[DataFrame, int]:
     """The dictionary for the span join, broadcast only when its size is checked to be small."""
     stats = resolved.agg(F.sum(F.octet_length("text") + F.octet_length("label") + ENTRY_OVERHEAD).alias("bytes"), F.max(F.size(F.split("text", " "))).alias("longest")).first()
@@ -151,11 +197,15 @@ def tag_entities_dictionary(
 ) -> DataFrame:
     """Add ``out_col``: the dictionary entities named in ``text_col``, in text order.
 
-    ``dictionary`` has columns ``text`` and ``label``. Every span of up to the longest dictionary entry is joined to
-    it by equality; the dictionary is broadcast when it has at most ``broadcast_limit`` bytes, and shuffled otherwise.
+    ``dictionary`` has columns ``text`` and ``label``. A small one is looked up within each row. Otherwise every span of
+    up to the longest dictionary entry is joined to it by equality; the dictionary is broadcast when it has at most
+    ``broadcast_limit`` bytes, and shuffled otherwise.
     Null or empty text gets an empty list, and every input row, repeats included, stays.
     """
-    return _tag_with_join(df, text_col, out_col, resolve_dictionary(dictionary), broadcast_limit)
+    resolved = resolve_dictionary(dictionary)
+    if small := _lookup_table(resolved, broadcast_limit):
+        return _looked_up(df, text_col, out_col, *small)
+    return _tag_with_join(df, text_col, out_col, resolved, broadcast_limit)
 
 
 def tag_mentions_dictionary(
@@ -168,10 +218,16 @@ def tag_mentions_dictionary(
     """One row per kept dictionary mention: the columns of ``df`` plus ``ner``.
 
     Equivalent to tagging and exploding, but rows without any span hit never leave
-    their partition: only the hits (with the row's columns) are shuffled to choose the
-    non-overlapping matches of each row.
+    their partition: with a dictionary too large to look up, only the hits (with the row's
+    columns) are shuffled to choose the non-overlapping matches of each row.
     """
-    resolved, longest = _dictionary_side(resolve_dictionary(dictionary), broadcast_limit)
+    resolved = resolve_dictionary(dictionary)
+    if small := _lookup_table(resolved, broadcast_limit):
+        # The outer form, because Spark would tag each title a second time to drop empty lists before exploding.
+        tagged = _looked_up(df, text_col, "__entities", *small)
+        mentions = tagged.select(*df.columns, F.explode_outer("__entities").alias("ner")).where(F.col("ner").isNotNull())
+        return mentions.where(~F.col("ner.label").isin(list(exclude))) if exclude else mentions
+    resolved, longest = _dictionary_side(resolved, broadcast_limit)
     rid = "__row_id"
     carry = [rid, *df.columns]
     rows = df.withColumn(rid, F.monotonically_increasing_id()).withColumn(TOKENS, title_tokens(text_col))

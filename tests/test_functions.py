@@ -92,6 +92,23 @@ def test_tagging_leftmost_longest_and_smallest_label(spark):
         assert by_title[None] == []
 
 
+def test_a_small_dictionary_is_looked_up_within_each_row(spark, monkeypatch):
+    # Titles and names made up for this test.
+    names = spark.createDataFrame([("Orvik", "GPE"), ("Orvik Bay", "LOC"), ("Bay", "DATE")], "text string, label string")
+    titles = spark.createDataFrame([("Orvik Bay (Orvik), Bay",), ("(Orvik Bay",), ("none",), ("",), (None,)], "title string")
+    tagged, mentions = entities.tag_entities_dictionary(titles, names), entities.tag_mentions_dictionary(titles, names)
+    for df in (tagged, mentions):
+        lines = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        rows = "".join(line for line in lines if not line.lstrip().startswith(":"))  # without the plan of the dictionary
+        assert "Join" not in rows and "Aggregate" not in rows
+        assert "__tokens" not in rows  # a column of that name would store the dictionary in every row
+    looked_up = [sorted(map(str, df.collect())) for df in (tagged, mentions)]
+    monkeypatch.setattr(entities, "LOOKUP_MAX_BYTES", 0)
+    joined = [entities.tag_entities_dictionary(titles, names), entities.tag_mentions_dictionary(titles, names)]
+    assert looked_up == [sorted(map(str, df.collect())) for df in joined]
+    assert len(looked_up[1]) == 3
+
+
 def test_staging_matches_keys_ignoring_case(spark):
     # Log lines made up for this test, with a truncated and an empty line.
     lines = spark.createDataFrame(
