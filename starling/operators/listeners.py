@@ -20,6 +20,8 @@ NEIGHBOURS = 50
 DAMPING = 20.0
 # Songs that everybody is offered by popularity, besides those learned from neighbours.
 POPULAR_SONGS = 200
+# Plays whose users' candidates one task ranks; each play brings up to NEIGHBOURS of them.
+TASK_PLAYS = 30_000
 
 
 def _changes(rows: DataFrame, key: list[str], attributes: Column) -> DataFrame:
@@ -108,16 +110,23 @@ def recommend_songs(plays: DataFrame, k: int = 10) -> DataFrame:
     ``plays`` are songplays rows. A song scores by its similarity to the songs the user has played, averaged over
     them, plus its share of all listeners, which decides where little is known about a user.
     """
-    played = plays.where("songid is not null and userid is not null").select("userid", "songid").distinct()
-    listeners = F.count("*").alias("listeners")
-    popularity = played.groupBy("songid").agg(listeners)
+    known = plays.where("songid is not null and userid is not null")
+    played = known.select("userid", "songid").distinct()
+    popularity = played.groupBy("songid").agg(F.count("*").alias("listeners"))
     users = played.groupBy("userid").agg(F.count("*").alias("songs"))
-    near = played.join(song_neighbours(plays.where("songid is not null and userid is not null")), "songid")
-    learned = near.groupBy("userid", F.col("other").alias("songid")).agg(F.sum("similarity").alias("similarity"))
-    top = popularity.orderBy(F.desc("listeners"), "songid").limit(POPULAR_SONGS).agg(F.collect_list("songid").alias("top"))
-    offered = users.select("userid", F.explode(top.scalar()).alias("songid")).withColumn("similarity", F.lit(0.0))
-    candidates = learned.unionByName(offered).groupBy("userid", "songid").agg(F.sum("similarity").alias("similarity"))
-    candidates = candidates.join(played, ["userid", "songid"], "left_anti").join(popularity, "songid").join(users, "userid")
+    # Everything about a song is put beside it first, so that only whole lists of songs go to their user.
+    entry = F.struct("songid", "similarity", "listeners")
+    near = song_neighbours(known).withColumnsRenamed({"songid": "heard", "other": "songid"}).join(popularity, "songid")
+    near = near.groupBy(F.col("heard").alias("songid")).agg(F.collect_list(entry).alias("near"))
+    itself = F.array(F.struct("songid", F.lit(None).cast("double").alias("similarity"), F.lit(None).cast("bigint").alias("listeners")))
+    learned = played.join(near, "songid", "left").select("userid", F.concat(itself, F.coalesce("near", F.array())).alias("offers"))
+    top = popularity.orderBy(F.desc("listeners"), "songid").limit(POPULAR_SONGS).withColumn("similarity", F.lit(0.0))
+    offered = users.select("userid", top.agg(F.collect_list(entry)).scalar().alias("offers"))
+    # Tasks grow in number with the plays, not in size.
+    by_user = learned.unionByName(offered).repartition(1 + plays.count() // TASK_PLAYS, "userid")
+    offers = by_user.select("userid", F.explode("offers").alias("o")).select("userid", "o.*")
+    sums = [F.sum("similarity").alias("similarity"), F.max("listeners").alias("listeners"), F.count_if(F.col("similarity").isNull()).alias("heard")]
+    candidates = offers.groupBy("userid", "songid").agg(*sums).where("heard = 0").join(users, "userid")
     everyone = users.agg(F.count("*")).scalar()
     score = F.col("similarity") / F.col("songs") + F.col("listeners") / everyone
     ranked = rank_within(candidates.withColumn("score", score), "userid", k, [F.desc("score"), F.asc("songid")])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -135,3 +136,15 @@ def test_changed_catalog_reaches_its_plays(spark, odd):
     for loaded in (songplays.songplays(events, earlier), now):  # the second run finds the job done
         assert bag(catalog_changes.refresh_songplays(loaded, events, earlier, songs)) == bag(now)
     assert catalog_changes.changed_songs(songs, songs).isEmpty()
+
+
+def test_recommendation_tasks_grow_in_number_with_the_plays(spark, monkeypatch):
+    # Plays made up for the test.
+    start = dt.datetime(2018, 11, 1)
+    rows = [(user, f"S{(user + n) % 30}", start + dt.timedelta(minutes=n)) for user in range(20) for n in range(10)]
+    plays = spark.createDataFrame(rows, "userid int, songid string, start_time timestamp")
+    want = {(r.userid, r.rank, r.songid) for r in listeners.recommend_songs(plays).collect()}
+    monkeypatch.setattr(listeners, "TASK_PLAYS", 10)
+    got = listeners.recommend_songs(plays)
+    assert re.search(r"hashpartitioning\(userid#\d+, 21\), REPARTITION_BY_NUM", got._jdf.queryExecution().executedPlan().toString())
+    assert {(r.userid, r.rank, r.songid) for r in got.collect()} == want
