@@ -2,9 +2,8 @@
 
 Nodes are (text, label) structs; edges are undirected co-mention pairs. Both jobs
 iterate joins and aggregations over the node and edge tables, never collecting the
-graph: Spark's driver only sees one or two numbers per round (changed nodes, rank change).
-Lineage is cut with reliable checkpoints or written tables in the session's checkpoint folder,
-so a lost executor recomputes at most a few rounds.
+graph: Spark's driver only sees a few numbers per round (remaining edges, rank change).
+Each round is written to the session's checkpoint folder, so a lost executor recomputes at most one.
 """
 
 from __future__ import annotations
@@ -15,9 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starling.session import checkpoint_root, kept
+from starling.session import kept
 
-CHECKPOINT_EVERY = 3
 TASK_EDGES = 1 << 12  # tasks with fewer edges than this are put together
 
 
@@ -25,21 +23,6 @@ def node_struct(text: str = "text", label: str = "label"):
     return F.struct(F.col(text).alias("text"), F.col(label).alias("label"))
 
 
-def _undirected(pairs: DataFrame) -> DataFrame:
-    a = node_struct("text_a", "label_a")
-    b = node_struct("text_b", "label_b")
-    forward = pairs.select(a.alias("src"), b.alias("dst"), *([F.col("titles").alias("w")] if "titles" in pairs.columns else []))
-    backward = pairs.select(b.alias("src"), a.alias("dst"), *([F.col("titles").alias("w")] if "titles" in pairs.columns else []))
-    return forward.unionByName(backward)
-
-
-def _cut(df: DataFrame, round_no: int) -> DataFrame:
-    if round_no % CHECKPOINT_EVERY == 0:
-        checkpoint_root(df.sparkSession)
-        return df.checkpoint(eager=True)
-    return df.cache()
-
-
 def component_labels(edges: DataFrame, block: int = 1 << 18) -> DataFrame:
     """Label each node of the undirected ``edges`` (src, dst: long) with its component: (node, comp), comp one of its nodes.
 
@@ -122,53 +105,37 @@ def entity_rank(
     """Damped random-walk rank over the weighted, undirected co-mention graph.
 
     rank(v) = (1 - d)/N + d * (sum over edges u->v of rank(u) * w / W(u) + S/N), with S the
-    rank held by nodes without edges. Power iteration stops when no rank moves by more
-    than ``tolerance`` relative to itself; the distance to the exact solution is then
-    below ``tolerance * d / (1 - d)``, relative.
+    rank held by nodes without edges. Rounds run on x(v) = rank(v) / W(v) and hashed node ids. As the graph is undirected,
+    each is a Chebyshev step, and about a quarter of the rounds of plain power iteration suffice. They stop when the
+    distance to the exact solution is below ``tolerance * d / (1 - d)``, relative.
     """
-    edges = _undirected(pairs.select("text_a", "label_a", "text_b", "label_b", "titles"))
-    out_weight = edges.groupBy("src").agg(F.sum("w").alias("total"))
-    transitions = (
-        edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("total")).alias("p")).cache()
-    )
-    base = nodes.select(node_struct().alias("node")).distinct()
-    n = base.count()
-    if n == 0:
-        return nodes.select("text", "label", F.lit(None).cast("double").alias("rank")).limit(0)
-    linked = out_weight.select(F.col("src").alias("node"), F.lit(True).alias("linked"), F.col("total").alias("degree"))
-    # Warm start: on an undirected graph the undamped walk settles in proportion to weighted
-    # degree, so linked nodes start there and isolated ones at 1/N; far fewer rounds follow.
-    total_degree = out_weight.agg(F.sum("total")).first()[0] or 0
-    joined = base.join(linked, "node", "left")
-    isolated_share = joined.where(F.col("linked").isNull()).count() / n
-    start = F.when(
-        F.col("linked").isNull(), F.lit(1.0 / n)
-    ).otherwise(F.lit(1.0 - isolated_share) * F.col("degree") / F.lit(float(total_degree or 1)))
-    ranks = joined.select("node", F.coalesce("linked", F.lit(False)).alias("linked"), start.alias("rank"))
-    ranks = held = _cut(ranks, 0)
-    dangling = ranks.agg(F.sum(F.when(~F.col("linked"), F.col("rank")))).first()[0] or 0.0
-    for round_no in range(1, max_rounds + 1):
-        flow = transitions.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy(
-            F.col("dst").alias("node")
-        ).agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
-        teleport = (1.0 - damping) / n + damping * dangling / n
-        updated = ranks.join(flow, "node", "left").select(
-            "node",
-            "linked",
-            (F.lit(teleport) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("previous"),
-        )
-        updated = _cut(updated, round_no)
-        stats = updated.agg(
-            F.max(F.abs(F.col("rank") - F.col("previous")) / F.col("rank")).alias("change"),
-            F.sum(F.when(~F.col("linked"), F.col("rank"))).alias("dangling"),
-        ).first()
-        held.unpersist()
-        held = updated
-        ranks = updated.drop("previous")
-        dangling = stats["dangling"] or 0.0
-        if stats["change"] is not None and stats["change"] < tolerance:
+    key = lambda text, label: F.xxhash64(text, label)
+    named = nodes.select("text", "label").distinct().withColumn("node", key("text", "label"))
+    ends = pairs.select(key("text_a", "label_a").alias("src"), key("text_b", "label_b").alias("dst"), F.col("titles").alias("w"))
+    edges = kept(ends.unionByName(ends.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w")), "rank-edges")
+    weights = edges.groupBy(F.col("src").alias("node")).agg(F.sum("w").cast("double").alias("weight"))
+    weighted = kept(named.join(weights, "node", "left"), "rank-nodes")
+    n, linked, total = weighted.agg(F.count("*"), F.count("weight"), F.sum("weight")).first()
+    # Each node without edges holds what every node gets wherever the walk stands.
+    base = (1.0 - damping) / (n - damping * (n - linked)) if n else 0.0
+    if not linked:
+        return weighted.select("text", "label", F.lit(base).alias("rank"))
+    x = F.lit((1.0 - (n - linked) * base) / total)
+    state = weighted.where("weight is not null").select("node", "weight", x.alias("x"), x.alias("previous"))
+    omega = 1.0
+    for round_no in range(max_rounds):
+        flow = edges.join(state.select(F.col("node").alias("src"), "x"), "src").groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("w") * F.col("x")).alias("inflow"))
+        step = (F.lit(base) + F.lit(damping) * F.col("inflow")) / F.col("weight")
+        moved = state.join(flow, "node").withColumn("step", step)
+        following = F.lit(omega) * (F.col("step") - F.col("previous")) + F.col("previous")
+        moved = kept(moved.select("node", "weight", following.alias("x"), F.col("x").alias("previous"), F.abs(F.col("step") - F.col("x")).alias("gap")), "rank-round")
+        # No x is further from its exact value than the largest gap / (1 - d), because a step averages neighbours.
+        gap, least = moved.agg(F.max("gap"), F.min("previous")).first()
+        if gap < tolerance * damping * least:
             break
+        state = moved.drop("gap")
+        omega = 1.0 / (1.0 - damping**2 * (omega / 4 if round_no else 0.5))
     else:
         raise RuntimeError(f"rank did not converge in {max_rounds} rounds")
-    return ranks.select(F.col("node.text").alias("text"), F.col("node.label").alias("label"), "rank")
+    ranks = moved.select("node", (F.col("previous") * F.col("weight")).alias("rank"))
+    return named.join(ranks, "node", "left").select("text", "label", F.coalesce("rank", F.lit(base)).alias("rank"))

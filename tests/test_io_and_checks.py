@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -218,3 +219,21 @@ def test_jdbc_declares_every_star_column():
     assert jdbc.column_types(schemas.DIM_TITLE, "TEXT") == "title TEXT, id VARCHAR(256)"
     for spec in schemas.NEWS_STAR_TABLES + schemas.SONGPLAY_TABLES:
         assert [part.split(" ")[0] for part in jdbc.column_types(spec).split(", ")] == spec.names
+
+
+def test_entity_rank_needs_few_rounds_on_a_long_chain(spark, monkeypatch):
+    size, rounds, kept = 30, [], graph.kept
+    monkeypatch.setattr(graph, "kept", lambda df, name: rounds.append(name) or kept(df, name))
+    nodes = spark.createDataFrame([(f"n{i}", "ORG") for i in range(size + 2)], "text string, label string")
+    weights = [1 + 9 * (i % 3) for i in range(size - 1)]
+    pairs = [(f"n{i}", "ORG", f"n{i + 1}", "ORG", w) for i, w in enumerate(weights)]
+    pairs = spark.createDataFrame(pairs, "text_a string, label_a string, text_b string, label_b string, titles long")
+    got = {r.text: r.rank for r in graph.entity_rank(nodes, pairs).collect()}
+    step = np.full((size + 2, size + 2), 1 / (size + 2))  # columns of nodes without edges
+    step[:, :size] = 0
+    for i, w in enumerate(weights):
+        step[i, i + 1] = step[i + 1, i] = w
+    step /= step.sum(axis=0)
+    exact = np.linalg.solve(np.eye(size + 2) - 0.85 * step, np.full(size + 2, 0.15 / (size + 2)))
+    assert max(abs(got[f"n{i}"] / exact[i] - 1) for i in range(size + 2)) < 2e-4
+    assert 1 < rounds.count("rank-round") <= 25
