@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
@@ -177,14 +177,11 @@ def community_counts_table(spark: SparkSession, out: str) -> DataFrame:
 def trending(counts: DataFrame, keys: Sequence[str], min_mentions: int, ratio: float = 3.0, days: int = 7) -> DataFrame:
     """Days on which the mentions of a key reach ``min_mentions`` and ``ratio`` times the mean of the previous ``days`` days.
 
-    Each count row contributes to the baseline of the ``days`` days after it (missing
-    days count 0), so the baseline is an equi-join, not a range join.
+    Missing days count 0. The baseline is a sum over the key's own days in order, so the counts are computed only once.
     """
-    ahead = F.explode(F.sequence(F.lit(1), F.lit(days))).alias("ahead")
-    spread = counts.select(*keys, ahead, "mentions", "day").select(*keys, F.date_add("day", F.col("ahead")).alias("day"), "mentions")
-    baseline = spread.groupBy("day", *keys).agg((F.sum("mentions") / F.lit(days)).alias("baseline"))
-    joined = counts.join(baseline, ["day", *keys], "left").withColumn("baseline", F.coalesce("baseline", F.lit(0.0)))
-    return joined.where((F.col("mentions") >= min_mentions) & (F.col("mentions") >= F.lit(ratio) * F.col("baseline")))
+    week = Window.partitionBy(*keys).orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    judged = counts.withColumn("baseline", F.coalesce(F.sum("mentions").over(week), F.lit(0)) / F.lit(days))
+    return judged.where((F.col("mentions") >= min_mentions) & (F.col("mentions") >= F.lit(ratio) * F.col("baseline")))
 
 
 def trending_entities(counts: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import json
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from starling.operators import songplays
 from starling.plans import songplay
@@ -93,3 +94,11 @@ def test_each_line_is_parsed_once(spark):
         assert plan.count("from_json(StructField(o") == 1
     row = staging.stage_events(lines).events.first()
     assert (row.page, row.ts, row.userid, row.artist) == ("Home", 2, 7, None)
+
+
+def test_trends_read_the_counts_once(spark):
+    rows = [("a", f"2016-03-{d:02}", n) for d, n in ((1, 7), (2, 14), (8, 9), (9, 10), (20, 12))] + [("b", "2016-03-02", 9)]
+    counts = spark.createDataFrame(rows, "subreddit string, day string, mentions long").withColumn("day", F.to_date("day"))
+    got = jobs.trending_communities(counts)
+    assert "Join" not in got._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.subreddit, r.day.day, r.mentions, r.baseline) for r in got.collect()} == {("a", 2, 14, 1.0), ("a", 9, 10, 23 / 7), ("a", 20, 12, 0.0)}
